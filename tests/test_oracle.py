@@ -6,7 +6,17 @@ import pytest
 
 from tests.oracle import compare, duck
 
-MODULES = ["ledgerline.operators.products", "ledgerline.operators.sales", "ledgerline.operators.procurement"]
+MODULES = [
+    "ledgerline.operators.products",
+    "ledgerline.operators.sales",
+    "ledgerline.operators.procurement",
+    "ledgerline.operators.quality",
+    "ledgerline.operators.hierarchy",
+]
+
+
+def _job(mod, name):
+    return getattr(mod, f"{name}_job", None) or getattr(mod, name).job
 
 
 def _pairs():
@@ -14,7 +24,8 @@ def _pairs():
         mod = importlib.import_module(modname)
         for attr in dir(mod):
             if attr.endswith("_SQL") and hasattr(mod, attr[:-4].lower()):
-                yield pytest.param(getattr(mod, attr[:-4].lower()), getattr(mod, attr), id=attr[:-4].lower())
+                name = attr[:-4].lower()
+                yield pytest.param(_job(mod, name), getattr(mod, attr), id=name)
 
 
 @pytest.fixture(scope="module")
@@ -24,4 +35,4 @@ def con(sf01):
 
 @pytest.mark.parametrize("query,sql", list(_pairs()))
 def test_matches_reference_sql(spark, sf01, con, query, sql):
-    compare(query.job(spark, sf01), con, sql)
+    compare(query(spark, sf01), con, sql)
