@@ -505,3 +505,64 @@ SELECT o.custorderid, COALESCE(l.n_lines, 0) AS n_lines, CAST(l.units AS BIGINT)
        CAST(l.list_value AS DECIMAL(31,2)) AS list_value, o.custorderpayment AS payment
 FROM o LEFT JOIN l ON o.custorderid = l.custorderid
 """
+
+# Orders with more distinct products than this are paired block by block, so that no task
+# pairs the lines of a whole large order.
+PAIR_BLOCK = 64
+
+
+@folder_query
+def product_pair_cooccurrence(t: Tables, min_orders: int = 2) -> DataFrame:
+    """Unordered pairs of products that occur together in at least ``min_orders`` sales orders.
+
+    Lines are distinct (order, product) pairs. Products in fewer than ``min_orders`` orders
+    cannot be in a qualifying pair and are dropped first. An order's products are hashed
+    into ceil(k / PAIR_BLOCK) blocks; each pair of blocks is one join cell holding about
+    2 * PAIR_BLOCK lines, so the pairs of a very large order are spread over many tasks
+    and each pair is formed in exactly one cell.
+    """
+    lines = t["customerorderitem"].select("custorderid", "prodid").distinct()
+    frequent = (
+        lines.groupBy("prodid")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= min_orders)
+        .select("prodid")
+    )
+    lines = lines.join(frequent, "prodid", "left_semi")
+    sizes = lines.groupBy("custorderid").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2)
+    n_blocks = F.ceil(F.col("k") / F.lit(PAIR_BLOCK)).cast("int")
+    blocked = lines.join(sizes, "custorderid").select(
+        "custorderid",
+        "prodid",
+        F.pmod(F.xxhash64("prodid"), n_blocks.cast("bigint")).cast("int").alias("blk"),
+        n_blocks.alias("nb"),
+    )
+    cells = blocked.select(
+        "custorderid", "prodid", "blk", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("other")
+    ).select(
+        "custorderid",
+        "prodid",
+        "blk",
+        F.least("blk", "other").alias("c1"),
+        F.greatest("blk", "other").alias("c2"),
+    )
+    a = cells.select("custorderid", "c1", "c2", F.col("prodid").alias("prod_a"), F.col("blk").alias("blk_a"))
+    b = cells.select("custorderid", "c1", "c2", F.col("prodid").alias("prod_b"), F.col("blk").alias("blk_b"))
+    same_cell = ((F.col("blk_a") == F.col("c1")) & (F.col("blk_b") == F.col("c2"))) | (
+        (F.col("blk_a") == F.col("c2")) & (F.col("blk_b") == F.col("c1"))
+    )
+    pairs = a.join(b, ["custorderid", "c1", "c2"]).where((F.col("prod_a") < F.col("prod_b")) & same_cell)
+    out = (
+        pairs.groupBy("prod_a", "prod_b")
+        .agg(F.count(F.lit(1)).alias("n_orders"))
+        .where(F.col("n_orders") >= min_orders)
+    )
+    return out.orderBy(F.col("n_orders").desc(), "prod_a", "prod_b")
+
+
+PRODUCT_PAIR_COOCCURRENCE_SQL = """
+WITH l AS (SELECT DISTINCT custorderid, prodid FROM customerorderitem)
+SELECT a.prodid AS prod_a, b.prodid AS prod_b, COUNT(*) AS n_orders
+FROM l a JOIN l b ON a.custorderid = b.custorderid AND a.prodid < b.prodid
+GROUP BY a.prodid, b.prodid HAVING COUNT(*) >= 2
+"""
