@@ -312,11 +312,17 @@ def read_tables(
 def frames_from_rows(
     spark: SparkSession, rows: Mapping[str, list[dict]], key_type: str = "bigint"
 ) -> Tables:
-    """Typed tables built from Python rows, for small fixtures; missing columns are null."""
+    """Typed tables built from Python rows, for small fixtures; missing columns are null.
+
+    Every column is nullable, as in tables read from files, so fixtures can hold the
+    violations that the audits look for.
+    """
     out = {}
     for name, items in rows.items():
         spec = TABLES[name]
-        schema = spec.schema(key_type)
+        schema = T.StructType(
+            [T.StructField(f.name, f.dataType, True) for f in spec.schema(key_type).fields]
+        )
         data = [tuple(item.get(c) for c in schema.names) for item in items]
         out[name] = spark.createDataFrame(data, schema)
     return Tables(out)

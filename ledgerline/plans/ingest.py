@@ -31,8 +31,9 @@ def append_checked(
     customer. Columns are matched by name. Returns the stored table read back.
     """
     spec = TABLES["customerorder"]
-    stored = conform(spark.read.parquet(stored_path), spec)
-    key_type = stored.schema["custorderid"].dataType.simpleString()
+    raw = spark.read.parquet(stored_path)
+    key_type = raw.schema["custorderid"].dataType.simpleString()
+    stored = conform(raw, spec, key_type)
     b = conform(batch, spec, key_type).checkpoint(eager=True)
     checks = [
         ("custorderid is null in the batch", b.where(F.col("custorderid").isNull())),
@@ -55,7 +56,7 @@ def append_checked(
         if not violations.isEmpty():
             raise ConstraintViolation(rule)
     b.write.mode("append").parquet(stored_path)
-    return conform(spark.read.parquet(stored_path), spec)
+    return conform(spark.read.parquet(stored_path), spec, key_type)
 
 
 def _reasons(df: DataFrame, spec, clean_parents: dict[str, DataFrame]) -> DataFrame:
