@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +47,30 @@ def _metrics(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, METRICS_SCHEMA)
 
 
+def regression_metrics(scored: DataFrame, predictions: dict[str, str]) -> dict[str, dict[str, float]]:
+    """RMSE, MAE and R² of each prediction column against ``label``, in one pass over ``scored``.
+
+    R² is 1 - SS_err / SS_tot with SS_tot taken about the mean label of ``scored``, as in
+    Spark's RegressionEvaluator.
+    """
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum("label").alias("sy"), F.sum(F.col("label") ** 2).alias("syy")]
+    for name, col in predictions.items():
+        err = F.col(col) - F.col("label")
+        aggs += [F.sum(err**2).alias(f"{name}__sse"), F.sum(F.abs(err)).alias(f"{name}__sae")]
+    r = scored.agg(*aggs).first()
+    n = r["n"] or 0
+    ss_tot = (r["syy"] or 0.0) - ((r["sy"] or 0.0) ** 2 / n if n else 0.0)
+    out = {}
+    for name in predictions:
+        sse, sae = r[f"{name}__sse"] or 0.0, r[f"{name}__sae"] or 0.0
+        out[name] = {
+            "rmse": (sse / n) ** 0.5 if n else float("nan"),
+            "mae": sae / n if n else float("nan"),
+            "r2": 1.0 - sse / ss_tot if ss_tot > 0 else float("nan"),
+        }
+    return out
+
+
 def payment_features(t: Tables) -> DataFrame:
     """One row per paid sales order: days to pay and order, calendar and customer features."""
     orders = distinct_orders(t["customerorder"]).where(pay_days().isNotNull())
@@ -72,7 +97,8 @@ def payment_delay_model(t: Tables, seed: int = 42, smoothing: float = 20.0) -> D
     overall mean by ``smoothing`` pseudo-orders; a training row's own label is left out of
     its habit, and held-out rows never inform any feature.
     """
-    data = payment_features(t)
+    # Every pass below (prior, habits, indexer, fit, evaluation) reads the features once built.
+    data = payment_features(t).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = data.where(~held_out("custorderid", seed)), data.where(held_out("custorderid", seed))
     overall = train.agg(F.avg("label")).first()[0] or 0.0
     habits = train.where(F.col("custid").isNotNull()).groupBy("custid").agg(
@@ -103,14 +129,15 @@ def payment_delay_model(t: Tables, seed: int = 42, smoothing: float = 20.0) -> D
         ]
     )
     model = pipeline.fit(train)
-    scored = model.transform(test)
-    baseline = test.withColumn("prediction", F.lit(overall))
-    rows = []
+    scored = model.transform(test).withColumn("baseline", F.lit(float(overall)))
     n_test = test.count()
-    for name, frame in (("linear_regression", scored), ("training_mean", baseline)):
-        for metric in ("rmse", "mae", "r2"):
-            value = RegressionEvaluator(labelCol="label", metricName=metric).evaluate(frame)
-            rows.append((name, "held_out", n_test, metric, float(value)))
+    found = regression_metrics(scored, {"linear_regression": "prediction", "training_mean": "baseline"})
+    rows = [
+        (name, "held_out", n_test, metric, float(value))
+        for name, values in found.items()
+        for metric, value in values.items()
+    ]
+    data.unpersist()
     return _metrics(data.sparkSession, rows)
 
 
@@ -146,7 +173,8 @@ def late_delivery_classifier(t: Tables, seed: int = 42, smoothing: float = 20.0)
     Each supplier's late rate is learned from training rows only and smoothed towards the
     overall rate, so suppliers with few orders and unseen suppliers are handled alike.
     """
-    data = delivery_features(t)
+    # Every pass below (prior, rates, indexer, fit, evaluation) reads the features once built.
+    data = delivery_features(t).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = data.where(~held_out("suporderid", seed)), data.where(held_out("suporderid", seed))
     prior = train.agg(F.avg("label")).first()[0] or 0.0
     rates = train.where(F.col("supplierid").isNotNull()).groupBy("supplierid").agg(
@@ -175,10 +203,14 @@ def late_delivery_classifier(t: Tables, seed: int = 42, smoothing: float = 20.0)
     )
     scored = pipeline.fit(train).transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
-    acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     majority = 1.0 if prior >= 0.5 else 0.0
-    base_acc = test.agg(F.avg((F.col("label") == F.lit(majority)).cast("double"))).first()[0]
-    n_test = test.count()
+    counts = scored.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc"),
+        F.avg((F.col("label") == F.lit(majority)).cast("double")).alias("base_acc"),
+    ).first()
+    n_test, acc, base_acc = counts["n"], counts["acc"], counts["base_acc"]
+    data.unpersist()
     rows = [
         ("logistic_regression", "held_out", n_test, "auc", float(auc)),
         ("logistic_regression", "held_out", n_test, "accuracy", float(acc or 0.0)),
@@ -205,7 +237,8 @@ def customer_segments(t: Tables, k: int = 4, as_of: str = "2025-12-31", seed: in
 
     Segments are numbered 0..k-1 from the highest mean money paid to the lowest.
     """
-    data = rfm(t, as_of).select(
+    base = rfm(t, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    data = base.select(
         "custid",
         "recency_days",
         "frequency",
@@ -222,14 +255,17 @@ def customer_segments(t: Tables, k: int = 4, as_of: str = "2025-12-31", seed: in
         ]
     )
     scored = pipeline.fit(data).transform(data)
-    order = scored.groupBy("cluster").agg(F.avg(F.col("monetary").cast("double")).alias("mm"))
-    order = order.select(
-        "cluster",
-        (F.dense_rank().over(Window.orderBy(F.desc("mm"))) - 1)
-        .cast("int")
-        .alias("segment"),
+    # At most k rows: the mean money paid per cluster, ranked on the driver.
+    means = {
+        r["cluster"]: r["mm"]
+        for r in scored.groupBy("cluster").agg(F.avg(F.col("monetary").cast("double")).alias("mm")).collect()
+    }
+    ranks = {mm: i for i, mm in enumerate(sorted(set(means.values()), reverse=True))}
+    segment_of = F.create_map(*[F.lit(x) for c, mm in means.items() for x in (c, ranks[mm])])
+    out = scored.select(
+        "custid", "recency_days", "frequency", "monetary", segment_of[F.col("cluster")].cast("int").alias("segment")
     )
-    out = scored.join(order, "cluster").select("custid", "recency_days", "frequency", "monetary", "segment")
+    base.unpersist()
     return out.orderBy("custid")
 
 
