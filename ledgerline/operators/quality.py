@@ -162,45 +162,59 @@ AUDIT_COLUMN_TYPES_SQL = "\nUNION ALL\n".join(
 CHECKS = ("duplicate_key", "orphan_reference", "null_required", "too_long")
 
 
+def _scan_counts(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows, null required cells and overlong text cells of one table, from a single scan."""
+    nulls = [F.count_if(F.col(c).isNull()) for c in spec.required_columns()]
+    longs = []
+    for c in spec.text_limits():
+        v = F.rtrim(F.col(c.name)) if c.trim_before_length else F.col(c.name)
+        longs.append(F.count_if(F.char_length(v) > F.lit(c.max_length)))
+    zero = F.lit(0).cast("bigint")
+    return df.agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        (sum(nulls[1:], nulls[0]) if nulls else zero).cast("bigint").alias("null_required"),
+        (sum(longs[1:], longs[0]) if longs else zero).cast("bigint").alias("too_long"),
+    )
+
+
 @folder_query
 def data_quality_summary(t: Tables) -> DataFrame:
-    """One row per table and check with the table's row count and its violation count."""
-    parts = []
+    """One row per table and check with the table's row count and its violation count.
+
+    Row, null and length counts come from one aggregate scan per table; only the key check
+    (a partially aggregated group-by) and the reference checks (anti joins) read it again.
+    The few single-row counts are then combined by one small group-by, with no join.
+    """
+    rows = []
+    null_n = F.lit(None).cast("bigint")
     for spec in SPECS:
-        df = t[spec.name]
-        counts = [
+        name = F.lit(spec.name).alias("table_name")
+        scanned = F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("check"),
+                    (F.col(c) if c in ("null_required", "too_long") else F.lit(0).cast("bigint")).alias("n"),
+                )
+                for c in CHECKS
+            ]
+        )
+        rows.append(_scan_counts(t[spec.name], spec).select(name, "n_rows", F.inline(scanned)))
+        rows.append(
             duplicate_keys(t, spec).agg(F.sum("n_rows").alias("n")).select(
-                F.lit("duplicate_key").alias("check"), "n"
-            ),
-            null_counts(t, spec).agg(F.sum("n_nulls").alias("n")).select(
-                F.lit("null_required").alias("check"), "n"
-            ),
-        ]
+                name, null_n.alias("n_rows"), F.lit("duplicate_key").alias("check"), "n"
+            )
+        )
         orphan_frames = orphans(t, spec)
         if orphan_frames:
-            counts.append(
+            rows.append(
                 _union(orphan_frames).agg(F.count(F.lit(1)).alias("n")).select(
-                    F.lit("orphan_reference").alias("check"), "n"
+                    name, null_n.alias("n_rows"), F.lit("orphan_reference").alias("check"), "n"
                 )
             )
-        long = too_long(t, spec)
-        if long is not None:
-            counts.append(
-                long.agg(F.count(F.lit(1)).alias("n")).select(F.lit("too_long").alias("check"), "n")
-            )
-        found = _union(counts)
-        grid = df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-            "n_rows", F.explode(F.array(*[F.lit(c) for c in CHECKS])).alias("check")
-        )
-        parts.append(
-            grid.join(found, "check", "left").select(
-                F.lit(spec.name).alias("table_name"),
-                "check",
-                "n_rows",
-                F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_violations"),
-            )
-        )
-    return _union(parts)
+    combined = _union([r.select("table_name", "check", "n_rows", "n") for r in rows])
+    return combined.groupBy("table_name", "check").agg(
+        F.max("n_rows").alias("n_rows"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_violations")
+    )
 
 
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
