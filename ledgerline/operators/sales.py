@@ -566,3 +566,105 @@ SELECT a.prodid AS prod_a, b.prodid AS prod_b, COUNT(*) AS n_orders
 FROM l a JOIN l b ON a.custorderid = b.custorderid AND a.prodid < b.prodid
 GROUP BY a.prodid, b.prodid HAVING COUNT(*) >= 2
 """
+
+
+@folder_query
+def realised_margin_by_month(t: Tables) -> DataFrame:
+    """Per month of order receipt: units sold, their list-price value, cost and margin, and payments.
+
+    Line values use the product's current list and cost prices. Lines are first summed per
+    order (a large order collapses on the map side), then placed in their order's month; an
+    order row repeated in ``customerorder`` counts once. Payments are summed over the
+    month's orders, with or without lines, so margin and cash can be read side by side.
+    The month of a missing receipt date is its own null group.
+    """
+    priced = t["customerorderitem"].join(
+        t["product"].select("prodid", "prodlistprice", "prodcostprice"), "prodid"
+    )
+    per_order = priced.groupBy("custorderid").agg(
+        F.sum("quantity").alias("units"),
+        F.sum(F.col("quantity") * F.col("prodlistprice")).alias("list_value"),
+        F.sum(F.col("quantity") * F.col("prodcostprice")).alias("cost"),
+    )
+    orders = distinct_orders(t["customerorder"]).select(
+        "custorderid", year_month("custorderrecddate").alias("month"), "custorderpayment"
+    )
+    goods = per_order.join(orders.select("custorderid", "month"), "custorderid").groupBy("month").agg(
+        F.sum("units").alias("units_sold"),
+        F.sum("list_value").alias("list_revenue"),
+        F.sum("cost").alias("cost_of_goods"),
+    )
+    paid = orders.groupBy("month").agg(F.sum("custorderpayment").alias("payments"))
+    out = paid.join(goods, paid["month"].eqNullSafe(goods["month"]), "left").select(
+        paid["month"],
+        F.coalesce("units_sold", F.lit(0).cast("bigint")).alias("units_sold"),
+        "list_revenue",
+        "cost_of_goods",
+        (F.col("list_revenue") - F.col("cost_of_goods")).alias("realised_margin"),
+        "payments",
+    )
+    return out.orderBy(up("month"))
+
+
+REALISED_MARGIN_BY_MONTH_SQL = """
+WITH o AS (
+  SELECT DISTINCT custorderid, strftime(custorderrecddate, '%Y-%m') AS month, custorderpayment
+  FROM customerorder
+), g AS (
+  SELECT o.month, SUM(i.quantity) AS units_sold, SUM(i.quantity * p.prodlistprice) AS list_revenue,
+         SUM(i.quantity * p.prodcostprice) AS cost_of_goods
+  FROM customerorderitem i JOIN product p ON i.prodid = p.prodid
+  JOIN (SELECT DISTINCT custorderid, month FROM o) o ON i.custorderid = o.custorderid
+  GROUP BY o.month
+), m AS (SELECT month, SUM(custorderpayment) AS payments FROM o GROUP BY month)
+SELECT m.month, CAST(COALESCE(g.units_sold, 0) AS BIGINT) AS units_sold, g.list_revenue, g.cost_of_goods,
+       g.list_revenue - g.cost_of_goods AS realised_margin, m.payments
+FROM m LEFT JOIN g ON m.month IS NOT DISTINCT FROM g.month
+ORDER BY m.month NULLS LAST
+"""
+
+
+@folder_query
+def customer_order_interval(t: Tables) -> DataFrame:
+    """Per known customer: dated orders, first and last order dates, and mean days between orders.
+
+    The gaps between consecutive orders (by receipt date, same-day orders giving a gap of
+    zero) sum to the span from the first to the last order, so their mean is that span over
+    the number of gaps. This needs no per-customer ordering, only one partially aggregated
+    group-by, so a customer with a large share of all orders is combined on the map side.
+    Customers with a single dated order have no mean.
+    """
+    orders = distinct_orders(
+        t["customerorder"].where(F.col("custid").isNotNull() & F.col("custorderrecddate").isNotNull())
+    )
+    per = orders.groupBy("custid").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.min("custorderrecddate").alias("first_order"),
+        F.max("custorderrecddate").alias("last_order"),
+    )
+    mean_gap = F.when(
+        F.col("n_orders") > 1,
+        F.datediff("last_order", "first_order").cast("double") / (F.col("n_orders") - 1),
+    )
+    out = per.join(_customers(t), "custid").select(
+        "custid", "n_orders", "first_order", "last_order", mean_gap.alias("avg_days_between_orders")
+    )
+    return out.orderBy(down("avg_days_between_orders"), up("custid"))
+
+
+CUSTOMER_ORDER_INTERVAL_SQL = """
+WITH o AS (
+  SELECT DISTINCT custorderid, custid, custorderrecddate FROM customerorder
+  WHERE custid IS NOT NULL AND custorderrecddate IS NOT NULL
+), g AS (
+  SELECT custid, custorderrecddate - LAG(custorderrecddate) OVER (PARTITION BY custid ORDER BY custorderrecddate) AS gap
+  FROM o
+)
+SELECT c.custid, s.n_orders, s.first_order, s.last_order, s.avg_gap AS avg_days_between_orders
+FROM (
+  SELECT o.custid, COUNT(*) AS n_orders, MIN(custorderrecddate) AS first_order, MAX(custorderrecddate) AS last_order,
+         (SELECT AVG(gap) FROM g WHERE g.custid = o.custid) AS avg_gap
+  FROM o GROUP BY o.custid
+) s JOIN customer_account c ON s.custid = c.custid
+ORDER BY avg_days_between_orders DESC NULLS FIRST, c.custid
+"""
