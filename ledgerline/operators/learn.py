@@ -292,7 +292,7 @@ def monthly_demand_forecast(t: Tables, horizon: int = 3) -> DataFrame:
     last = monthly.agg(F.max("x")).first()[0]
     if last is None:
         return monthly.select("prodid", F.lit(None).cast("string").alias("month"),
-                              F.lit(None).cast("double").alias("forecast_units")).limit(0)
+                              F.lit(None).cast("double").alias("forecast_units")).where(F.lit(False))
     per = monthly.groupBy("prodid").agg(
         F.min("x").alias("x0"), F.sum("y").alias("sy"), F.sum(F.col("x") * F.col("y")).alias("sxy")
     )

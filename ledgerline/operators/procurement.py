@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import delivery_days, down, full_name, mean_of, state_code, up
@@ -354,3 +354,56 @@ SELECT d.suporderid, d.supplierid, d.delivery_days, s.supplier_mean, s.supplier_
 FROM d JOIN s USING (supplierid)
 WHERE s.supplier_stddev > 0 AND ABS(d.delivery_days - s.supplier_mean) > 3 * s.supplier_stddev
 """
+
+
+@folder_query
+def supplier_price_drift(t: Tables) -> DataFrame:
+    """Per supplier and month of sending: purchase amount per ordered unit and its change.
+
+    Uses purchase orders with a supplier, a send date and at least one line with a quantity.
+    Line quantities are summed per order first (partial aggregation), so a large order
+    moves as one row; the per-supplier window then runs over one row per month.
+    """
+    units = (
+        t["supplierorderitem"].where(F.col("quantity").isNotNull())
+        .groupBy("suporderid")
+        .agg(F.sum("quantity").alias("units"))
+    )
+    orders = t["supplierorder"].where(
+        F.col("supplierid").isNotNull() & F.col("supordersenddate").isNotNull()
+    )
+    monthly = (
+        orders.join(units, "suporderid")
+        .groupBy("supplierid", F.date_format("supordersenddate", "yyyy-MM").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n_orders"),
+            F.sum("suporderamount").alias("total_amount"),
+            F.sum("units").alias("total_units"),
+        )
+        .withColumn("amount_per_unit", mean_of("total_amount", "total_units"))
+    )
+    previous = F.lag("amount_per_unit").over(Window.partitionBy("supplierid").orderBy("month"))
+    out = monthly.select(
+        "supplierid", "month", "n_orders", "total_amount", "total_units", "amount_per_unit",
+        (F.col("amount_per_unit") - previous).alias("change_per_unit"),
+    )
+    return out.orderBy("supplierid", "month")
+
+
+SUPPLIER_PRICE_DRIFT_SQL = """
+WITH u AS (
+  SELECT suporderid, SUM(quantity) AS units FROM supplierorderitem
+  WHERE quantity IS NOT NULL GROUP BY suporderid
+), m AS (
+  SELECT o.supplierid, strftime(o.supordersenddate, '%Y-%m') AS month, COUNT(*) AS n_orders,
+         SUM(o.suporderamount) AS total_amount, CAST(SUM(u.units) AS BIGINT) AS total_units
+  FROM supplierorder o JOIN u ON o.suporderid = u.suporderid
+  WHERE o.supplierid IS NOT NULL AND o.supordersenddate IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT supplierid, month, n_orders, total_amount, total_units,
+       CAST(total_amount AS DOUBLE) / total_units AS amount_per_unit,
+       CAST(total_amount AS DOUBLE) / total_units
+         - LAG(CAST(total_amount AS DOUBLE) / total_units) OVER (PARTITION BY supplierid ORDER BY month) AS change_per_unit
+FROM m ORDER BY supplierid, month
+"""

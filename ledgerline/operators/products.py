@@ -234,3 +234,63 @@ FROM customerorderitem i JOIN product p ON i.prodid = p.prodid
 JOIN supplier_account s ON p.supplierid = s.supplierid
 GROUP BY s.supplierid, s.suppliername
 """
+
+
+@folder_query
+def inventory_cover(t: Tables, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Per product: stock, units sold in a period, daily sales rate, days of cover and turnover.
+
+    The period runs from ``start`` to ``end`` (receipt dates, both included) and defaults to
+    the whole history of sales orders. Lines count when their order was received in the
+    period; a semi join keeps each line once however often its order row is repeated, and
+    the per-product sums are partial aggregates, so a best-selling product is combined on
+    the map side. Days of cover is stock over the daily rate (none without sales); turnover
+    is units sold over stock (none without stock). Slowest-moving stock comes last.
+    """
+    orders = t["customerorder"].where(F.col("custorderrecddate").isNotNull())
+    if start is None or end is None:
+        span = orders.agg(F.min("custorderrecddate"), F.max("custorderrecddate")).first()
+        start = start or span[0]
+        end = end or span[1]
+    lines = t["customerorderitem"]
+    if start is None:
+        n_days, sold = None, lines.where(F.lit(False))
+    else:
+        start_col, end_col = F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")
+        in_period = orders.where(F.col("custorderrecddate").between(start_col, end_col)).select("custorderid")
+        n_days = (F.datediff(end_col, start_col) + 1).cast("double")
+        sold = lines.join(in_period, "custorderid", "left_semi")
+    per = sold.groupBy("prodid").agg(F.sum("quantity").alias("units"))
+    units = F.coalesce(F.col("units"), F.lit(0)).cast("bigint")
+    daily = units / n_days if n_days is not None else F.lit(None).cast("double")
+    out = t["product"].join(per, "prodid", "left").select(
+        "prodid",
+        "prodname",
+        "prodonhand",
+        units.alias("units_sold"),
+        daily.alias("daily_units"),
+        F.when(daily > 0, F.col("prodonhand") / daily).alias("days_of_cover"),
+        F.when(F.col("prodonhand") > 0, units / F.col("prodonhand")).alias("turnover"),
+    )
+    return out.orderBy(up("days_of_cover"), up("prodid"))
+
+
+INVENTORY_COVER_SQL = """
+WITH span AS (
+  SELECT MIN(custorderrecddate) AS s, MAX(custorderrecddate) AS e FROM customerorder
+), sold AS (
+  SELECT prodid, SUM(quantity) AS u FROM customerorderitem
+  WHERE custorderid IN (
+    SELECT custorderid FROM customerorder, span WHERE custorderrecddate BETWEEN span.s AND span.e
+  )
+  GROUP BY prodid
+), r AS (
+  SELECT p.prodid, p.prodname, p.prodonhand, CAST(COALESCE(sold.u, 0) AS BIGINT) AS units_sold,
+         COALESCE(sold.u, 0) / CAST(span.e - span.s + 1 AS DOUBLE) AS daily_units
+  FROM product p CROSS JOIN span LEFT JOIN sold ON p.prodid = sold.prodid
+)
+SELECT prodid, prodname, prodonhand, units_sold, daily_units,
+       CASE WHEN daily_units > 0 THEN prodonhand / daily_units END AS days_of_cover,
+       CASE WHEN prodonhand > 0 THEN units_sold / prodonhand END AS turnover
+FROM r ORDER BY days_of_cover NULLS LAST, prodid
+"""
