@@ -407,3 +407,61 @@ SELECT supplierid, month, n_orders, total_amount, total_units,
          - LAG(CAST(total_amount AS DOUBLE) / total_units) OVER (PARTITION BY supplierid ORDER BY month) AS change_per_unit
 FROM m ORDER BY supplierid, month
 """
+
+
+@folder_query
+def employee_supplier_concentration(t: Tables) -> DataFrame:
+    """Per known buyer: suppliers used, spend, the largest supplier and its share of the spend.
+
+    Spend is first summed per buyer and supplier, then each buyer's rows are reduced by one
+    more aggregation that keeps the smallest (no-spend-last, -spend, supplierid) struct, so
+    the largest supplier is found without a per-buyer window or sort. Ties in spend go to
+    the smaller supplierid. The share is none when the buyer's spend is none or zero.
+    """
+    per = employee_supplier_spend(t)
+    top = F.min(
+        F.struct(
+            F.col("total_spent").isNull().alias("no_spend"),
+            (-F.col("total_spent")).alias("neg_spent"),
+            F.col("supplierid").alias("supplierid"),
+        )
+    )
+    agg = per.groupBy("empid").agg(
+        F.count(F.lit(1)).alias("n_suppliers"),
+        F.sum("total_spent").alias("total_spent"),
+        top.alias("top"),
+    )
+    top_spent = -F.col("top.neg_spent")
+    out = agg.select(
+        "empid",
+        "n_suppliers",
+        "total_spent",
+        F.col("top.supplierid").alias("top_supplierid"),
+        top_spent.alias("top_spent"),
+        F.when(F.col("total_spent") != 0, top_spent.cast("double") / F.col("total_spent").cast("double")).alias(
+            "top_share"
+        ),
+    )
+    return out.orderBy(down("top_share"), up("empid"))
+
+
+EMPLOYEE_SUPPLIER_CONCENTRATION_SQL = """
+WITH per AS (
+  SELECT o.empid, o.supplierid, SUM(o.suporderamount) AS total_spent
+  FROM supplierorder o JOIN employee e ON o.empid = e.empid
+  JOIN supplier_account s ON o.supplierid = s.supplierid
+  GROUP BY o.empid, o.supplierid
+), r AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY empid ORDER BY total_spent DESC NULLS LAST, supplierid) AS rn
+  FROM per
+), g AS (
+  SELECT empid, COUNT(*) AS n_suppliers, SUM(total_spent) AS total_spent,
+         MAX(CASE WHEN rn = 1 THEN supplierid END) AS top_supplierid,
+         MAX(CASE WHEN rn = 1 THEN total_spent END) AS top_spent
+  FROM r GROUP BY empid
+)
+SELECT empid, n_suppliers, CAST(total_spent AS DECIMAL(20,2)) AS total_spent, top_supplierid,
+       CAST(top_spent AS DECIMAL(20,2)) AS top_spent,
+       CASE WHEN total_spent <> 0 THEN CAST(top_spent AS DOUBLE) / CAST(total_spent AS DOUBLE) END AS top_share
+FROM g ORDER BY top_share DESC NULLS FIRST, empid
+"""
