@@ -1,6 +1,8 @@
-"""Every query that has a reference SQL statement beside it matches DuckDB on the same files."""
+"""Every query that has a reference SQL statement beside it matches DuckDB on the same files,
+both on the regular tables and on a small copy with nulls, repeated rows and repeated keys."""
 
 import importlib
+import os
 
 import pytest
 
@@ -28,11 +30,19 @@ def _pairs():
                 yield pytest.param(_job(mod, name), getattr(mod, attr), id=name)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture(scope="module")
-def con(sf01):
-    return duck(sf01)
+def con(folder):
+    return duck(folder)
 
 
 @pytest.mark.parametrize("query,sql", list(_pairs()))
-def test_matches_reference_sql(spark, sf01, con, query, sql):
-    compare(query(spark, sf01), con, sql)
+def test_matches_reference_sql(spark, folder, con, query, sql):
+    compare(query(spark, folder), con, sql)
