@@ -4,8 +4,9 @@ The supervisor walk is computed breadth-first as a sequence of equi-joins: each
 extends every open walk by one step. A walk stops at a null supervisor, at an id absent
 from ``employee`` (still reported as the last ancestor), or when the next id is already on
 its path, so loops end after each member is listed once. The number of rounds is the
-longest walk; lineage is cut every few rounds with a reliable checkpoint in the shared
-checkpoint folder, so a lost executor recomputes at most a few rounds.
+longest walk; lineage is cut every few rounds, and once more for the finished walks, with a
+reliable checkpoint in the shared checkpoint folder, so a lost executor recomputes at most a
+few rounds and no round stays cached after the walk.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ def reporting_walks(employees: DataFrame) -> DataFrame:
         F.array("empid", "supervisorid").alias("path"),
     )
     steps = []
+    cached = []
     round_no = 0
     while True:
         resolved = frontier.join(links, "ancestor_id", "left").select(
@@ -51,6 +53,7 @@ def reporting_walks(employees: DataFrame) -> DataFrame:
             resolved = resolved.checkpoint(eager=True)
         else:
             resolved = resolved.cache()
+            cached.append(resolved)
         steps.append(resolved.drop("path"))
         frontier = resolved.where(
             F.col("next_id").isNotNull() & ~F.array_contains("path", F.col("next_id"))
@@ -65,6 +68,10 @@ def reporting_walks(employees: DataFrame) -> DataFrame:
     out = steps[0]
     for s in steps[1:]:
         out = out.unionByName(s)
+    # The result is written once to the shared checkpoint folder, so the rounds' caches can go.
+    out = out.checkpoint(eager=True)
+    for frame in cached:
+        frame.unpersist()
     return out
 
 
