@@ -217,6 +217,39 @@ def data_quality_summary(t: Tables) -> DataFrame:
     )
 
 
+def _summary_sql(spec: TableSpec) -> str:
+    t = spec.name
+    keys = list(spec.key)
+    dup = (
+        f"SELECT COALESCE(SUM(n), 0) FROM (SELECT COUNT(*) AS n FROM {t} "
+        f"WHERE {' AND '.join(k + ' IS NOT NULL' for k in keys)} GROUP BY {', '.join(keys)} HAVING COUNT(*) > 1)"
+    )
+    orphan = " + ".join(
+        f"(SELECT COUNT(*) FROM {t} c WHERE c.{r.column} IS NOT NULL AND NOT EXISTS "
+        f"(SELECT 1 FROM {r.parent} p WHERE p.{r.parent_column} = c.{r.column}))"
+        for r in spec.references
+    ) or "0"
+    nulls = " + ".join(f"COUNT(*) FILTER (WHERE {c} IS NULL)" for c in spec.required_columns()) or "0"
+    longs = " + ".join(
+        f"COUNT(*) FILTER (WHERE length({'rtrim(' + c.name + ')' if c.trim_before_length else c.name}) > {c.max_length})"
+        for c in spec.text_limits()
+    ) or "0"
+    checks = {
+        "duplicate_key": dup,
+        "orphan_reference": orphan,
+        "null_required": f"SELECT {nulls} FROM {t}" if nulls != "0" else "0",
+        "too_long": f"SELECT {longs} FROM {t}" if longs != "0" else "0",
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS \"check\", (SELECT COUNT(*) FROM {t}) AS n_rows, "
+        f"CAST(({q}) AS BIGINT) AS n_violations"
+        for c, q in checks.items()
+    )
+
+
+DATA_QUALITY_SUMMARY_SQL = "\nUNION ALL\n".join(_summary_sql(s) for s in SPECS)
+
+
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, nulls, exact distinct values, minimum and maximum (as text) of every column."""
     aggs = [F.count(F.lit(1)).alias("__n")]
