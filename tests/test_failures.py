@@ -194,3 +194,13 @@ def test_loading_refuses_a_differently_typed_column(spark, scratch):
     assert tables["customerorder"].count() == 6
     with pytest.raises(SchemaMismatch, match="prodonhand"):
         tables["product"]
+
+
+def test_batch_refresh_recomputes_finished_results(spark, scratch):
+    t = edge_tables(spark)
+    reports.run_reports(t, scratch)
+    marker = os.path.join(scratch, "product_margin", "_SUCCESS")
+    stamp = os.path.getmtime(marker)
+    status = {r["key"]: r["status"] for r in reports.run_reports(t, scratch, refresh=True).collect()}
+    assert os.path.getmtime(marker) > stamp
+    assert set(status.values()) == {"ok"}

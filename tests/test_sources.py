@@ -73,3 +73,16 @@ def test_generated_dataset_round_trips(spark, scratch):
         assert sorted(map(tuple, stored[name].collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
     # Every report runs over the stored tables.
     assert products.product_revenue(stored).count() > 0
+
+
+def test_added_catalog_column_reads_null_for_older_rows(spark, scratch):
+    location = os.path.join(scratch, "suppliers")
+    spark.createDataFrame([(1, "Acme")], "supplierid bigint, suppliername string").write.parquet(location)
+    spark.sql(f"CREATE TABLE suppliers_evolving (supplierid bigint, suppliername string) USING parquet LOCATION '{location}'")
+    try:
+        evolve.add_column(spark, "suppliers_evolving", "region", "string")
+        spark.sql("INSERT INTO suppliers_evolving VALUES (2, 'Bolt', 'Asia')")
+        rows = sorted(map(tuple, spark.table("suppliers_evolving").collect()))
+        assert rows == [(1, "Acme", None), (2, "Bolt", "Asia")]
+    finally:
+        spark.sql("DROP TABLE IF EXISTS suppliers_evolving")
