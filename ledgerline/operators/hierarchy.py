@@ -30,7 +30,10 @@ def reporting_walks(employees: DataFrame) -> DataFrame:
         F.col("supervisorid").alias("next_id"),
         F.lit(True).alias("known"),
     ).dropDuplicates(["ancestor_id"])
-    frontier = employees.where(F.col("supervisorid").isNotNull()).select(
+    # A self-supervised employee's first step would revisit the start, so that walk is empty.
+    frontier = employees.where(
+        F.col("supervisorid").isNotNull() & (F.col("supervisorid") != F.col("empid"))
+    ).select(
         "empid",
         F.col("supervisorid").alias("ancestor_id"),
         F.lit(1).alias("depth"),
@@ -84,7 +87,8 @@ def employee_reporting_chain(t: Tables) -> DataFrame:
 
 EMPLOYEE_REPORTING_CHAIN_SQL = """
 WITH RECURSIVE walk(empid, ancestor_id, depth, path) AS (
-  SELECT empid, supervisorid, 1, [empid, supervisorid] FROM employee WHERE supervisorid IS NOT NULL
+  SELECT empid, supervisorid, 1, [empid, supervisorid] FROM employee
+  WHERE supervisorid IS NOT NULL AND supervisorid <> empid
   UNION ALL
   SELECT w.empid, e.supervisorid, w.depth + 1, list_append(w.path, e.supervisorid)
   FROM walk w JOIN employee e ON e.empid = w.ancestor_id
@@ -104,15 +108,18 @@ def org_levels(t: Tables) -> DataFrame:
     )
     out = employees.join(last, "empid", "left")
     no_walk = F.col("w").isNull()
+    # Without a walk an employee is either a top employee or its own supervisor (a loop).
+    top = no_walk & F.col("supervisorid").isNull()
+    self_loop = no_walk & F.col("supervisorid").isNotNull()
     dangling = ~no_walk & ~F.col("w.known")
-    in_loop = ~no_walk & F.col("w.known") & F.col("w.next_id").isNotNull()
+    in_loop = (~no_walk & F.col("w.known") & F.col("w.next_id").isNotNull()) | self_loop
     out = out.select(
         "empid",
-        F.when(no_walk, F.col("empid"))
-        .when(~dangling & ~in_loop, F.col("w.ancestor_id"))
+        F.when(top, F.col("empid"))
+        .when(~no_walk & ~dangling & ~in_loop, F.col("w.ancestor_id"))
         .alias("root_id"),
-        F.when(no_walk, F.lit(0))
-        .when(~dangling & ~in_loop, F.col("w.depth"))
+        F.when(top, F.lit(0))
+        .when(~no_walk & ~dangling & ~in_loop, F.col("w.depth"))
         .cast("int")
         .alias("level"),
         F.coalesce(dangling, F.lit(False)).alias("dangling"),
@@ -123,7 +130,8 @@ def org_levels(t: Tables) -> DataFrame:
 
 ORG_LEVELS_SQL = """
 WITH RECURSIVE walk(empid, ancestor_id, depth, path) AS (
-  SELECT empid, supervisorid, 1, [empid, supervisorid] FROM employee WHERE supervisorid IS NOT NULL
+  SELECT empid, supervisorid, 1, [empid, supervisorid] FROM employee
+  WHERE supervisorid IS NOT NULL AND supervisorid <> empid
   UNION ALL
   SELECT w.empid, e.supervisorid, w.depth + 1, list_append(w.path, e.supervisorid)
   FROM walk w JOIN employee e ON e.empid = w.ancestor_id
@@ -132,13 +140,13 @@ WITH RECURSIVE walk(empid, ancestor_id, depth, path) AS (
   SELECT empid, arg_max(ancestor_id, depth) AS a, MAX(depth) AS d FROM walk GROUP BY empid
 )
 SELECT e.empid,
-       CASE WHEN l.empid IS NULL THEN e.empid WHEN p.empid IS NOT NULL AND p.supervisorid IS NULL
-            THEN l.a END AS root_id,
-       CAST(CASE WHEN l.empid IS NULL THEN 0 WHEN p.empid IS NOT NULL AND p.supervisorid IS NULL
-            THEN l.d END AS INTEGER) AS level,
+       CASE WHEN l.empid IS NULL AND e.supervisorid IS NULL THEN e.empid
+            WHEN p.empid IS NOT NULL AND p.supervisorid IS NULL THEN l.a END AS root_id,
+       CAST(CASE WHEN l.empid IS NULL AND e.supervisorid IS NULL THEN 0
+                 WHEN p.empid IS NOT NULL AND p.supervisorid IS NULL THEN l.d END AS INTEGER) AS level,
        COALESCE(l.empid IS NOT NULL AND p.empid IS NULL, FALSE) AS dangling,
        COALESCE(l.empid IS NOT NULL AND p.empid IS NOT NULL AND p.supervisorid IS NOT NULL, FALSE)
-         AS in_loop
+         OR COALESCE(e.supervisorid = e.empid, FALSE) AS in_loop
 FROM employee e LEFT JOIN last l ON e.empid = l.empid LEFT JOIN employee p ON p.empid = l.a
 """
 
@@ -173,7 +181,8 @@ def team_purchase_rollup(t: Tables) -> DataFrame:
 
 TEAM_PURCHASE_ROLLUP_SQL = """
 WITH RECURSIVE walk(empid, ancestor_id, depth, path) AS (
-  SELECT empid, supervisorid, 1, [empid, supervisorid] FROM employee WHERE supervisorid IS NOT NULL
+  SELECT empid, supervisorid, 1, [empid, supervisorid] FROM employee
+  WHERE supervisorid IS NOT NULL AND supervisorid <> empid
   UNION ALL
   SELECT w.empid, e.supervisorid, w.depth + 1, list_append(w.path, e.supervisorid)
   FROM walk w JOIN employee e ON e.empid = w.ancestor_id

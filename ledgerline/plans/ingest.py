@@ -95,6 +95,7 @@ def _settle_self_references(df: DataFrame, spec) -> DataFrame:
     refs = [r for r in spec.references if r.parent == spec.name]
     current = df
     for ref in refs:
+        n_flagged = current.where(F.size("reasons") > 0).count()
         while True:
             clean_keys = current.where(F.size("reasons") == 0).select(
                 F.col(ref.parent_column).alias(ref.column), F.lit(True).alias("_ok")
@@ -106,10 +107,11 @@ def _settle_self_references(df: DataFrame, spec) -> DataFrame:
                     F.array(F.lit(f"orphan {ref.column}")),
                 ).otherwise(F.col("reasons")),
             ).drop("_ok").checkpoint(eager=True)
-            newly = marked.where(F.size("reasons") > 0).count() - current.where(F.size("reasons") > 0).count()
+            n_marked = marked.where(F.size("reasons") > 0).count()
             current = marked
-            if newly == 0:
+            if n_marked == n_flagged:
                 break
+            n_flagged = n_marked
     return current
 
 
