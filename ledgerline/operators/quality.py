@@ -251,35 +251,57 @@ DATA_QUALITY_SUMMARY_SQL = "\nUNION ALL\n".join(_summary_sql(s) for s in SPECS)
 
 
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, nulls, exact distinct values, minimum and maximum (as text) of every column."""
+    """Rows, nulls, exact distinct values, minimum and maximum (as text) of every column.
+
+    Counts, minima and maxima come from one plain aggregate. Distinct values are counted
+    from an unpivot to (column index, value as text): every model type (integers, dates,
+    fixed-scale decimals, text) has exactly one text form per value, so text equality is
+    value equality. The (column, value) pairs are de-duplicated on the map side before the
+    shuffle, which moves two narrow fields per cell, and a frequent value costs one row
+    per map task.
+    """
+    cols = df.columns
     aggs = [F.count(F.lit(1)).alias("__n")]
-    for c in df.columns:
+    for c in cols:
         aggs += [
             F.count(c).alias(f"{c}__nn"),
-            F.count_distinct(c).alias(f"{c}__nd"),
             F.min(c).cast("string").alias(f"{c}__min"),
             F.max(c).cast("string").alias(f"{c}__max"),
         ]
-    wide = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                (F.col("__n") - F.col(f"{c}__nn")).alias("n_nulls"),
-                F.col(f"{c}__nd").alias("n_distinct"),
-                F.col(f"{c}__min").alias("min_value"),
-                F.col(f"{c}__max").alias("max_value"),
+    basic = df.agg(*aggs).select(
+        F.col("__n").alias("n_rows"),
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        (F.col("__n") - F.col(f"{c}__nn")).alias("n_nulls"),
+                        F.col(f"{c}__min").alias("min_value"),
+                        F.col(f"{c}__max").alias("max_value"),
+                    )
+                    for c in cols
+                ]
             )
-            for c in df.columns
-        ]
+        ),
+    )
+    cells = df.select(
+        F.inline(F.array(*[F.struct(F.lit(i).alias("ci"), F.col(c).cast("string").alias("v")) for i, c in enumerate(cols)]))
+    )
+    names = F.array(*[F.lit(c) for c in cols])
+    distinct = (
+        cells.where(F.col("v").isNotNull())
+        .select("ci", "v")
+        .distinct()
+        .groupBy("ci")
+        .agg(F.count(F.lit(1)).alias("n_distinct"))
+        .select(F.element_at(names, F.col("ci") + 1).alias("column_name"), "n_distinct")
     )
-    long = wide.select(F.col("__n").alias("n_rows"), F.inline(rows))
-    return long.select(
+    return basic.join(distinct, "column_name", "left").select(
         F.lit(table_name).alias("table_name"),
         "column_name",
         "n_rows",
         "n_nulls",
-        "n_distinct",
+        F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
         "min_value",
         "max_value",
     )
