@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.model import Tables, folder_query
+from ledgerline.session import shared_folder
 
 CHECKPOINT_EVERY = 4
 
@@ -25,6 +26,7 @@ def reporting_walks(employees: DataFrame) -> DataFrame:
     ``known`` tells whether the ancestor exists in ``employee``; its ``next_id`` is then its
     supervisorid (or null), and null for an absent ancestor.
     """
+    shared_folder(employees.sparkSession)  # the folder that reliable checkpoints go to
     links = employees.select(
         F.col("empid").alias("ancestor_id"),
         F.col("supervisorid").alias("next_id"),

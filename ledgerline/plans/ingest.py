@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.model import SPECS, TABLES, Tables, conform, read_tables, table_path
-from ledgerline.session import new_work_folder
+from ledgerline.session import new_work_folder, shared_folder
 
 
 class ConstraintViolation(ValueError):
@@ -34,6 +34,7 @@ def append_checked(
     raw = spark.read.parquet(stored_path)
     key_type = raw.schema["custorderid"].dataType.simpleString()
     stored = conform(raw, spec, key_type)
+    shared_folder(spark)  # the folder that reliable checkpoints go to
     b = conform(batch, spec, key_type).checkpoint(eager=True)
     checks = [
         ("custorderid is null in the batch", b.where(F.col("custorderid").isNull())),
@@ -93,6 +94,8 @@ def _reasons(df: DataFrame, spec, clean_parents: dict[str, DataFrame]) -> DataFr
 def _settle_self_references(df: DataFrame, spec) -> DataFrame:
     """Quarantine rows whose self-reference points at a quarantined or absent row, to a fixpoint."""
     refs = [r for r in spec.references if r.parent == spec.name]
+    if refs:
+        shared_folder(df.sparkSession)  # the folder that reliable checkpoints go to
     current = df
     for ref in refs:
         n_flagged = current.where(F.size("reasons") > 0).count()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,11 +27,21 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
 
     Jobs keep their checkpoints, conflict tables and other outputs below it, so every
-    executor can reach them and they survive the loss of any one machine.
+    executor can reach them and they survive the loss of any one machine. The folder is
+    also made the context's checkpoint folder, so reliable checkpoints land there.
+
+    Only a session with a local master, whose executors all run on this machine, may go
+    without the setting; it then gets a fresh folder of its own. On a cluster a missing
+    setting is an error, never a machine-local fallback.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        folder = tempfile.mkdtemp(prefix="ledgerline-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
