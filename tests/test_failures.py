@@ -204,3 +204,35 @@ def test_batch_refresh_recomputes_finished_results(spark, scratch):
     status = {r["key"]: r["status"] for r in reports.run_reports(t, scratch, refresh=True).collect()}
     assert os.path.getmtime(marker) > stamp
     assert set(status.values()) == {"ok"}
+
+
+def test_duplicate_customers_match_on_normalised_name_and_email(spark):
+    import unicodedata
+
+    # Made-up customers: composed and decomposed accents, padding, case, inner spacing, nulls.
+    rows = [
+        ("00101", "José", "Núñez", "jose@example.com"),
+        ("00102", "José", " NÚÑEZ ", " JOSE@EXAMPLE.COM"),
+        ("00103", "José", "Núñez", "jose@example.org"),
+        ("00104", "Ann", "Lee", "ann@example.com"),
+        ("00105", "ann ", "lee", "Ann@Example.com"),
+        ("00106", "An n", "Lee", "ann@example.com"),
+        ("00107", None, "Lee", "ann@example.com"),
+        ("00108", "Zoe", "Ray", "zoe@example.com"),
+    ]
+    t = edge_tables(
+        spark,
+        {"customer_account": [{"custid": c, "custfname": f, "custlname": l, "custemail": e} for c, f, l, e in rows]},
+    )
+    got = sorted(tuple(r) for r in quality.duplicate_customer_candidates(t).collect())
+
+    def norm(s):
+        return unicodedata.normalize("NFC", s).strip().lower()
+
+    groups = {}
+    for c, f, l, e in rows:
+        if f is not None and l is not None and e is not None:
+            groups.setdefault((norm(f), norm(l), norm(e)), []).append(c)
+    want = sorted((c, min(g), len(g)) for g in groups.values() if len(g) > 1 for c in g)
+    assert want == [("00101", "00101", 2), ("00102", "00101", 2), ("00104", "00104", 2), ("00105", "00104", 2)]
+    assert got == want
