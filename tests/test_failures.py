@@ -211,9 +211,9 @@ def test_duplicate_customers_match_on_normalised_name_and_email(spark):
 
     # Made-up customers: composed and decomposed accents, padding, case, inner spacing, nulls.
     rows = [
-        ("00101", "José", "Núñez", "jose@example.com"),
-        ("00102", "José", " NÚÑEZ ", " JOSE@EXAMPLE.COM"),
-        ("00103", "José", "Núñez", "jose@example.org"),
+        ("00101", "Jos\u00e9", "N\u00fa\u00f1ez", "jose@example.com"),
+        ("00102", "Jose\u0301", " NU\u0301N\u0303EZ ", " JOSE@EXAMPLE.COM"),
+        ("00103", "Jos\u00e9", "N\u00fa\u00f1ez", "jose@example.org"),
         ("00104", "Ann", "Lee", "ann@example.com"),
         ("00105", "ann ", "lee", "Ann@Example.com"),
         ("00106", "An n", "Lee", "ann@example.com"),
