@@ -21,8 +21,12 @@ from ledgerline.model import TABLES
 LATE_DAYS = 7
 
 
-def read_arrivals(spark: SparkSession, source: str, table: str, files_per_batch: int = 4) -> DataFrame:
-    """A stream over the Parquet files of ``table`` arriving in ``source``, with the declared schema."""
+def read_arrivals(spark: SparkSession, source: str, table: str, files_per_batch: int = 64) -> DataFrame:
+    """A stream over the Parquet files of ``table`` arriving in ``source``, with the declared schema.
+
+    ``files_per_batch`` bounds each micro-batch, so a backlog is worked off in batches of a
+    known size instead of one batch of everything; each batch commits its state once.
+    """
     return (
         spark.readStream.schema(TABLES[table].schema())
         .option("maxFilesPerTrigger", files_per_batch)
