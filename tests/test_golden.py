@@ -1,4 +1,4 @@
-"""The 21 standard reports on the hand-made edge fixture, compared row by row in order.
+"""The 21 standard reports and two further analyses on the hand-made edge fixture, compared row
 
 Order matters here: nulls sort as the largest value, ties fall back to the first column, and
 the two monthly reports differ only in their ordering.
@@ -49,6 +49,20 @@ GOLDEN = {
         ("00002", "Ana Ruiz", 50.00),
     ],
 }
+# Two further analyses, worked out by hand on the same fixture.
+GOLDEN[sales.realised_margin_by_month] = [
+    ("2024-12", 5, 114.97, 79.97, 35.00, 100.00),
+    # The line of product 00003 has no list price, so only its cost counts.
+    ("2025-01", 6, 100.00, 62.00, 38.00, 330.50),
+    ("2025-02", 0, N, N, N, N),
+    (N, 0, N, N, N, 10.00),
+]
+GOLDEN[sales.customer_order_interval] = [
+    ("00002", 1, "2025-01-31", "2025-01-31", N),
+    ("00003", 1, "2025-01-10", "2025-01-10", N),
+    ("00004", 1, "2025-02-01", "2025-02-01", N),
+    ("00001", 2, "2024-12-30", "2025-01-15", 16.0),
+]
 # Two reports answer a second question with the same statement as an earlier one.
 GOLDEN[sales.slowest_paying_customers] = GOLDEN[sales.customer_days_to_pay]
 GOLDEN[sales.payment_delay_by_state] = GOLDEN[sales.regional_payment_delay]
