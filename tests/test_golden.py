@@ -1,4 +1,5 @@
-"""The 21 standard reports and two further analyses on the hand-made edge fixture, compared row
+"""The 21 standard reports and two further analyses on the hand-made edge fixture, compared
+row by row in order.
 
 Order matters here: nulls sort as the largest value, ties fall back to the first column, and
 the two monthly reports differ only in their ordering.
