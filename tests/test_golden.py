@@ -1,4 +1,4 @@
-"""The 21 standard reports and two further analyses on the hand-made edge fixture, compared
+"""The 21 standard reports and three further analyses on the hand-made edge fixture, compared
 row by row in order.
 
 Order matters here: nulls sort as the largest value, ties fall back to the first column, and
@@ -64,6 +64,13 @@ GOLDEN[sales.customer_order_interval] = [
     ("00004", 1, "2025-02-01", "2025-02-01", N),
     ("00001", 2, "2024-12-30", "2025-01-15", 16.0),
 ]
+# Dated orders span 2024-12-30 to 2025-02-01, 34 days; unknown stock or no sales give no cover.
+GOLDEN[products.inventory_cover] = [
+    ("00001", "Prod1", 10, 7, 7 / 34, 340 / 7, 0.7),
+    ("00002", "Prod2", 9, 3, 3 / 34, 102.0, 1 / 3),
+    ("00003", "Prod3", N, 1, 1 / 34, N, N),
+    ("00010", "Prod10", 0, 0, 0.0, N, N),
+]
 # Two reports answer a second question with the same statement as an earlier one.
 GOLDEN[sales.slowest_paying_customers] = GOLDEN[sales.customer_days_to_pay]
 GOLDEN[sales.payment_delay_by_state] = GOLDEN[sales.regional_payment_delay]
