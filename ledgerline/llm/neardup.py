@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.grams import mixed, pieces, shingles
 from ledgerline.llm.graph import components
-from ledgerline.llm.work import stored, table
+from ledgerline.llm.work import light, stored, table
 
 CHUNKS, WIDTH = 10, 5
 VALUES = CHUNKS * WIDTH
@@ -99,7 +99,8 @@ def _confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, size: int
     """The pairs (a, b) whose full sets of word runs are similar enough."""
     pairs = stored(spark, pairs, "pairs")
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = docs.select("doc_id", "text").join(stored(spark, ids, "pair-ids"), F.col("doc_id") == F.col("id"), "left_semi")
+    ids = light(stored(spark, ids, "pair-ids"))
+    texts = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("id"), "left_semi")
     texts = stored(spark, texts.dropDuplicates(["doc_id"]), "pair-texts")
     side = lambda s: texts.select(F.col("doc_id").alias(s), F.col("text").alias(f"text_{s}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.session import new_work_folder
 
@@ -20,3 +21,11 @@ def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def light(df: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """Mark a stored table of a few numbers a row for broadcast if it has at most ``most`` rows.
+
+    Joining it to texts then moves no text; a larger table takes part in an ordinary join.
+    """
+    return F.broadcast(df) if df.count() <= most else df
