@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.grams import BASE, BYTE, mixed, pieces, powers
 from ledgerline.llm.work import light, stored, table
 
-GRAM = 40
+GRAM = 100
 MOST_SPREAD = 2_000_000
 TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -58,7 +58,8 @@ def lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _stretches(length: int):
-    reach = length - GRAM + 1
+    size = GRAM
+    reach = length - size + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,7 +67,7 @@ def _stretches(length: int):
                 if len(data) < length:
                     continue
                 hashes = Hashes(data)
-                gram = hashes.all(GRAM)
+                gram = hashes.all(size)
                 bucket = lowest(gram, reach)
                 owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(bucket)]
                 valid = np.arange(len(bucket)) + length <= offsets[owner + 1]
