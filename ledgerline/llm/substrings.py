@@ -1,9 +1,10 @@
 """Remove long byte strings that occur more than once in a corpus.
 
 Suffixes are compared only as far as the repeat length. They fall into buckets by the smallest
-hash among the short strings that begin within their reach, so equal suffixes always share a
-bucket, and neighbouring suffixes mostly do too: a stretch of them is one row. A bucket whose
-stretches are all equal, or that holds a single one, is settled without looking at suffixes.
+hash among the strings of half that length within their reach, so equal suffixes always share a
+bucket, and neighbouring suffixes mostly do too: a stretch of them is one row. A stretch that
+equals another is settled as a whole. One representative of each stretch in a bucket with several
+kinds is dealt into finer buckets, by longer strings, and in the end suffix by suffix.
 """
 
 from __future__ import annotations
@@ -16,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.grams import BASE, BYTE, mixed, pieces, powers
+from ledgerline.llm.grams import BASE, BYTE, PIECE, mixed, pieces, powers
 from ledgerline.llm.work import light, stored, table
 
-GRAM = 100
+REFINED = (0.5, 0.9)
 MOST_SPREAD = 2_000_000
 TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -57,13 +58,42 @@ def lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def _stretches(length: int):
-    size = GRAM
+def _parts(batch: pa.RecordBatch, length: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts to search as (doc_id, place in the document, offsets, bytes).
+
+    These are whole texts, or the bytes under the suffixes listed in ``spans`` as start and number
+    in turn; lists that follow each other directly make one part.
+    """
+    if "spans" not in batch.schema.names:
+        for row, offsets, data in pieces(batch.column("text")):
+            yield batch.column("doc_id").slice(row, len(offsets) - 1), np.zeros(len(offsets) - 1, np.int64), offsets, data
+        return
+    ids, places, parts, held = [], [], [], 0
+    texts = batch.column("text").cast(pa.large_binary()).fill_null(b"")
+    for row, (text, spans) in enumerate(zip(texts, batch.column("spans"), strict=True)):
+        data = np.frombuffer(text.as_buffer(), np.uint8)
+        start, n = spans.values.to_numpy().reshape(-1, 2).T
+        order = np.argsort(start)
+        start, end = start[order], (start + n)[order]
+        opens = np.flatnonzero(np.concatenate([[True], start[1:] > end[:-1]]))
+        for a, b in zip(start[opens].tolist(), np.maximum.reduceat(end, opens).tolist(), strict=True):
+            ids.append(row)
+            places.append(a)
+            parts.append(data[a : b + length - 1])
+            held += len(parts[-1])
+        if parts and (held > PIECE or row == len(texts) - 1):
+            offsets = np.concatenate([[0], np.cumsum([len(x) for x in parts])])
+            yield batch.column("doc_id").take(pa.array(ids)), np.array(places), offsets, np.concatenate(parts)
+            ids, places, parts, held = [], [], [], 0
+
+
+def _stretches(length: int, size: int):
+    """Suffixes by bucket, neighbours of one bucket as one row; ``size`` is that of the strings hashed for it."""
     reach = length - size + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, offsets, data in pieces(batch.column("text")):
+            for ids, places, offsets, data in _parts(batch, length):
                 if len(data) < length:
                     continue
                 hashes = Hashes(data)
@@ -72,11 +102,9 @@ def _stretches(length: int):
                 owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(bucket)]
                 valid = np.arange(len(bucket)) + length <= offsets[owner + 1]
                 fresh = np.ones(len(bucket), bool)
-                fresh[1:] = (bucket[1:] != bucket[:-1]) | (owner[1:] != owner[:-1]) | ~valid[:-1]
-                start = np.flatnonzero(fresh & valid)
-                if len(start) == 0:
-                    continue
-                n = np.add.reduceat(valid.astype(np.int64), np.flatnonzero(fresh))[valid[fresh]]
+                fresh[1:] = (bucket[1:] != bucket[:-1]) | (owner[1:] != owner[:-1]) | (valid[1:] != valid[:-1])
+                opens = np.flatnonzero(fresh)
+                start, n = opens[valid[opens]], np.diff(opens, append=len(bucket))[valid[opens]]
 
                 # Where a bucket's hash occurs twice in a row, its suffixes may repeat within a stretch.
                 around = np.full(len(gram) + reach - 1, TOP, np.uint64)
@@ -86,8 +114,8 @@ def _stretches(length: int):
                 columns = [
                     pa.array(bucket[start].view(np.int64)),
                     pa.array(hashes.of(start, n + length - 1).view(np.int64)),
-                    batch.column("doc_id").take(pa.array(owner[start] + row)),
-                    pa.array(start - offsets[owner[start]]),
+                    ids.take(pa.array(owner[start])),
+                    pa.array(start - offsets[owner[start]] + places[owner[start]]),
                     pa.array(n),
                     pa.array(folded),
                 ]
@@ -96,27 +124,6 @@ def _stretches(length: int):
     return run
 
 
-def _suffixes(length: int):
-    """Hash of each suffix in the stretches of a text, given as start, number and whether to report it."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").cast(pa.large_binary()).fill_null(b"")
-            for text, doc, spans in zip(texts, batch.column("doc_id"), batch.column("spans"), strict=True):
-                hashes = Hashes(np.frombuffer(text.as_buffer(), np.uint8))
-                start, n, report = spans.values.to_numpy().reshape(-1, 3).T
-                at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
-                columns = [
-                    pa.array(hashes.of(at, length).view(np.int64)),
-                    pa.array(np.full(len(at), doc.as_py())),
-                    pa.array(at),
-                    pa.array(np.repeat(report, n) == 1),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["suffix", "doc_id", "start", "report"])
-
-    return run
-
-
 def _removed(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,33 +165,29 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 200) -> D
     be unique: rows that repeat one are searched, but all of them lose what any of them should.
     """
     texts = docs.select("doc_id", "text")
-    rows = stored(spark, texts.mapInArrow(_stretches(length), STRETCHES), "stretches")
-    shared = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.max("folded").alias("any"))
-    shared = light(stored(spark, shared.where("n > 1 OR any").select("bucket"), "shared-buckets"))
-    rows = stored(spark, rows.join(shared, "bucket"), "shared-stretches")
-
-    same = rows.groupBy("bucket", "content").agg(
-        F.count("*").alias("copies"), F.max("folded").alias("folded"), F.min(F.struct("doc_id", "start", "n")).alias("first")
-    )
-    same = stored(spark, same, "distinct-stretches")
-    mixed_buckets = same.groupBy("bucket").agg(F.count("*").alias("kinds"), F.max("folded").alias("any"))
-    mixed_buckets = light(stored(spark, mixed_buckets.where("kinds > 1 OR any").select("bucket"), "mixed-buckets"))
-    unsettled = same.join(mixed_buckets, "bucket").select("first.*", (F.col("copies") == 1).cast("bigint").alias("report"))
-    unsettled = unsettled.groupBy(F.col("doc_id").alias("id")).agg(
-        F.flatten(F.collect_list(F.array("start", "n", "report"))).alias("spans")
-    )
-    unsettled = _spread(stored(spark, unsettled, "unsettled"))
-    suffixes = texts.join(unsettled, F.col("doc_id") == F.col("id")).select("doc_id", "text", "spans")
-    suffixes = suffixes.mapInArrow(_suffixes(length), "suffix bigint, doc_id bigint, start bigint, report boolean")
-    suffixes = stored(spark, suffixes, "suffixes")
-    twice = suffixes.groupBy("suffix").agg(F.count("*").alias("n"), F.max("report").alias("any")).where("n > 1 AND any")
-    twice = light(stored(spark, twice.select("suffix"), "repeated-suffixes"))
-    single = suffixes.where("report").join(twice, "suffix").select("doc_id", "start", F.lit(1).cast("bigint").alias("n"))
-
-    copied = light(stored(spark, same.where("copies > 1").select("bucket", "content"), "copied-stretches"))
-    whole = rows.join(copied, ["bucket", "content"]).select("doc_id", "start", "n")
-    spans = whole.unionAll(single).groupBy(F.col("doc_id").alias("id"))
-    spans = _spread(stored(spark, spans.agg(F.flatten(F.collect_list(F.array("start", "n"))).alias("spans")), "repeats"))
+    searched, repeats = texts, None
+    for size in (*(int(length * part) for part in REFINED), length):
+        rows = stored(spark, searched.mapInArrow(_stretches(length, size), STRETCHES), "stretches")
+        shared = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.max("folded").alias("any"))
+        shared = light(stored(spark, shared.where("n > 1 OR any").select("bucket"), "shared-buckets"))
+        rows = stored(spark, rows.join(shared, "bucket"), "shared-stretches")
+        if size == length:
+            repeats = repeats.unionAll(rows.select("doc_id", "start", "n"))
+            break
+        same = rows.groupBy("bucket", "content").agg(
+            F.count("*").alias("copies"),
+            F.max("folded").alias("folded"),
+            F.min(F.struct("doc_id", "start", "n")).alias("first"),
+        )
+        same = stored(spark, same, "distinct-stretches")
+        copied = light(stored(spark, same.where("copies > 1").select("bucket", "content"), "copied-stretches"))
+        whole = rows.join(copied, ["bucket", "content"]).select("doc_id", "start", "n")
+        repeats = whole if repeats is None else repeats.unionAll(whole)
+        open_buckets = same.groupBy("bucket").agg(F.count("*").alias("kinds"), F.max("folded").alias("any"))
+        open_buckets = light(stored(spark, open_buckets.where("kinds > 1 OR any").select("bucket"), "open-buckets"))
+        left = _by_document(spark, same.join(open_buckets, "bucket").select("first.*"))
+        searched = texts.join(left, F.col("doc_id") == F.col("id")).select("doc_id", "text", "spans")
+    spans = _by_document(spark, repeats)
     found = texts.join(spans, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "spans")
     return found.mapInArrow(
         _removed(length),
@@ -192,8 +195,13 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 200) -> D
     )
 
 
-def _spread(spans: DataFrame) -> DataFrame:
-    """Broadcast span lists if they hold few numbers in all, so that texts need not move."""
+def _by_document(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Starts and numbers of suffixes as one list for each document, in (id, spans).
+
+    If the lists hold few numbers in all, they are broadcast, so that texts need not move.
+    """
+    spans = rows.groupBy(F.col("doc_id").alias("id")).agg(F.flatten(F.collect_list(F.array("start", "n"))).alias("spans"))
+    spans = stored(spark, spans, "spans")
     held = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
     return F.broadcast(spans) if held <= MOST_SPREAD else spans
 
