@@ -15,19 +15,18 @@ from ledgerline.llm.work import light, stored, table
 
 CHUNKS, WIDTH = 10, 5
 VALUES = CHUNKS * WIDTH
-PLANES = 4
-FARTHEST = 26
-SALTS = mixed(np.arange(1, 2 * VALUES + 1, dtype=np.uint64))
-SKETCH = (
-    "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, keys array<bigint>, planes array<bigint>"
-)
+SALTS = mixed(np.arange(1, 513, dtype=np.uint64)).reshape(2, 256)
+SKETCH = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, keys array<bigint>"
 
+# Longer signatures for close calls: 256 values of 4 bits, stored as 4 x 4 bit planes of 64 values.
+LONG_VALUES, PLANES = 256, 16
 
-def _signatures(runs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+
+def _signatures(runs: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
     """16-bit MinHash values, one row for each text and one column for each hash function."""
-    out = np.empty((len(starts), VALUES), np.uint64)
-    for k in range(VALUES):
-        order = (runs ^ SALTS[k]) * (SALTS[VALUES + k] | np.uint64(1))
+    out = np.empty((len(starts), count), np.uint64)
+    for k in range(count):
+        order = (runs ^ SALTS[0, k]) * (SALTS[1, k] | np.uint64(1))
         out[:, k] = np.minimum.reduceat(order, starts) if len(starts) else 0
     return mixed(out) & np.uint64(0xFFFF)
 
@@ -42,7 +41,7 @@ def _keys(signature: np.ndarray) -> np.ndarray:
             for k in range(WIDTH):
                 if k != out:
                     packed = (packed << np.uint64(16)) | values[:, k]
-            keys.append(mixed(packed ^ SALTS[chunk * WIDTH + out]))
+            keys.append(mixed(packed ^ SALTS[0, chunk * WIDTH + out]))
     return np.stack(keys, axis=1)
 
 
@@ -54,22 +53,34 @@ def _sketch(size: int):
                 counts = np.diff(at)
                 full = counts > 0
                 starts = at[:-1][full]
-                signature = _signatures(runs, starts)
+                keys = _keys(_signatures(runs, starts, VALUES))
                 sums = np.zeros((2, len(counts)), np.uint64)
                 if len(starts):
                     sums[0, full] = np.add.reduceat(runs, starts)
                     sums[1, full] = np.add.reduceat(mixed(runs), starts)
-                bits = np.uint64(1) << np.arange(VALUES, dtype=np.uint64)
-                planes = [(((signature >> np.uint64(p)) & np.uint64(1)) * bits).sum(axis=1) for p in range(PLANES)]
-                lists = []
-                for values in (_keys(signature), np.stack(planes, axis=1).astype(np.uint64)):
-                    ends = np.concatenate([[0], np.cumsum(full * values.shape[1])]).astype(np.int32)
-                    lists.append(pa.ListArray.from_arrays(ends, pa.array(values.ravel().view(np.int64))))
+                ends = np.concatenate([[0], np.cumsum(full * VALUES)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(ends, pa.array(keys.ravel().view(np.int64)))
                 ids = batch.column("doc_id").slice(row, len(counts))
-                columns = [ids, pa.array(counts.astype(np.int64)), *(pa.array(s.view(np.int64)) for s in sums), *lists]
-                yield pa.RecordBatch.from_arrays(
-                    columns, ["doc_id", "n_shingles", "set_a", "set_b", "keys", "planes"]
-                )
+                columns = [ids, pa.array(counts.astype(np.int64)), *(pa.array(s.view(np.int64)) for s in sums), lists]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b", "keys"])
+
+    return run
+
+
+def _long_signatures(size: int):
+    """Signatures as bit planes, for texts that have word runs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bit = np.uint64(1) << np.arange(64, dtype=np.uint64)
+        for batch in batches:
+            for row, offsets, data in pieces(batch.column("text")):
+                runs, at = shingles(offsets, data, size)
+                values = _signatures(runs, at[:-1], LONG_VALUES).reshape(-1, LONG_VALUES // 64, 64)
+                planes = [(((values >> np.uint64(p)) & np.uint64(1)) * bit).sum(axis=2) for p in range(4)]
+                planes = np.stack(planes, axis=2).astype(np.uint64).ravel().view(np.int64)
+                ends = np.arange(0, len(planes) + 1, PLANES, dtype=np.int32)
+                columns = [batch.column("doc_id").slice(row, len(at) - 1), pa.ListArray.from_arrays(ends, pa.array(planes))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "planes"])
 
     return run
 
@@ -108,11 +119,20 @@ def _confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, size: int
 
 
 def _distance(x: Column, y: Column) -> Column:
-    """Signature values that differ in their lowest four bits: a bit plane a number, a bit a value."""
-    differ = F.lit(0).cast("bigint")
-    for p in range(PLANES):
-        differ = differ.bitwiseOR(x[p].bitwiseXOR(y[p]))
-    return F.bit_count(differ)
+    """In how many values two long signatures differ."""
+    total = F.lit(0)
+    for group in range(0, PLANES, 4):
+        differ = x[group].bitwiseXOR(y[group])
+        for p in range(group + 1, group + 4):
+            differ = differ.bitwiseOR(x[p].bitwiseXOR(y[p]))
+        total = total + F.bit_count(differ)
+    return total
+
+
+def _farthest(percent: int) -> float:
+    """Distance that a pair of this similarity exceeds once in about 100,000 times."""
+    differ = (1 - percent / 100) * 15 / 16
+    return LONG_VALUES * differ + 4.5 * (LONG_VALUES * differ * (1 - differ)) ** 0.5
 
 
 def near_duplicates(
@@ -128,7 +148,8 @@ def near_duplicates(
     values have a chunk with at most one difference, so they share one of the keys that leave
     out a value each. Texts with equal sets are joined first. Then every text is compared with the
     first text of each of its keys, and where that leaves a key in several groups, the texts
-    outside its largest group are compared with all texts of the other groups under that key.
+    outside its largest group are compared with all texts of the other groups under that key whose
+    long signatures are near enough.
 
     A null or empty text has no word runs and forms a group of its own, as does a row with a null
     ``doc_id``. Rows that repeat a ``doc_id`` are returned once each and share their group.
@@ -152,10 +173,14 @@ def near_duplicates(
     sizes = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     split = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("groups"))
     split = stored(spark, split.where("groups > 1").select("key", F.col("top.component").alias("main")), "split-keys")
-    planes = firsts.select("doc_id", "planes")
-    apart = stored(spark, placed.join(split, "key").join(planes, "doc_id"), "apart")
+    apart = stored(spark, placed.join(split, "key"), "apart")
+    texts = docs.select("doc_id", "text").join(
+        light(stored(spark, apart.select(F.col("doc_id").alias("id")).distinct(), "apart-ids")), F.col("doc_id") == F.col("id"), "left_semi"
+    )
+    planes = texts.mapInArrow(_long_signatures(words), "doc_id bigint, planes array<bigint>").dropDuplicates(["doc_id"])
+    apart = stored(spark, apart.join(stored(spark, planes, "long-signatures"), "doc_id"), "apart")
     x, y = apart.where("component != main").alias("x"), apart.alias("y")
-    near = _distance(F.col("x.planes"), F.col("y.planes")) <= FARTHEST
+    near = _distance(F.col("x.planes"), F.col("y.planes")) <= _farthest(percent)
     others = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & near)
     others = others.select(
         F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")
