@@ -135,7 +135,7 @@ class Model:
             elif size == 3:
                 self.state[contexts] = numbers
             before, used = contexts, used + len(contexts)
-        self.bits = -np.log2(np.concatenate(levels, axis=1)).astype(np.float32).reshape(len(self.names), -1)
+        self.bits = -np.log2(np.concatenate(levels, axis=1)).astype(np.float32).reshape(len(self.names), used * 256)
 
     def lengths(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
         """Bits that each text takes (rows) under each name's model (columns)."""

@@ -57,7 +57,8 @@ def tiles(left: np.ndarray, right: np.ndarray, size: int) -> int:
 
 def _match(items: pa.Table, size: int, least: float):
     item_ids = items["item_id"].to_numpy()
-    hashes, owners, places, lengths = [], [], [], np.zeros(len(items), np.int64)
+    none = np.zeros(0, np.int64)
+    hashes, owners, places, lengths = [none.view(np.uint64)], [none], [none], np.zeros(len(items), np.int64)
     for row, offsets, data in pieces(items["text"].combine_chunks()):
         word, at = words(offsets, data)
         run, start = _seeds(word, at, size)

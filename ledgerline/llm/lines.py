@@ -5,13 +5,14 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerline.llm.work import stored, table
 
 MOST_SPREAD = 2_000_000
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
     """Texts without the lines in their spans, given as first and last line in turn."""
 

@@ -110,6 +110,8 @@ def parse_record(data: bytes, at: int) -> tuple[int, dict] | None:
     payload = data[http_end + 4 : stop] if http_end >= 0 else data[body:stop]
     kind = head.get(b"warc-type", b"").decode("utf-8", "replace")
     digest = head.get(b"warc-payload-digest", b"").decode("ascii", "replace").removeprefix("sha256:")
+    if not kind or b"warc-record-id" not in head:
+        return None
     if kind == "response" and digest != sha256(payload).hexdigest():
         return None
     return stop + 4, {
