@@ -3,7 +3,7 @@ segments and per-product demand forecasts.
 
 Features are built with DataFrame operations and models are fitted with Spark ML, so both
 scale with the data. Training and held-out rows are split by a hash of the order key,
-which is stable across runs and partitionings. Each model job returns its held-out
+which is stable across runs and partitionings. The two predictors return their held-out
 quality next to a naive baseline, so a reader can see what the model adds.
 """
 
@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions import delivery_days, pay_days, ship_days, state_code
+from ledgerline.functions import delivery_days, pay_days, state_code
 from ledgerline.model import Tables, folder_query
 from ledgerline.operators.procurement import LATE_DAYS
 from ledgerline.operators.sales import distinct_orders
+from ledgerline.session import shared_folder
 
 HELD_OUT_PERCENT = 20
 METRICS_SCHEMA = T.StructType(
@@ -72,7 +73,7 @@ def regression_metrics(scored: DataFrame, predictions: dict[str, str]) -> dict[s
 
 
 def payment_features(t: Tables) -> DataFrame:
-    """One row per paid sales order: days to pay and order, calendar and customer features."""
+    """One row per paid sales order: days to pay, and what is known of it when it is received."""
     orders = distinct_orders(t["customerorder"]).where(pay_days().isNotNull())
     customers = t["customer_account"].select("custid", state_code("custstate").alias("state"))
     return orders.join(customers, "custid", "left").select(
@@ -81,8 +82,6 @@ def payment_features(t: Tables) -> DataFrame:
         pay_days().cast("double").alias("label"),
         F.log1p(F.coalesce(F.col("custorderpayment").cast("double"), F.lit(0.0))).alias("log_payment"),
         F.col("custorderpayment").isNull().cast("double").alias("no_payment"),
-        F.coalesce(ship_days().cast("double"), F.lit(0.0)).alias("ship_days"),
-        ship_days().isNull().cast("double").alias("unshipped"),
         F.month("custorderrecddate").cast("double").alias("month"),
         F.dayofweek("custorderrecddate").cast("double").alias("weekday"),
         F.coalesce(F.col("state"), F.lit("unknown")).alias("state"),
@@ -121,7 +120,7 @@ def payment_delay_model(t: Tables, seed: int = 42, smoothing: float = 20.0) -> D
             OneHotEncoder(inputCols=["month"], outputCols=["month_vec"], handleInvalid="keep"),
             OneHotEncoder(inputCols=["weekday"], outputCols=["weekday_vec"], handleInvalid="keep"),
             VectorAssembler(
-                inputCols=["customer_habit", "log_payment", "no_payment", "ship_days", "unshipped", "state_vec",
+                inputCols=["customer_habit", "log_payment", "no_payment", "state_vec",
                            "month_vec", "weekday_vec"],
                 outputCol="features",
             ),
@@ -170,25 +169,24 @@ def delivery_features(t: Tables) -> DataFrame:
 def late_delivery_classifier(t: Tables, seed: int = 42, smoothing: float = 20.0) -> DataFrame:
     """Fit a logistic model of lateness; report held-out AUC and accuracy against the majority.
 
-    Each supplier's late rate is learned from training rows only and smoothed towards the
-    overall rate, so suppliers with few orders and unseen suppliers are handled alike.
+    Each supplier's late rate is learned from training rows only, without the row it describes,
+    and smoothed towards the overall rate, so suppliers with few orders and unseen suppliers are
+    handled alike.
     """
     # Every pass below (prior, rates, indexer, fit, evaluation) reads the features once built.
     data = delivery_features(t).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = data.where(~held_out("suporderid", seed)), data.where(held_out("suporderid", seed))
     prior = train.agg(F.avg("label")).first()[0] or 0.0
     rates = train.where(F.col("supplierid").isNotNull()).groupBy("supplierid").agg(
-        ((F.sum("label") + F.lit(smoothing * prior)) / (F.count(F.lit(1)) + F.lit(smoothing))).alias(
-            "supplier_rate"
-        )
+        F.sum("label").alias("late"), F.count(F.lit(1)).alias("delivered")
     )
 
-    def with_rate(df):
-        return df.join(rates, "supplierid", "left").withColumn(
-            "supplier_rate", F.coalesce("supplier_rate", F.lit(prior))
-        )
+    def with_rate(df, own_label, own_count):
+        late = F.coalesce(F.col("late") - own_label, F.lit(0.0)) + smoothing * prior
+        delivered = F.coalesce(F.col("delivered") - own_count, F.lit(0)) + smoothing
+        return df.join(rates, "supplierid", "left").withColumn("supplier_rate", late / delivered)
 
-    train, test = with_rate(train), with_rate(test)
+    train, test = with_rate(train, F.col("label"), F.lit(1)), with_rate(test, F.lit(0.0), F.lit(0))
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="region", outputCol="region_ix", handleInvalid="keep"),
@@ -221,10 +219,16 @@ def late_delivery_classifier(t: Tables, seed: int = 42, smoothing: float = 20.0)
 
 
 def rfm(t: Tables, as_of: str | dt.date) -> DataFrame:
-    """Recency (days since last order), frequency (distinct orders) and money paid per customer."""
-    orders = distinct_orders(t["customerorder"].where(F.col("custid").isNotNull()))
+    """Recency (days since last order), frequency (distinct orders) and money paid per customer.
+
+    Orders received and payments made after ``as_of`` do not count; undated ones do.
+    """
+    day = F.lit(str(as_of)).cast("date")
+    known = lambda date: F.col(date).isNull() | (F.col(date) <= day)
+    orders = distinct_orders(t["customerorder"].where(F.col("custid").isNotNull() & known("custorderrecddate")))
+    orders = orders.withColumn("custorderpayment", F.when(known("custorderpaymentrecd"), F.col("custorderpayment")))
     per = orders.groupBy("custid").agg(
-        F.datediff(F.lit(str(as_of)).cast("date"), F.max("custorderrecddate")).alias("recency_days"),
+        F.datediff(day, F.max("custorderrecddate")).alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("custorderpayment"), F.lit(0).cast("decimal(20,2)")).alias("monetary"),
     )
@@ -237,7 +241,9 @@ def customer_segments(t: Tables, k: int = 4, as_of: str = "2025-12-31", seed: in
 
     Segments are numbered 0..k-1 from the highest mean money paid to the lowest.
     """
-    base = rfm(t, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    base = rfm(t, as_of)
+    shared_folder(base.sparkSession)
+    base = base.checkpoint()
     data = base.select(
         "custid",
         "recency_days",
@@ -260,12 +266,11 @@ def customer_segments(t: Tables, k: int = 4, as_of: str = "2025-12-31", seed: in
         r["cluster"]: r["mm"]
         for r in scored.groupBy("cluster").agg(F.avg(F.col("monetary").cast("double")).alias("mm")).collect()
     }
-    ranks = {mm: i for i, mm in enumerate(sorted(set(means.values()), reverse=True))}
-    segment_of = F.create_map(*[F.lit(x) for c, mm in means.items() for x in (c, ranks[mm])])
+    ranked = sorted(means, key=lambda c: (-means[c], c))
+    segment_of = F.create_map(*[F.lit(x) for rank, c in enumerate(ranked) for x in (c, rank)])
     out = scored.select(
         "custid", "recency_days", "frequency", "monetary", segment_of[F.col("cluster")].cast("int").alias("segment")
     )
-    base.unpersist()
     return out.orderBy("custid")
 
 
@@ -289,6 +294,8 @@ def monthly_demand_forecast(t: Tables, horizon: int = 3) -> DataFrame:
     monthly = lines.join(orders, "custorderid").groupBy("prodid", "x").agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("double").alias("y")
     )
+    shared_folder(monthly.sparkSession)
+    monthly = monthly.checkpoint()
     last = monthly.agg(F.max("x")).first()[0]
     if last is None:
         return monthly.select("prodid", F.lit(None).cast("string").alias("month"),

@@ -360,17 +360,21 @@ WHERE s.supplier_stddev > 0 AND ABS(d.delivery_days - s.supplier_mean) > 3 * s.s
 def supplier_price_drift(t: Tables) -> DataFrame:
     """Per supplier and month of sending: purchase amount per ordered unit and its change.
 
-    Uses purchase orders with a supplier, a send date and at least one line with a quantity.
+    Uses purchase orders with a supplier, a send date, an amount and at least one line; repeated
+    lines count once. The change is none where the supplier had no such order the month before.
     Line quantities are summed per order first (partial aggregation), so a large order
     moves as one row; the per-supplier window then runs over one row per month.
     """
     units = (
         t["supplierorderitem"].where(F.col("quantity").isNotNull())
+        .dropDuplicates(["suporderid", "prodid"])
         .groupBy("suporderid")
         .agg(F.sum("quantity").alias("units"))
     )
     orders = t["supplierorder"].where(
-        F.col("supplierid").isNotNull() & F.col("supordersenddate").isNotNull()
+        F.col("supplierid").isNotNull()
+        & F.col("supordersenddate").isNotNull()
+        & F.col("suporderamount").isNotNull()
     )
     monthly = (
         orders.join(units, "suporderid")
@@ -382,7 +386,9 @@ def supplier_price_drift(t: Tables) -> DataFrame:
         )
         .withColumn("amount_per_unit", mean_of("total_amount", "total_units"))
     )
-    previous = F.lag("amount_per_unit").over(Window.partitionBy("supplierid").orderBy("month"))
+    by_month = Window.partitionBy("supplierid").orderBy("month")
+    month_before = F.date_format(F.add_months(F.to_date("month", "yyyy-MM"), -1), "yyyy-MM")
+    previous = F.when(F.lag("month").over(by_month) == month_before, F.lag("amount_per_unit").over(by_month))
     out = monthly.select(
         "supplierid", "month", "n_orders", "total_amount", "total_units", "amount_per_unit",
         (F.col("amount_per_unit") - previous).alias("change_per_unit"),
@@ -392,20 +398,22 @@ def supplier_price_drift(t: Tables) -> DataFrame:
 
 SUPPLIER_PRICE_DRIFT_SQL = """
 WITH u AS (
-  SELECT suporderid, SUM(quantity) AS units FROM supplierorderitem
-  WHERE quantity IS NOT NULL GROUP BY suporderid
+  SELECT suporderid, SUM(quantity) AS units
+  FROM (SELECT DISTINCT suporderid, prodid, quantity FROM supplierorderitem WHERE quantity IS NOT NULL)
+  GROUP BY suporderid
 ), m AS (
   SELECT o.supplierid, strftime(o.supordersenddate, '%Y-%m') AS month, COUNT(*) AS n_orders,
          SUM(o.suporderamount) AS total_amount, CAST(SUM(u.units) AS BIGINT) AS total_units
   FROM supplierorder o JOIN u ON o.suporderid = u.suporderid
-  WHERE o.supplierid IS NOT NULL AND o.supordersenddate IS NOT NULL
+  WHERE o.supplierid IS NOT NULL AND o.supordersenddate IS NOT NULL AND o.suporderamount IS NOT NULL
   GROUP BY 1, 2
 )
-SELECT supplierid, month, n_orders, total_amount, total_units,
-       CAST(total_amount AS DOUBLE) / total_units AS amount_per_unit,
-       CAST(total_amount AS DOUBLE) / total_units
-         - LAG(CAST(total_amount AS DOUBLE) / total_units) OVER (PARTITION BY supplierid ORDER BY month) AS change_per_unit
-FROM m ORDER BY supplierid, month
+SELECT m.supplierid, m.month, m.n_orders, m.total_amount, m.total_units,
+       CAST(m.total_amount AS DOUBLE) / m.total_units AS amount_per_unit,
+       CAST(m.total_amount AS DOUBLE) / m.total_units - CAST(b.total_amount AS DOUBLE) / b.total_units AS change_per_unit
+FROM m LEFT JOIN m b ON b.supplierid = m.supplierid
+  AND b.month = strftime(CAST(m.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
+ORDER BY supplierid, month
 """
 
 

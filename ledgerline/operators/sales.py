@@ -572,7 +572,8 @@ GROUP BY a.prodid, b.prodid HAVING COUNT(*) >= 2
 def realised_margin_by_month(t: Tables) -> DataFrame:
     """Per month of order receipt: units sold, their list-price value, cost and margin, and payments.
 
-    Line values use the product's current list and cost prices. Lines are first summed per
+    Line values use the product's current list and cost prices. Value, cost and margin leave out
+    lines without both prices, whose units are shown in ``unpriced_units``. Lines are first summed per
     order (a large order collapses on the map side), then placed in their order's month; an
     order row repeated in ``customerorder`` counts once. Payments are summed over the
     month's orders, with or without lines, so margin and cash can be read side by side.
@@ -581,16 +582,19 @@ def realised_margin_by_month(t: Tables) -> DataFrame:
     priced = t["customerorderitem"].join(
         t["product"].select("prodid", "prodlistprice", "prodcostprice"), "prodid"
     )
+    has_prices = F.col("prodlistprice").isNotNull() & F.col("prodcostprice").isNotNull()
     per_order = priced.groupBy("custorderid").agg(
         F.sum("quantity").alias("units"),
-        F.sum(F.col("quantity") * F.col("prodlistprice")).alias("list_value"),
-        F.sum(F.col("quantity") * F.col("prodcostprice")).alias("cost"),
+        F.sum(F.when(~has_prices, F.col("quantity"))).alias("unpriced"),
+        F.sum(F.when(has_prices, F.col("quantity") * F.col("prodlistprice"))).alias("list_value"),
+        F.sum(F.when(has_prices, F.col("quantity") * F.col("prodcostprice"))).alias("cost"),
     )
     orders = distinct_orders(t["customerorder"]).select(
         "custorderid", year_month("custorderrecddate").alias("month"), "custorderpayment"
     )
     goods = per_order.join(orders.select("custorderid", "month"), "custorderid").groupBy("month").agg(
         F.sum("units").alias("units_sold"),
+        F.sum("unpriced").alias("unpriced_units"),
         F.sum("list_value").alias("list_revenue"),
         F.sum("cost").alias("cost_of_goods"),
     )
@@ -598,6 +602,7 @@ def realised_margin_by_month(t: Tables) -> DataFrame:
     out = paid.join(goods, paid["month"].eqNullSafe(goods["month"]), "left").select(
         paid["month"],
         F.coalesce("units_sold", F.lit(0).cast("bigint")).alias("units_sold"),
+        F.coalesce("unpriced_units", F.lit(0).cast("bigint")).alias("unpriced_units"),
         "list_revenue",
         "cost_of_goods",
         (F.col("list_revenue") - F.col("cost_of_goods")).alias("realised_margin"),
@@ -611,13 +616,16 @@ WITH o AS (
   SELECT DISTINCT custorderid, strftime(custorderrecddate, '%Y-%m') AS month, custorderpayment
   FROM customerorder
 ), g AS (
-  SELECT o.month, SUM(i.quantity) AS units_sold, SUM(i.quantity * p.prodlistprice) AS list_revenue,
-         SUM(i.quantity * p.prodcostprice) AS cost_of_goods
+  SELECT o.month, SUM(i.quantity) AS units_sold,
+         SUM(i.quantity) FILTER (prodlistprice IS NULL OR prodcostprice IS NULL) AS unpriced_units,
+         SUM(i.quantity * p.prodlistprice) FILTER (prodcostprice IS NOT NULL) AS list_revenue,
+         SUM(i.quantity * p.prodcostprice) FILTER (prodlistprice IS NOT NULL) AS cost_of_goods
   FROM customerorderitem i JOIN product p ON i.prodid = p.prodid
   JOIN (SELECT DISTINCT custorderid, month FROM o) o ON i.custorderid = o.custorderid
   GROUP BY o.month
 ), m AS (SELECT month, SUM(custorderpayment) AS payments FROM o GROUP BY month)
-SELECT m.month, CAST(COALESCE(g.units_sold, 0) AS BIGINT) AS units_sold, g.list_revenue, g.cost_of_goods,
+SELECT m.month, CAST(COALESCE(g.units_sold, 0) AS BIGINT) AS units_sold,
+       CAST(COALESCE(g.unpriced_units, 0) AS BIGINT) AS unpriced_units, g.list_revenue, g.cost_of_goods,
        g.list_revenue - g.cost_of_goods AS realised_margin, m.payments
 FROM m LEFT JOIN g ON m.month IS NOT DISTINCT FROM g.month
 ORDER BY m.month NULLS LAST

@@ -6,6 +6,9 @@ combined on the map side and only fixed-size sketches cross the shuffle.
 
 from __future__ import annotations
 
+from decimal import Decimal
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,5 +86,5 @@ def approx_heavy_hitter_products(t: Tables, share: float = 0.01) -> DataFrame:
     lines = t["customerorderitem"].select("prodid")
     total = lines.count()
     counts = lines.groupBy("prodid").agg(F.count(F.lit(1)).alias("est_lines"))
-    out = counts.where(F.col("est_lines") >= F.lit(share * total))
+    out = counts.where(F.col("est_lines") >= ceil(Decimal(str(share)) * total))
     return out.orderBy(F.col("est_lines").desc(), up("prodid"))

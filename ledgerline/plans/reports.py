@@ -59,29 +59,23 @@ def run_reports(tables: Tables, out_dir: str, refresh: bool = False) -> DataFram
     """Run every report in order, writing each to ``<out_dir>/<key>``; record one status row each.
 
     A report that fails is recorded with its error and the run goes on. A report whose
-    result is already complete under ``out_dir`` is reused unless ``refresh`` is set, so a
+    result is already complete under ``out_dir`` is reused, even if its tables are gone, unless ``refresh`` is set, so a
     stopped run resumes where it left off. The status table goes to ``<out_dir>/_status``.
     Only the 21 status rows pass through the driver.
     """
-    spark = None
+    spark = SparkSession.active()
     rows = []
     for number, (key, report) in enumerate(REPORTS, start=1):
         path = f"{out_dir.rstrip('/')}/{key}"
         try:
-            df = report(tables)
-            spark = df.sparkSession
             stored = None if refresh else _finished(spark, path)
             if stored is None:
-                df.write.mode("overwrite").parquet(path)
+                report(tables).write.mode("overwrite").parquet(path)
                 stored = spark.read.parquet(path)
             n = stored.count()
             rows.append((number, key, "ok" if n else "empty", n, None))
         except Exception as exc:  # a failed report must not stop the others
-            rows.append((number, key, "error", None, f"{type(exc).__name__}: {exc}"[:2000]))
-    if spark is None:
-        from pyspark.sql import SparkSession as _S
-
-        spark = _S.getActiveSession()
+            rows.append((number, key, "error", None, f"{type(exc).__name__}: {exc}"))
     status = spark.createDataFrame(rows, STATUS_SCHEMA)
     status.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/_status")
     return spark.read.parquet(f"{out_dir.rstrip('/')}/_status").orderBy("number")

@@ -52,11 +52,11 @@ GOLDEN = {
 }
 # Two further analyses, worked out by hand on the same fixture.
 GOLDEN[sales.realised_margin_by_month] = [
-    ("2024-12", 5, 114.97, 79.97, 35.00, 100.00),
-    # The line of product 00003 has no list price, so only its cost counts.
-    ("2025-01", 6, 100.00, 62.00, 38.00, 330.50),
-    ("2025-02", 0, N, N, N, N),
-    (N, 0, N, N, N, 10.00),
+    ("2024-12", 5, 0, 114.97, 79.97, 35.00, 100.00),
+    # The line of product 00003 has no list price, so neither its value nor its cost counts.
+    ("2025-01", 6, 1, 100.00, 50.00, 50.00, 330.50),
+    ("2025-02", 0, 0, N, N, N, N),
+    (N, 0, 0, N, N, N, 10.00),
 ]
 GOLDEN[sales.customer_order_interval] = [
     ("00002", 1, "2025-01-31", "2025-01-31", N),
