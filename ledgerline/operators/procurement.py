@@ -356,6 +356,38 @@ WHERE s.supplier_stddev > 0 AND ABS(d.delivery_days - s.supplier_mean) > 3 * s.s
 """
 
 
+@folder_query
+def buyer_late_delivery_share(t: Tables, late_days: int = LATE_DAYS, k: int = 3) -> DataFrame:
+    """Per known buyer: delivered and late purchase orders, their ratio, and the k suppliers used most.
+
+    Orders are counted per buyer and supplier first, so ranking and summing see one row for each
+    supplier of a buyer. Suppliers with equally many orders are listed by id.
+    """
+    days = delivery_days()
+    used = t["supplierorder"].where(F.col("empid").isNotNull()).groupBy("empid", "supplierid").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(days).alias("delivered"),
+        F.count_if(days > F.lit(late_days)).alias("late"),
+    )
+    most = Window.partitionBy("empid").orderBy(F.col("supplierid").isNull(), F.desc("n"), "supplierid")
+    ranked = used.withColumn("rank", F.row_number().over(most))
+    main = F.when((F.col("rank") <= k) & F.col("supplierid").isNotNull(), F.struct("rank", "supplierid"))
+    buyers = ranked.groupBy("empid").agg(
+        F.sum("delivered").alias("delivered_orders"),
+        F.sum("late").alias("late_orders"),
+        F.array_sort(F.collect_list(main)).alias("main"),
+    )
+    out = buyers.join(t["employee"], "empid").select(
+        "empid",
+        full_name("empfname", "emplname").alias("employee_name"),
+        "delivered_orders",
+        "late_orders",
+        mean_of("late_orders", "delivered_orders").alias("late_share"),
+        F.col("main.supplierid").alias("main_suppliers"),
+    )
+    return out.orderBy(down("late_share"), "empid")
+
+
 @folder_query
 def supplier_price_drift(t: Tables) -> DataFrame:
     """Per supplier and month of sending: purchase amount per ordered unit and its change.

@@ -515,20 +515,12 @@ PAIR_BLOCK = 64
 def product_pair_cooccurrence(t: Tables, min_orders: int = 2) -> DataFrame:
     """Unordered pairs of products that occur together in at least ``min_orders`` sales orders.
 
-    Lines are distinct (order, product) pairs. Products in fewer than ``min_orders`` orders
-    cannot be in a qualifying pair and are dropped first. An order's products are hashed
+    Lines are distinct (order, product) pairs. An order's products are hashed
     into ceil(k / PAIR_BLOCK) blocks; each pair of blocks is one join cell holding about
     2 * PAIR_BLOCK lines, so the pairs of a very large order are spread over many tasks
     and each pair is formed in exactly one cell.
     """
     lines = t["customerorderitem"].select("custorderid", "prodid").distinct()
-    frequent = (
-        lines.groupBy("prodid")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= min_orders)
-        .select("prodid")
-    )
-    lines = lines.join(frequent, "prodid", "left_semi")
     sizes = lines.groupBy("custorderid").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2)
     n_blocks = F.ceil(F.col("k") / F.lit(PAIR_BLOCK)).cast("int")
     blocked = lines.join(sizes, "custorderid").select(
@@ -568,6 +560,63 @@ GROUP BY a.prodid, b.prodid HAVING COUNT(*) >= 2
 """
 
 
+@folder_query
+def product_affinity_lift(t: Tables) -> DataFrame:
+    """Support, confidence and lift of every pair of products that share a sales order.
+
+    A lift above 1 means that the two are bought together more often than by chance. The pairs
+    are counted first, so only one row for each pair meets the counts of single products.
+    """
+    baskets = t["customerorderitem"].select("custorderid", "prodid").distinct()
+    total = baskets.select("custorderid").distinct().count()
+    held = baskets.groupBy("prodid").agg(F.count(F.lit(1)).alias("n"))
+    side = lambda s: held.select(F.col("prodid").alias(f"prod_{s}"), F.col("n").alias(f"n_{s}"))
+    pairs = product_pair_cooccurrence(t, min_orders=1).join(side("a"), "prod_a").join(side("b"), "prod_b")
+    out = pairs.select(
+        "prod_a",
+        "prod_b",
+        "n_orders",
+        (F.col("n_orders") / F.lit(total)).alias("support"),
+        (F.col("n_orders") / F.col("n_a")).alias("confidence_a_to_b"),
+        (F.col("n_orders") / F.col("n_b")).alias("confidence_b_to_a"),
+        (F.col("n_orders") * F.lit(float(total)) / (F.col("n_a") * F.col("n_b"))).alias("lift"),
+    )
+    return out.orderBy(F.col("lift").desc(), "prod_a", "prod_b")
+
+
+@folder_query
+def customer_lifetime_value(t: Tables) -> DataFrame:
+    """Payments per customer of each first-order month, added up over the months that follow.
+
+    Payments count in the month their order was received. Orders are summed per customer and
+    month before a customer's first month is found, so the window sees few rows a customer.
+    Customers who never return stay in the divisor, and months without orders have a row too.
+    """
+    orders = distinct_orders(t["customerorder"]).where(
+        F.col("custid").isNotNull() & F.col("custorderrecddate").isNotNull()
+    )
+    month = F.trunc("custorderrecddate", "month")
+    monthly = orders.groupBy("custid", month.alias("month")).agg(
+        F.coalesce(F.sum("custorderpayment"), F.lit(0)).alias("paid")
+    )
+    first = F.min("month").over(Window.partitionBy("custid"))
+    cohorts = monthly.withColumn("cohort", first).groupBy("cohort", "month").agg(
+        F.sum("paid").alias("paid"), F.count_if(F.col("cohort") == F.col("month")).alias("new")
+    )
+    last = cohorts.agg(F.max("month")).first()[0]
+    months = F.explode(F.sequence("cohort", F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    grid = cohorts.groupBy("cohort").agg(F.sum("new").alias("cohort_size")).select("cohort", "cohort_size", months)
+    so_far = Window.partitionBy("cohort").orderBy("month")
+    out = grid.join(cohorts.drop("new"), ["cohort", "month"], "left").select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort"),
+        F.months_between("month", "cohort").cast("int").alias("month_offset"),
+        "cohort_size",
+        F.coalesce(F.sum("paid").over(so_far), F.lit(0)).cast("decimal(30,2)").alias("total_payments"),
+    )
+    out = out.withColumn("payments_per_customer", mean_of("total_payments", "cohort_size"))
+    return out.orderBy("cohort", "month_offset")
+
+
 @folder_query
 def realised_margin_by_month(t: Tables) -> DataFrame:
     """Per month of order receipt: units sold, their list-price value, cost and margin, and payments.

@@ -70,3 +70,11 @@ def test_orders_after_the_day_do_not_count(spark):
     assert found["00001"]["recency_days"] == 11 and found["00001"]["frequency"] == 1
     assert found["00001"]["monetary"] == 100 and found["00003"]["monetary"] == 0
     assert "00002" not in found
+
+
+def test_buyers_with_their_late_share_and_main_suppliers(spark):
+    found = [tuple(r) for r in procurement.buyer_late_delivery_share(edge_tables(spark)).collect()]
+    assert found == [
+        ("00001", "Ida Fox", 3, 2, 2 / 3, ["00001"]),
+        ("00002", None, 3, 1, 1 / 3, ["00003", "00002"]),
+    ]

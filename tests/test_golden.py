@@ -72,6 +72,15 @@ GOLDEN[products.inventory_cover] = [
     ("00010", "Prod10", 0, 0, 0.0, N, N),
 ]
 # Two reports answer a second question with the same statement as an earlier one.
+GOLDEN[sales.product_affinity_lift] = [("00001", "00002", 1, 1 / 3, 0.5, 1.0, 1.5)]
+GOLDEN[sales.customer_lifetime_value] = [
+    ("2024-12", 0, 1, 100.00, 100.0),
+    ("2024-12", 1, 1, 300.50, 300.5),
+    ("2024-12", 2, 1, 300.50, 300.5),
+    ("2025-01", 0, 2, 130.00, 65.0),
+    ("2025-01", 1, 2, 130.00, 65.0),
+    ("2025-02", 0, 1, 0.00, 0.0),
+]
 GOLDEN[sales.slowest_paying_customers] = GOLDEN[sales.customer_days_to_pay]
 GOLDEN[sales.payment_delay_by_state] = GOLDEN[sales.regional_payment_delay]
 
