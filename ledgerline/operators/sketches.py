@@ -1,7 +1,7 @@
 """Approximate analyses with bounded per-group state: distinct counts, quantiles, heavy hitters.
 
-Each runs as one aggregation whose partial state is a mergeable sketch, so hot groups are
-combined on the map side and only fixed-size sketches cross the shuffle.
+Each runs as one aggregation whose partial state can be merged, so hot groups are
+combined on the map side. Heavy hitters are counted exactly; the others are sketches of fixed size.
 """
 
 from __future__ import annotations
