@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.grams import mixed, pieces, shingles
@@ -18,8 +18,9 @@ VALUES = CHUNKS * WIDTH
 SALTS = mixed(np.arange(1, 513, dtype=np.uint64)).reshape(2, 256)
 SKETCH = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, keys array<bigint>"
 
-# Longer signatures for close calls: 256 values of 4 bits, stored as 4 x 4 bit planes of 64 values.
-LONG_VALUES, PLANES = 256, 16
+# Word runs are ordered by how often their slot in a table of this fixed size occurs.
+SLOTS = 1 << 20
+RAREST = "key bigint, doc_id bigint, component bigint, place bigint, n bigint, early boolean"
 
 
 def _signatures(runs: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
@@ -67,20 +68,46 @@ def _sketch(size: int):
     return run
 
 
-def _long_signatures(size: int):
-    """Signatures as bit planes, for texts that have word runs."""
+def _tally(size: int):
+    """How many texts hold a word run of each slot."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for _, offsets, data in pieces(batch.column("text")):
+                runs, _ = shingles(offsets, data, size)
+                counts += np.bincount((runs % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        slots = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
+
+    return run
+
+
+def _rarest(size: int, percent: int, common: np.ndarray):
+    """The rarest word runs of each text, with their places in the order from rare to common.
+
+    Similar texts share one of them: the longer text has it in the places returned, the shorter
+    one in those marked ``early``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bit = np.uint64(1) << np.arange(64, dtype=np.uint64)
         for batch in batches:
             for row, offsets, data in pieces(batch.column("text")):
                 runs, at = shingles(offsets, data, size)
-                values = _signatures(runs, at[:-1], LONG_VALUES).reshape(-1, LONG_VALUES // 64, 64)
-                planes = [(((values >> np.uint64(p)) & np.uint64(1)) * bit).sum(axis=2) for p in range(4)]
-                planes = np.stack(planes, axis=2).astype(np.uint64).ravel().view(np.int64)
-                ends = np.arange(0, len(planes) + 1, PLANES, dtype=np.int32)
-                columns = [batch.column("doc_id").slice(row, len(at) - 1), pa.ListArray.from_arrays(ends, pa.array(planes))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "planes"])
+                counts = np.diff(at)
+                owner, n = np.repeat(np.arange(len(counts)), counts), np.repeat(counts, counts)
+                runs = runs[np.lexsort((runs, common[(runs % np.uint64(SLOTS)).astype(np.int64)], owner))]
+                place = np.arange(len(runs)) - np.repeat(at[:-1], counts)
+                held = place <= n - -(-percent * n // 100)
+                early = place <= n - -(-2 * percent * n // (100 + percent))
+                ids = pa.array(owner[held] + row)
+                columns = [
+                    pa.array(runs[held].view(np.int64)),
+                    batch.column("doc_id").take(ids),
+                    batch.column("component").take(ids),
+                    *(pa.array(x[held]) for x in (place, n, early)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "component", "place", "n", "early"])
 
     return run
 
@@ -118,21 +145,36 @@ def _confirmed(spark: SparkSession, docs: DataFrame, pairs: DataFrame, size: int
     return stored(spark, both.mapInArrow(_compare(size, percent), "a bigint, b bigint"), "links")
 
 
-def _distance(x: Column, y: Column) -> Column:
-    """In how many values two long signatures differ."""
-    total = F.lit(0)
-    for group in range(0, PLANES, 4):
-        differ = x[group].bitwiseXOR(y[group])
-        for p in range(group + 1, group + 4):
-            differ = differ.bitwiseOR(x[p].bitwiseXOR(y[p]))
-        total = total + F.bit_count(differ)
-    return total
+def _contested(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The rows (key, component, ...) whose key occurs in several components, with the largest as ``main``."""
+    sizes = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
+    split = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("groups"))
+    split = stored(spark, split.where("groups > 1").select("key", F.col("top.component").alias("main")), "contested-keys")
+    return stored(spark, rows.join(split, "key"), "contested")
+
+
+def _across(spark: SparkSession, docs: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of texts in different components that may be similar enough, none of these left out.
 
+    ``groups`` (id, component) names the texts. Each is looked up by its rarest word runs only, so
+    texts that share common runs but differ in the rest never meet.
+    """
+    texts = docs.select("doc_id", "text").join(light(groups), F.col("doc_id") == F.col("id"))
+    slots = texts.select("text").mapInArrow(_tally(size), "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(SLOTS, np.int64)
+    common[slots["slot"].to_numpy()] = slots["n"].to_numpy()
+    rarest = texts.select("doc_id", "component", "text").mapInArrow(_rarest(size, percent, common), RAREST)
+    rarest = _contested(spark, stored(spark, rarest, "rarest-runs"))
+
+    def meet(longer: DataFrame, shorter: DataFrame) -> DataFrame:
+        x, y = longer.alias("x"), shorter.where("early").alias("y")
+        rest = F.least(F.expr("x.n - x.place"), F.expr("y.n - y.place"))
+        fits = (F.col("x.n") >= F.col("y.n")) & (rest * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent)
+        both = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & fits)
+        return both.select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b"))
 
-def _farthest(percent: int) -> float:
-    """Distance that a pair of this similarity exceeds once in about 100,000 times."""
-    differ = (1 - percent / 100) * 15 / 16
-    return LONG_VALUES * differ + 4.5 * (LONG_VALUES * differ * (1 - differ)) ** 0.5
+    outside = rarest.where("component != main")
+    return meet(outside, rarest).unionAll(meet(rarest, outside)).distinct()
 
 
 def near_duplicates(
@@ -147,9 +189,8 @@ def near_duplicates(
     Signatures hold 50 MinHash values in ten chunks. Two signatures that differ in fewer than 20
     values have a chunk with at most one difference, so they share one of the keys that leave
     out a value each. Texts with equal sets are joined first. Then every text is compared with the
-    first text of each of its keys, and where that leaves a key in several groups, the texts
-    outside its largest group are compared with all texts of the other groups under that key whose
-    long signatures are near enough.
+    first text of each of its keys. Where that leaves a key in several groups, its texts are looked
+    up by their rarest word runs, which finds every similar pair across groups.
 
     A null or empty text has no word runs and forms a group of its own, as does a row with a null
     ``doc_id``. Rows that repeat a ``doc_id`` are returned once each and share their group.
@@ -170,21 +211,8 @@ def near_duplicates(
 
     placed = members.drop("hub").join(groups, F.col("doc_id") == F.col("node"), "left")
     placed = placed.select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    sizes = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-    split = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("groups"))
-    split = stored(spark, split.where("groups > 1").select("key", F.col("top.component").alias("main")), "split-keys")
-    apart = stored(spark, placed.join(split, "key"), "apart")
-    texts = docs.select("doc_id", "text").join(
-        light(stored(spark, apart.select(F.col("doc_id").alias("id")).distinct(), "apart-ids")), F.col("doc_id") == F.col("id"), "left_semi"
-    )
-    planes = texts.mapInArrow(_long_signatures(words), "doc_id bigint, planes array<bigint>").dropDuplicates(["doc_id"])
-    apart = stored(spark, apart.join(stored(spark, planes, "long-signatures"), "doc_id"), "apart")
-    x, y = apart.where("component != main").alias("x"), apart.alias("y")
-    near = _distance(F.col("x.planes"), F.col("y.planes")) <= _farthest(percent)
-    others = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & near)
-    others = others.select(
-        F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")
-    ).distinct()
+    apart = _contested(spark, placed).select(F.col("doc_id").alias("id"), "component").distinct()
+    others = _across(spark, docs, stored(spark, apart, "apart"), words, percent)
     others = stored(spark, others.join(stars, ["a", "b"], "left_anti"), "more-pairs")
     more = _confirmed(spark, docs, others, words, percent) if not others.isEmpty() else others
     if not more.isEmpty():

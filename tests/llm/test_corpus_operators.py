@@ -71,19 +71,33 @@ def test_mix_meets_its_targets(spark, docs, empty):
     assert mixing.mix_sources(spark, empty).count() == 0
 
 
+def edited(seed: int, n: int) -> list[str]:
+    """Copies of one text, or of earlier copies, with a few words changed in each."""
+    r = random.Random(seed)
+    found = [[f"w{i}" for i in range(150)]]
+    for k in range(1, n):
+        words = list(found[0] if k % 5 else r.choice(found))
+        for _ in range(r.choice([1, 3, 5, 8])):
+            words[r.randrange(len(words))] = f"e{r.randrange(10**6)}"
+        found.append(words)
+    return [" ".join(words) for words in found[1:]]
+
+
 def test_near_duplicates_match_brute_force(spark, docs, empty):
     def runs(text):
         w = (text or "").lower().split()
         return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
-    sets = [runs(t) for t in TEXTS]
-    group = list(range(len(TEXTS)))
+    texts = TEXTS + edited(3, 150)
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(texts))[len(TEXTS) :], "doc_id long, text string"))
+    sets = [runs(t) for t in texts]
+    group = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and 100 * len(a & b) >= 80 * len(a | b):
                 group = [group[j] if g == group[i] else g for g in group]
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in neardup.near_duplicates(spark, docs).collect()}
-    assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in got} and len(got) == len(TEXTS)
+    assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in got} and len(got) == len(texts)
     assert neardup.near_duplicates(spark, empty).count() == 0
 
 
