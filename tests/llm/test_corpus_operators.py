@@ -95,7 +95,8 @@ def test_near_duplicates_match_brute_force(spark, docs, empty):
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and 100 * len(a & b) >= 80 * len(a | b):
-                group = [group[j] if g == group[i] else g for g in group]
+                joined = {group[i], group[j]}
+                group = [min(joined) if g in joined else g for g in group]
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in neardup.near_duplicates(spark, docs).collect()}
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in got} and len(got) == len(texts)
     assert neardup.near_duplicates(spark, empty).count() == 0
