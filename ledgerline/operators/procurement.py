@@ -323,7 +323,11 @@ GROUP BY o.supplierid
 
 @folder_query
 def supplier_delivery_outliers(t: Tables, z: float = 3.0) -> DataFrame:
-    """Purchase orders whose delivery days lie more than ``z`` deviations from the supplier mean."""
+    """Purchase orders whose delivery days lie more than ``z`` deviations from the supplier mean.
+
+    The outlying numbers of days are found per supplier first. Orders then join on supplier and
+    days, so those of a large supplier spread over many tasks.
+    """
     d = delivery_days()
     delivered = (
         t["supplierorder"]
@@ -334,9 +338,10 @@ def supplier_delivery_outliers(t: Tables, z: float = 3.0) -> DataFrame:
         F.avg("delivery_days").alias("supplier_mean"),
         F.stddev_samp("delivery_days").alias("supplier_stddev"),
     ).where(F.col("supplier_stddev") > 0)
-    out = delivered.join(stats, "supplierid").where(
+    outlying = delivered.select("supplierid", "delivery_days").distinct().join(stats, "supplierid").where(
         F.abs(F.col("delivery_days") - F.col("supplier_mean")) > F.lit(z) * F.col("supplier_stddev")
     )
+    out = delivered.join(outlying, ["supplierid", "delivery_days"])
     out = out.select("suporderid", "supplierid", "delivery_days", "supplier_mean", "supplier_stddev")
     return out.orderBy(up("suporderid"))
 

@@ -42,6 +42,20 @@ def test_price_changes_need_amounts_and_neighbouring_months(spark):
     ]
 
 
+def test_outlying_deliveries_of_one_large_supplier(spark):
+    # Supplier 1: eighteen orders of 2 days and two of 40; supplier 2 never varies.
+    sent = dt.date(2025, 1, 1)
+    days = [2] * 18 + [40] * 2
+    orders = [(i, 1, sent, sent + dt.timedelta(d)) for i, d in enumerate(days)]
+    orders += [(100 + i, 2, sent, sent + dt.timedelta(40)) for i in range(3)] + [(200, 1, sent, None)]
+    schema = "suporderid long, supplierid long, supordersenddate date, suporderrecddate date"
+    found = procurement.supplier_delivery_outliers({"supplierorder": spark.createDataFrame(orders, schema)}, z=2.0)
+    assert [(r["suporderid"], r["delivery_days"], round(r["supplier_mean"], 6)) for r in found.collect()] == [
+        (18, 40, 5.8),
+        (19, 40, 5.8),
+    ]
+
+
 def test_finished_reports_outlive_their_tables_and_errors_stay_whole(spark, scratch, monkeypatch):
     tables = dict(edge_tables(spark).items())
     first = {r["key"]: r for r in reports.run_reports(tables, scratch).collect()}
