@@ -20,6 +20,10 @@ from ledgerline.model import TABLES
 
 LATE_DAYS = 7
 
+# State held on the executors' disks instead of in their memory.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_arrivals(spark: SparkSession, source: str, table: str, files_per_batch: int = 64) -> DataFrame:
     """A stream over the Parquet files of ``table`` arriving in ``source``, with the declared schema.
@@ -34,8 +38,16 @@ def read_arrivals(spark: SparkSession, source: str, table: str, files_per_batch:
     )
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(spark: SparkSession, writer, checkpoint: str) -> None:
+    """Process all input that has arrived, with state on disk unless the session names a state store."""
+    unset = spark.conf.get(STATE_STORE, None) is None
+    if unset:
+        spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if unset:
+            spark.conf.unset(STATE_STORE)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -47,7 +59,7 @@ def keep_totals(aggregated: DataFrame, out: str, checkpoint: str) -> None:
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    _run(aggregated.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+    _run(aggregated.sparkSession, aggregated.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
 
 
 def current_totals(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
@@ -60,7 +72,7 @@ def current_totals(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
 
 def append_rows(rows: DataFrame, out: str, checkpoint: str) -> None:
     """Append a stream's rows to Parquet files; the sink's log keeps it exactly once."""
-    _run(rows.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+    _run(rows.sparkSession, rows.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
 
 
 # Monthly revenue

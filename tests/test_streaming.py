@@ -78,3 +78,11 @@ def test_resent_orders_are_dropped_across_a_restart(spark, tables, scratch):
     got = jobs.read_appended(spark, out, "customerorder")
     assert got.count() == orders.select("custorderid").distinct().count()
     assert got.groupBy("custorderid").count().where("count > 1").count() == 0
+
+
+def test_state_is_kept_on_disk_and_the_session_unchanged(spark, tables, scratch):
+    before = spark.conf.get(jobs.STATE_STORE, None)
+    _, _, ckpt = _two_waves(spark, scratch, tables["customerorder"], "custorderid", jobs.pass_first_order_copies)
+    with open(os.path.join(ckpt, "offsets", "0")) as log:
+        assert jobs.ON_DISK in log.read()
+    assert spark.conf.get(jobs.STATE_STORE, None) == before
