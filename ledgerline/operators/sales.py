@@ -302,6 +302,40 @@ FROM o GROUP BY 1
 """
 
 
+@folder_query
+def receivables_by_month(t: Tables) -> DataFrame:
+    """Money owed at the start and end of each month, with what was billed and collected in it.
+
+    An order is owed from its receipt to its payment. Months without either are included. The
+    window runs over one row for each calendar month.
+    """
+    orders = distinct_orders(t["customerorder"].where(F.col("custorderrecddate").isNotNull()))
+    zero = F.lit(0).cast("decimal(10,2)")
+    due = F.coalesce("custorderpayment", zero)
+    change = lambda date, billed, collected: F.struct(
+        F.trunc(date, "month").alias("m"), billed.alias("billed"), collected.alias("collected")
+    )
+    changes = F.array(change("custorderrecddate", due, zero), change("custorderpaymentrecd", zero, due))
+    monthly = orders.select(F.inline(changes)).where(F.col("m").isNotNull()).groupBy("m").agg(
+        F.sum("billed").alias("billed"), F.sum("collected").alias("collected")
+    )
+    months = monthly.agg(F.min("m").alias("first"), F.max("m").alias("last")).select(
+        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("m")
+    )
+    filled = months.join(monthly, "m", "left").select(
+        "m", *(F.coalesce(c, zero).cast("decimal(20,2)").alias(c) for c in ("billed", "collected"))
+    )
+    closing = F.sum(F.col("billed") - F.col("collected")).over(Window.orderBy("m")).cast("decimal(30,2)")
+    out = filled.withColumn("closing_due", closing).select(
+        F.date_format("m", "yyyy-MM").alias("month"),
+        (F.col("closing_due") - F.col("billed") + F.col("collected")).cast("decimal(30,2)").alias("opening_due"),
+        "billed",
+        "collected",
+        "closing_due",
+    )
+    return out.orderBy("month")
+
+
 @folder_query
 def customer_scorecard(t: Tables) -> DataFrame:
     """Per customer: distinct orders, payments, mean days to pay, first and last order dates."""
