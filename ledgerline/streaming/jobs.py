@@ -5,13 +5,15 @@ job runs with an ``availableNow`` trigger: it processes every file not yet recor
 checkpoint and stops, so it can be stopped and started again at any point without losing
 or repeating input. No watermark is set, so late rows of any date are counted.
 
-Running totals are kept in the streaming state store. Every micro-batch writes the groups
-it changed to ``<out>/batch_id=<n>``, replacing that folder if the batch is replayed, so the
-output is exactly once; the current totals are the latest version of each group.
+Running totals are kept in the streaming state store. Every micro-batch writes the groups it
+changed to a folder of its own, replacing that folder if the batch is replayed, so the output is
+exactly once. At the end of a run they are merged with the totals stored by the run before, so
+that readers open one table, however many batches there have been.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,21 +55,55 @@ def _run(spark: SparkSession, writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def keep_totals(aggregated: DataFrame, out: str, checkpoint: str) -> None:
-    """Write each micro-batch's changed groups to its own batch folder, idempotently."""
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("binaryFile").load(path).select("path").isEmpty()
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
+def _stored_runs(spark: SparkSession, out: str) -> int:
+    """How many runs have stored their totals; doubling, then halving, needs few look-ups."""
+    finished = lambda n: _exists(spark, f"{out}/totals-{n}/_SUCCESS")
+    step = 1
+    while finished(step):
+        step *= 2
+    low, high = step // 2, step
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if finished(middle) else (low, middle)
+    return low
+
+
+def keep_totals(aggregated: DataFrame, keys: list[str], out: str, checkpoint: str) -> None:
+    """Bring the table of current totals up to date with all input that has arrived.
+
+    Run n writes its batches below ``out``/changes-<n> and its totals to ``out``/totals-<n>. A run
+    that breaks off leaves no finished totals, so the next one goes on in the same folders.
+    """
+    spark = aggregated.sparkSession
+    run = _stored_runs(spark, out) + 1
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        changed.write.mode("overwrite").parquet(f"{out}/changes-{run}/batch_id={batch_id}")
 
-    _run(aggregated.sparkSession, aggregated.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+    _run(spark, aggregated.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+    if _exists(spark, f"{out}/changes-{run}"):
+        log = spark.read.parquet(f"{out}/changes-{run}")
+        if run > 1:
+            before = spark.read.parquet(f"{out}/totals-{run - 1}")
+            log = log.unionByName(before.withColumn("batch_id", F.lit(-1)))
+        values = [c for c in log.columns if c not in keys and c != "batch_id"]
+        latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+        latest.select(*keys, "v.*").write.mode("overwrite").parquet(f"{out}/totals-{run}")
 
 
-def current_totals(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The latest version of every group written by ``keep_totals``."""
-    log = spark.read.parquet(out)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+def current_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The table of totals stored by the last finished run of ``keep_totals``."""
+    return spark.read.parquet(f"{out}/totals-{_stored_runs(spark, out)}")
 
 
 def append_rows(rows: DataFrame, out: str, checkpoint: str) -> None:
@@ -83,11 +119,11 @@ def update_monthly_revenue(spark: SparkSession, source: str, out: str, checkpoin
     monthly = orders.groupBy(year_month("custorderrecddate").alias("month")).agg(
         F.sum("custorderpayment").alias("total_revenue")
     )
-    keep_totals(monthly, out, checkpoint)
+    keep_totals(monthly, ["month"], out, checkpoint)
 
 
 def monthly_revenue_now(spark: SparkSession, out: str) -> DataFrame:
-    return current_totals(spark, out, ["month"]).orderBy(F.col("month").asc_nulls_last())
+    return current_totals(spark, out).orderBy(F.col("month").asc_nulls_last())
 
 
 # Units sold per product; names are joined when the totals are read.
@@ -96,11 +132,11 @@ def monthly_revenue_now(spark: SparkSession, out: str) -> DataFrame:
 def update_product_units_sold(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
     lines = read_arrivals(spark, source, "customerorderitem")
     per = lines.groupBy("prodid").agg(F.sum("quantity").alias("times_sold"))
-    keep_totals(per, out, checkpoint)
+    keep_totals(per, ["prodid"], out, checkpoint)
 
 
 def product_units_sold_now(spark: SparkSession, out: str, products: DataFrame) -> DataFrame:
-    totals = current_totals(spark, out, ["prodid"])
+    totals = current_totals(spark, out)
     return totals.join(products.select("prodid", "prodname"), "prodid").select(
         "prodid", "prodname", "times_sold"
     )
@@ -114,11 +150,11 @@ def update_supplier_delivery_time(spark: SparkSession, source: str, out: str, ch
     per = orders.groupBy("supplierid").agg(
         F.sum(delivery_days()).alias("days_sum"), F.count(delivery_days()).alias("days_n")
     )
-    keep_totals(per, out, checkpoint)
+    keep_totals(per, ["supplierid"], out, checkpoint)
 
 
 def supplier_delivery_time_now(spark: SparkSession, out: str, suppliers: DataFrame) -> DataFrame:
-    totals = current_totals(spark, out, ["supplierid"])
+    totals = current_totals(spark, out)
     return totals.join(suppliers.select("supplierid", "suppliername"), "supplierid").select(
         "supplierid", "suppliername", mean_of("days_sum", "days_n").alias("avg_delivery_time")
     )
@@ -130,11 +166,11 @@ def supplier_delivery_time_now(spark: SparkSession, out: str, suppliers: DataFra
 def update_customer_revenue(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
     orders = read_arrivals(spark, source, "customerorder").where(F.col("custid").isNotNull())
     per = orders.groupBy("custid").agg(F.sum("custorderpayment").alias("total_revenue"))
-    keep_totals(per, out, checkpoint)
+    keep_totals(per, ["custid"], out, checkpoint)
 
 
 def customer_revenue_now(spark: SparkSession, out: str, customers: DataFrame) -> DataFrame:
-    totals = current_totals(spark, out, ["custid"])
+    totals = current_totals(spark, out)
     names = customers.select("custid", full_name("custfname", "custlname").alias("customer_name"))
     return totals.join(names, "custid").select("custid", "customer_name", "total_revenue")
 

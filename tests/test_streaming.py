@@ -42,6 +42,19 @@ def test_monthly_revenue_stream_equals_batch(spark, tables, scratch):
     assert _rows(jobs.monthly_revenue_now(spark, out)) == streamed
 
 
+def test_totals_are_read_from_the_last_finished_run_only(spark, tables, scratch):
+    orders = tables["customerorder"]
+    landing, out, ckpt = _two_waves(spark, scratch, orders, "custorderid", jobs.update_monthly_revenue)
+    assert sorted(os.listdir(out)) == ["changes-1", "changes-2", "totals-1", "totals-2"]
+    assert all("/totals-2/" in f for f in jobs.current_totals(spark, out).inputFiles())
+
+    # A run that broke off while it stored its totals: the next one stores them again.
+    want = _rows(jobs.monthly_revenue_now(spark, out))
+    os.remove(os.path.join(out, "totals-2", "_SUCCESS"))
+    jobs.update_monthly_revenue(spark, landing, out, ckpt)
+    assert _rows(jobs.monthly_revenue_now(spark, out)) == want
+
+
 def test_units_sold_stream_equals_batch(spark, tables, scratch):
     _, out, _ = _two_waves(spark, scratch, tables["customerorderitem"], "custorderid", jobs.update_product_units_sold)
     got = jobs.product_units_sold_now(spark, out, tables["product"])
