@@ -4,7 +4,8 @@ segments and per-product demand forecasts.
 Features are built with DataFrame operations and models are fitted with Spark ML, so both
 scale with the data. Training and held-out rows are split by a hash of the order key,
 which is stable across runs and partitionings. The two predictors return their held-out
-quality next to a naive baseline, so a reader can see what the model adds.
+quality next to a naive baseline, so a reader can see what the model adds. The two scoring jobs
+keep what they fitted in a folder and score open orders with it.
 """
 
 from __future__ import annotations
@@ -12,21 +13,22 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions import delivery_days, pay_days, state_code
-from ledgerline.model import Tables, folder_query
+from ledgerline.model import Tables, folder_query, read_tables
 from ledgerline.operators.procurement import LATE_DAYS
 from ledgerline.operators.sales import distinct_orders
-from ledgerline.session import shared_folder
+from ledgerline.session import new_work_folder, shared_folder, stored
 
 HELD_OUT_PERCENT = 20
 METRICS_SCHEMA = T.StructType(
@@ -103,6 +105,7 @@ def payment_delay_model(t: Tables, seed: int = 42, smoothing: float = 20.0) -> D
     habits = train.where(F.col("custid").isNotNull()).groupBy("custid").agg(
         F.sum("label").alias("h_sum"), F.count(F.lit(1)).alias("h_n")
     )
+    habits = stored(habits, "customer-habits")
 
     def with_habit(df, leave_one_out):
         own = F.col("label") if leave_one_out else F.lit(0.0)
@@ -180,6 +183,7 @@ def late_delivery_classifier(t: Tables, seed: int = 42, smoothing: float = 20.0)
     rates = train.where(F.col("supplierid").isNotNull()).groupBy("supplierid").agg(
         F.sum("label").alias("late"), F.count(F.lit(1)).alias("delivered")
     )
+    rates = stored(rates, "supplier-rates")
 
     def with_rate(df, own_label, own_count):
         late = F.coalesce(F.col("late") - own_label, F.lit(0.0)) + smoothing * prior
@@ -218,6 +222,144 @@ def late_delivery_classifier(t: Tables, seed: int = 42, smoothing: float = 20.0)
     return _metrics(data.sparkSession, rows)
 
 
+def _habit(df: DataFrame, habits: DataFrame, key: str, overall: float, smoothing: float, own: bool) -> DataFrame:
+    """``df`` with its key's mean label, shrunk towards ``overall``; a row's ``own`` label can be left out."""
+    total, n = F.coalesce("h_sum", F.lit(0.0)), F.coalesce("h_n", F.lit(0))
+    if own:
+        total, n = total - F.col("label"), n - 1
+    return df.join(habits, key, "left").withColumn("habit", (total + smoothing * overall) / (n + smoothing))
+
+
+def _fit_and_save(
+    train: DataFrame, key: str, order_key: str, inputs: list[str], estimator, folder: str, smoothing: float, seed: int
+) -> None:
+    """Fit on ``train`` (label and inputs) and save all that scoring needs, with its held-out error.
+
+    ``folder`` gets the habits by ``key``, the overall mean, the fitted pipeline and a table of the
+    mean absolute and mean squared error on held-out rows, beside those of the overall mean.
+    """
+    train = stored(train, "training")
+    known, test = train.where(~held_out(order_key, seed)), train.where(held_out(order_key, seed))
+    overall = float(known.agg(F.avg("label")).first()[0] or 0.0)
+    habits = known.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.sum("label").alias("h_sum"), F.count(F.lit(1)).alias("h_n")
+    )
+    habits.write.parquet(f"{folder}/habits")
+    habits = train.sparkSession.read.parquet(f"{folder}/habits")
+    train.sparkSession.createDataFrame([(overall, smoothing)], "overall double, smoothing double").write.parquet(
+        f"{folder}/overall"
+    )
+    assembler = VectorAssembler(inputCols=["habit", *inputs], outputCol="features")
+    rows = _habit(known.where(F.col(key).isNotNull()), habits, key, overall, smoothing, own=True)
+    rows = rows.unionByName(_habit(known.where(F.col(key).isNull()), habits, key, overall, smoothing, own=False))
+    Pipeline(stages=[assembler, estimator]).fit(rows).save(f"{folder}/model")
+    error = F.col("score") - F.col("label")
+    base = F.lit(overall) - F.col("label")
+    _score_saved(test, key, folder).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(F.abs(error)).alias("mean_absolute_error"),
+        F.avg(error * error).alias("mean_squared_error"),
+        F.avg(F.abs(base)).alias("guess_absolute_error"),
+        F.avg(base * base).alias("guess_squared_error"),
+    ).write.parquet(f"{folder}/held_out_error")
+
+
+def _score_saved(rows: DataFrame, key: str, folder: str) -> DataFrame:
+    """``rows`` with the prediction of the model saved in ``folder`` as ``score``."""
+    spark = rows.sparkSession
+    overall, smoothing = spark.read.parquet(f"{folder}/overall").first()
+    rows = _habit(rows, spark.read.parquet(f"{folder}/habits"), key, overall, smoothing, own=False)
+    found = PipelineModel.load(f"{folder}/model").transform(rows)
+    chance = vector_to_array("probability")[1] if "probability" in found.columns else F.col("prediction")
+    return found.withColumn("score", chance)
+
+
+def score_unpaid_orders(
+    t: Tables, folder: str, as_of: str | dt.date = "2025-12-31", smoothing: float = 20.0, seed: int = 42
+) -> DataFrame:
+    """An expected payment date for every order unpaid on the day ``as_of``.
+
+    A linear model of days to pay is fitted on orders paid by then and saved in ``folder`` with its
+    held-out error. The date lies after ``as_of``, whatever the model says of an overdue order.
+    """
+    today = F.lit(str(as_of)).cast("date")
+    amount = F.log1p(F.greatest(F.coalesce(F.col("custorderpayment").cast("double"), F.lit(0.0)), F.lit(0.0)))
+    month = F.month("custorderrecddate")
+    season = [F.sin(month * 0.5235987755982988).alias("season_a"), F.cos(month * 0.5235987755982988).alias("season_b")]
+    orders = distinct_orders(t["customerorder"].where(F.col("custorderrecddate") <= today)).withColumn("amount", amount)
+    paid = orders.where(F.col("custorderpaymentrecd") <= today)
+    inputs = ["amount", "season_a", "season_b"]
+    _fit_and_save(
+        paid.select("custorderid", "custid", pay_days().cast("double").alias("label"), "amount", *season),
+        "custid", "custorderid", inputs, LinearRegression(regParam=0.01), folder, smoothing, seed,
+    )
+    unpaid = orders.where(F.col("custorderpaymentrecd").isNull() | (F.col("custorderpaymentrecd") > today))
+    scored = _score_saved(unpaid.select("*", *season), "custid", folder)
+    expected = F.date_add("custorderrecddate", F.round("score").cast("int"))
+    return scored.select(
+        "custorderid",
+        "custid",
+        "custorderrecddate",
+        F.col("custorderpayment").alias("amount_due"),
+        F.greatest(expected, F.date_add(today, 1)).alias("expected_payment_date"),
+    )
+
+
+def score_unpaid_orders_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run ``score_unpaid_orders`` over a folder; the model goes to a new shared work folder."""
+    return score_unpaid_orders(read_tables(spark, folder), new_work_folder(spark, "payment-model"))
+
+
+def score_open_purchase_orders(
+    t: Tables,
+    folder: str,
+    as_of: str | dt.date = "2025-12-31",
+    late_days: int = LATE_DAYS,
+    smoothing: float = 20.0,
+    seed: int = 42,
+) -> DataFrame:
+    """The probability that each purchase order open on the day ``as_of`` takes over ``late_days`` days.
+
+    A logistic model is fitted on orders received by then and saved in ``folder`` with its held-out
+    error. Its probability holds on the day of sending; every day without a delivery raises it, as
+    the punctual orders that usually come by then are ruled out. An order that has been open for
+    ``late_days`` days or more is late for certain.
+    """
+    today = F.lit(str(as_of)).cast("date")
+    lines = t["supplierorderitem"].dropDuplicates(["suporderid", "prodid"]).groupBy("suporderid").agg(
+        F.log1p(F.greatest(F.sum("quantity"), F.lit(0)).cast("double")).alias("units")
+    )
+    amount = F.log1p(F.greatest(F.coalesce(F.col("suporderamount").cast("double"), F.lit(0.0)), F.lit(0.0)))
+    orders = t["supplierorder"].where(F.col("supordersenddate") <= today).join(lines, "suporderid", "left")
+    orders = orders.withColumn("amount", amount).withColumn("units", F.coalesce("units", F.lit(0.0)))
+    received = orders.where(F.col("suporderrecddate") <= today)
+    late = (delivery_days() > F.lit(late_days)).cast("double").alias("label")
+    _fit_and_save(
+        received.select("suporderid", "supplierid", late, "amount", "units"),
+        "supplierid", "suporderid", ["amount", "units"],
+        LogisticRegression(regParam=0.001), folder, smoothing, seed,
+    )
+    waiting = orders.where(F.col("suporderrecddate").isNull() | (F.col("suporderrecddate") > today))
+    waiting = waiting.withColumn("days_open", F.datediff(today, "supordersenddate"))
+    punctual = received.where(delivery_days() <= late_days)
+    come = F.array(*(F.coalesce(F.avg((delivery_days() <= d).cast("double")), F.lit(0.0)) for d in range(late_days)))
+    punctual.agg(come.alias("come")).write.parquet(f"{folder}/punctual_by_day")
+    come = F.array(*map(F.lit, waiting.sparkSession.read.parquet(f"{folder}/punctual_by_day").first()["come"]))
+    may_come = (1 - F.col("score")) * (1 - F.coalesce(F.get(come, "days_open"), F.lit(0.0)))
+    late_yet = F.coalesce(F.try_divide("score", F.col("score") + may_come), F.lit(1.0))
+    return _score_saved(waiting, "supplierid", folder).select(
+        "suporderid",
+        "supplierid",
+        "days_open",
+        F.when(F.col("days_open") >= late_days, F.lit(1.0)).otherwise(late_yet).alias("late_probability"),
+    )
+
+
+def score_open_purchase_orders_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run ``score_open_purchase_orders`` over a folder; the model goes to a new shared work folder."""
+    return score_open_purchase_orders(read_tables(spark, folder), new_work_folder(spark, "delivery-model"))
+
+
 def rfm(t: Tables, as_of: str | dt.date) -> DataFrame:
     """Recency (days since last order), frequency (distinct orders) and money paid per customer.
 

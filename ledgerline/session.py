@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledgerline") -> SparkSession:
@@ -48,3 +48,14 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path below the shared folder for one run of one job."""
     return f"{shared_folder(spark)}/ledgerline/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once below the shared folder and read it back.
+
+    A join on the result shuffles both sides, so adaptive execution can split a hot key; the
+    output of an aggregate would keep its partitioning and with it all rows of the key in one task.
+    """
+    path = new_work_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

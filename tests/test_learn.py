@@ -9,6 +9,7 @@ import pytest
 
 from ledgerline.model import frames_from_rows
 from ledgerline.operators import learn
+from ledgerline.session import stored
 
 START = dt.date(2025, 1, 1)
 
@@ -84,6 +85,43 @@ def test_late_delivery_classifier_learns_supplier_lateness(spark):
     assert _metric(m, "majority_class", "accuracy") < 0.7
 
 
+def test_unpaid_orders_follow_the_habits_of_their_customers(spark, habit_tables, scratch):
+    found = learn.score_unpaid_orders(habit_tables, scratch, as_of="2025-09-01").collect()
+    orders = {r["custorderid"]: r for r in habit_tables["customerorder"].collect()}
+    day = dt.date(2025, 9, 1)
+    assert {r["custorderid"] for r in found} == {
+        i for i, o in orders.items() if o["custorderrecddate"] <= day < o["custorderpaymentrecd"]
+    }
+    gaps = [abs((r["expected_payment_date"] - orders[r["custorderid"]]["custorderpaymentrecd"]).days) for r in found]
+    assert np.mean(gaps) < 5 and min(r["expected_payment_date"] for r in found) > day
+    error = spark.read.parquet(f"{scratch}/held_out_error").first()
+    assert error["mean_absolute_error"] < 0.25 * error["guess_absolute_error"]
+
+
+def test_open_purchase_orders_grow_likelier_to_be_late(spark, scratch):
+    """Supplier 1 takes 2 days or 12 in turn, supplier 2 always 2; all orders are made up."""
+    orders = [
+        {"suporderid": i, "supplierid": 1 + i % 2, "supordersenddate": START,
+         "suporderrecddate": START + dt.timedelta(days=12 if i % 4 == 0 else 2)}
+        for i in range(400)
+    ]
+    sent = [(900, 1, 0), (901, 1, 3), (902, 2, 0), (903, 1, 7), (904, None, 0), (905, 77, 0)]
+    as_of = dt.date(2025, 3, 1)
+    orders += [{"suporderid": i, "supplierid": s, "supordersenddate": as_of - dt.timedelta(days=d)} for i, s, d in sent]
+    t = frames_from_rows(spark, {"supplierorder": orders, "supplierorderitem": []})
+    found = {r["suporderid"]: r["late_probability"] for r in learn.score_open_purchase_orders(t, scratch, as_of).collect()}
+    assert set(found) == {i for i, _, _ in sent} and all(0 <= p <= 1 for p in found.values())
+    assert found[902] < 0.15 < 0.35 < found[900] < 0.65
+    assert found[901] > 0.99 and found[903] == 1.0
+
+
+def test_a_join_with_a_stored_aggregate_can_split_a_hot_key(spark, capsys):
+    rows = spark.range(1000).selectExpr("id % 7 AS k", "id AS v")
+    sums = stored(rows.groupBy("k").sum("v"), "sums")
+    rows.join(sums.hint("merge"), "k").explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(k") == 2
+
+
 def test_segments_are_numbered_from_the_highest_mean_payment(habit_tables):
     seg = learn.customer_segments(habit_tables, k=3)
     rows = seg.collect()
