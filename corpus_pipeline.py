@@ -9,7 +9,7 @@ from ledgerline.llm.decontaminate import find_leaks
 from ledgerline.llm.lines import drop_repeated_lines
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.neardup import near_duplicates
-from ledgerline.llm.quality import rate_quality, trusted_ids
+from ledgerline.llm.quality import rate_quality, toxic_ids, trusted_ids
 from ledgerline.llm.work import light, stored, table
 
 
@@ -19,8 +19,9 @@ def _without(spark: SparkSession, docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that a model of the labelled good ones finds unlikely."""
-    return _without(spark, docs, rate_quality(spark, docs, trusted_ids(spark, folder)).where("NOT kept"))
+    """Drop documents that a model of the labelled good ones finds unlikely, and toxic ones."""
+    rated = rate_quality(spark, docs, trusted_ids(spark, folder), toxic=toxic_ids(spark, folder))
+    return _without(spark, docs, rated.where("NOT kept"))
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

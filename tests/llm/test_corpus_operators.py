@@ -146,6 +146,18 @@ def test_quality_rejects_noise_only(spark, empty):
     assert quality.rate_quality(spark, empty, spark.range(3)).count() == 0
 
 
+def test_quality_rejects_insults_in_ordinary_prose(spark):
+    # The insults are made-up words of the test; the prose around them is ordinary.
+    r = random.Random(8)
+    common = prose(7, 300).split()
+    texts = [" ".join(r.choices(common, k=200)) for _ in range(540)]
+    for i in range(500, 540):
+        texts[i] += f" Zounderkite, {common[i % 9]} zounderkite! {common[i % 7]} gnashgab. You gnashgab"
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)] + [(900, None, "en")], "doc_id long, text string, lang string")
+    kept = quality.rate_quality(spark, docs, spark.range(480), toxic=spark.range(500, 530)).where("kept").select("doc_id").collect()
+    assert {r[0] for r in kept}.isdisjoint(range(500, 540)) and len(kept) >= 495 and 900 in {r[0] for r in kept}
+
+
 def test_leaks_are_found_in_any_order(spark, docs, empty):
     item = [f"w{i}" for i in range(20)]
     moved = " ".join(["x", *item[10:], "between", *item[:10], "y"])
