@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.decontaminate import find_leaks
-from ledgerline.llm.lines import drop_repeated_lines
+from ledgerline.llm.lines import LONG_LINE, drop_repeated_lines
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.neardup import near_duplicates
 from ledgerline.llm.quality import rate_quality, toxic_ids, trusted_ids
@@ -25,8 +25,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Delete later copies of repeated line runs from the texts; all documents stay."""
-    return drop_repeated_lines(spark, docs)
+    """Delete later copies of repeated line runs and long lines from the texts; all documents stay."""
+    return drop_repeated_lines(spark, docs, words=LONG_LINE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

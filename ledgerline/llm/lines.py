@@ -9,7 +9,9 @@ from pyspark.sql.types import StringType
 
 from ledgerline.llm.work import stored, table
 
+LONG_LINE = 50
 MOST_SPREAD = 2_000_000
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 @F.pandas_udf(StringType())
@@ -68,11 +70,22 @@ def _ranked(docs: DataFrame, run: int) -> DataFrame:
     return suffixes.select("doc_id", F.explode("s").alias("s")).select("doc_id", "s.first", "s.last", "s.rank")
 
 
-def drop_repeated_lines(spark: SparkSession, docs: DataFrame, run: int = 2) -> DataFrame:
+def _long_lines(docs: DataFrame, words: int) -> DataFrame:
+    """(doc_id, first, last, rank) of every line of at least ``words`` words, ranked by the line alone."""
+    numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), line.alias("line")))
+    # The length is a cheap first test: n words and the blanks between them take 2n - 1 characters.
+    long = F.filter(
+        numbered, lambda s: (F.length(s["line"]) >= 2 * words - 1) & (F.regexp_count(s["line"], F.lit(WORD)) >= words)
+    )
+    found = docs.select("doc_id", F.explode(long).alias("s"))
+    return found.select("doc_id", F.col("s.at").alias("first"), F.col("s.at").alias("last"), F.xxhash64("s.line").alias("rank"))
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, run: int = 2, words: int | None = None) -> DataFrame:
     """``docs`` with new texts, from which later copies of repeated line runs are gone.
 
     A run counts as repeated if ``run`` or more consecutive lines, blank ones aside, occur at more
-    than one place. Suffixes of the line sequences that agree in their first ``run`` lines have
+    than one place. With ``words``, so does a single line of at least that many words. Suffixes of the line sequences that agree in their first ``run`` lines have
     equal ranks; each such interval of the suffix array keeps the copy in the smallest ``doc_id``
     (the first one there) and deletes the others. Copies that continue alike overlap, so runs go
     as a whole, whatever their length.
@@ -81,7 +94,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, run: int = 2) -> D
     a ``doc_id`` count as one document. Other columns are returned as they are, but for ``n_chars``,
     which follows the text if present.
     """
-    ranked = stored(spark, _ranked(docs, run), "line-suffixes")
+    ranked = _ranked(docs, run)
+    if words is not None:
+        ranked = ranked.unionAll(_long_lines(docs, words))
+    ranked = stored(spark, ranked, "line-suffixes")
     place = F.struct("doc_id", "first")
     intervals = ranked.groupBy("rank").agg(F.min(place).alias("kept"), F.max(place).alias("end")).where("kept < end")
     intervals = stored(spark, intervals.select("rank", "kept"), "line-intervals")
@@ -99,5 +115,5 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, run: int = 2) -> D
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The corpus without later copies of repeated line runs."""
-    return drop_repeated_lines(spark, table(spark, folder, "documents"))
+    """The corpus without later copies of repeated line runs and long lines."""
+    return drop_repeated_lines(spark, table(spark, folder, "documents"), words=LONG_LINE)

@@ -179,6 +179,14 @@ def test_later_copies_of_line_runs_go(spark, docs, empty):
     assert lines.drop_repeated_lines(spark, empty).count() == 0
 
 
+def test_later_copies_of_one_long_line_go(spark):
+    long, short = prose(20, 50), prose(21, 49)
+    texts = [f"a\n{long}\nb\n{short}", f"c\n{long}\nd", f"{short}\ne", long]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(spark, docs, words=50).collect()}
+    assert found == {0: texts[0], 1: "c\nd", 2: texts[2], 3: ""}
+
+
 def test_nearest_vectors_match_brute_force(spark):
     r = random.Random(5)
     vectors = [(i, [r.choice([-0.5, 0.0, 0.25, 1.0]) for _ in range(6)]) for i in range(60)]
