@@ -16,6 +16,8 @@ KINDS = ["assign", "access", "hex", "random"]
 ALPHABETS = {
     "hex": "0123456789abcdef",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "lower36": "abcdefghijklmnopqrstuvwxyz0123456789",
+    "upper36": "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 BINS = 7
@@ -52,7 +54,9 @@ def _encoding(token: Column) -> Column:
     return (
         F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$") & token.rlike("[0-9]") & token.rlike("[A-Fa-f]"), "hex")
         .when(token.rlike("^[A-Z2-7]+$") & token.rlike("[2-7]") & token.rlike("[A-Z]"), "base32")
-        .when(token.rlike("[0-9]") & token.rlike("[a-z]") & token.rlike("[A-Z]"), "base64")
+        .when(token.rlike("^[a-z0-9]+$") & token.rlike("[0-9]") & token.rlike("[a-z]"), "lower36")
+        .when(token.rlike("^[A-Z0-9]+$") & token.rlike("[0-9]") & token.rlike("[A-Z]"), "upper36")
+        .when(token.rlike("[0-9]") & token.rlike("[A-Za-z]"), "base64")
     )
 
 
@@ -103,7 +107,7 @@ def _cutoffs(tested: DataFrame, rate: float) -> dict[str, float]:
     """Per band, the largest p-value that the Benjamini-Hochberg procedure rejects.
 
     P-values are rounded up to a hundredth of a power of ten first, so the procedure runs on
-    a small table of counts. There is one result for each encoding and length band, 15 at most.
+    a small table of counts. There is one result for each encoding and length band, 25 at most.
     """
     steps = F.least(F.floor(-F.log10(F.greatest("p", F.lit(1e-30))) * 100), F.lit(3000))
     counts = tested.groupBy("band", steps.alias("step")).count()
