@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import zlib
+from base64 import b32encode, b64encode
 from collections.abc import Iterator
-from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from ledgerline.session import new_work_folder
 
 VERSION = re.compile(rb"(?m)^WARC/1\.[01]\r\n")
 MEMBER = b"\x1f\x8b\x08"
+DIGESTS = {"md5", "sha1", "sha224", "sha256", "sha384", "sha512"}
 SMALLEST_REVISIT = 100
 RECORDS_PER_FILE = 5000
 RECORD = (
@@ -92,6 +94,37 @@ def _number(value: bytes | None) -> int | None:
     return int(found[0]) if found else None
 
 
+def _is_http(head: dict[bytes, bytes], opening: bytes) -> bool:
+    """Whether a record's block is an HTTP message, by its content type or, without one, by its first bytes."""
+    return head.get(b"content-type", opening).lower().startswith((b"application/http", b"http/"))
+
+
+def _agrees(digest: str, *contents: bytes) -> bool:
+    """Whether a labelled digest fits one of the contents; a missing or unknown one fits all."""
+    name, _, value = digest.partition(":")
+    name, value = name.strip().lower().replace("-", ""), value.strip().rstrip("=")
+    if name not in DIGESTS or not value:
+        return True
+    for content in contents:
+        found = hashlib.new(name, content).digest()
+        encoded = b32encode(found).decode().rstrip("="), b64encode(found).decode().rstrip("=")
+        if value.lower() == found.hex() or value.upper() == encoded[0] or value == encoded[1]:
+            return True
+    return False
+
+
+def _unchunked(body: bytes) -> bytes:
+    """An HTTP body sent in chunks, put together; whatever follows a malformed chunk is left out."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n").match(body, at):
+        length = int(size[1], 16)
+        parts.append(body[size.end() : size.end() + length])
+        at = size.end() + length + 2
+        if length == 0:
+            break
+    return b"".join(parts)
+
+
 def parse_record(data: bytes, at: int) -> tuple[int, dict] | None:
     """The record that starts at ``at`` with the position after it, or None if any check fails."""
     first = VERSION.match(data, at)
@@ -105,23 +138,29 @@ def parse_record(data: bytes, at: int) -> tuple[int, dict] | None:
     body, stop = end + 4, end + 4 + int(length)
     if data[stop : stop + 4] != b"\r\n\r\n":
         return None
-    http_end = data.find(b"\r\n\r\n", body, stop)
-    http = _headers(data[body:http_end]) if http_end >= 0 else {}
-    payload = data[http_end + 4 : stop] if http_end >= 0 else data[body:stop]
     kind = head.get(b"warc-type", b"").decode("utf-8", "replace")
-    digest = head.get(b"warc-payload-digest", b"").decode("ascii", "replace").removeprefix("sha256:")
     if not kind or b"warc-record-id" not in head:
         return None
-    if kind == "response" and digest != sha256(payload).hexdigest():
+    http_end = data.find(b"\r\n\r\n", body, stop) if _is_http(head, data[body : body + 5]) else -1
+    http = _headers(data[body:http_end]) if http_end >= 0 else {}
+    payload = data[http_end + 4 : stop] if http_end >= 0 else data[body:stop]
+    label = lambda name: head.get(name, b"").decode("ascii", "replace")
+    digest = label(b"warc-payload-digest")
+    # The payload digest of a revisit, or of one segment of a record, is about bytes stored elsewhere.
+    if kind not in ("revisit", "continuation") and b"warc-segment-number" not in head:
+        chunked = b"chunked" in http.get(b"transfer-encoding", b"").lower()
+        if not _agrees(digest, payload, *([_unchunked(payload)] if chunked else [])):
+            return None
+    if not _agrees(label(b"warc-block-digest"), data[body:stop]):
         return None
     return stop + 4, {
         "page_id": _number(head.get(b"warc-record-id")),
         "uri": head.get(b"warc-target-uri", b"").decode("utf-8", "replace") or None,
         "record_type": kind,
         "refers_to": _number(head.get(b"warc-refers-to")),
-        "payload_digest": digest,
-        "payload_bytes": len(payload) if kind == "response" else _number(http.get(b"content-length")),
-        "payload": payload if kind == "response" else None,
+        "payload_digest": digest.removeprefix("sha256:") or None,
+        "payload_bytes": _number(http.get(b"content-length")) if kind == "revisit" else len(payload),
+        "payload": None if kind == "revisit" else payload,
     }
 
 
@@ -203,6 +242,12 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     ``status`` is ``record`` for a sound record and ``gap`` for bytes between sound records that
     pass no check; both give ``start`` and ``end`` in the uncompressed member. ``damaged member``
     gives the compressed bytes of a gzip member that broke off, whose sound records are kept.
+
+    Digests are checked by the algorithm they name; a record without one, or with an unknown one,
+    is sound if its length and structure are. All types but revisits give their payload: the
+    body of an HTTP message, else the whole block. ``payload_digest`` is the digest as recorded,
+    without the label if that is ``sha256``.
+
     One task reads one file at a time, so a file must fit a task's memory.
     """
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
