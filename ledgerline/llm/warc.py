@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import zlib
@@ -20,6 +21,7 @@ MEMBER = b"\x1f\x8b\x08"
 DIGESTS = {"md5", "sha1", "sha224", "sha256", "sha384", "sha512"}
 SMALLEST_REVISIT = 100
 RECORDS_PER_FILE = 5000
+PIECE = 1 << 16
 RECORD = (
     "file string, start bigint, end bigint, status string, page_id bigint, uri string, record_type string, "
     "refers_to bigint, payload_digest string, payload_bytes bigint, payload binary"
@@ -53,13 +55,37 @@ def _record(date: str) -> Column:
     )
 
 
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record, closed by two line ends, as a gzip member without its last byte, which is always zero.
+
+    A member ends with its content's length, lowest byte first. From 16 MB on the last byte may
+    differ from zero, so an empty member follows.
+    """
+    for batch in batches:
+        packed = []
+        for record in batch.column("value"):
+            member = gzip.compress(record.as_py().encode() + b"\r\n\r\n", 6, mtime=0)
+            packed.append((member if member[-1] == 0 else member + gzip.compress(b"", mtime=0))[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], ["value"])
+
+
+def _name_as_gzip(spark: SparkSession, folder: str) -> None:
+    """Give the text files just written to a new folder the ending of what they hold."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    for found in files.listStatus(path(folder)):
+        name = found.getPath().getName()
+        if name.endswith(".txt") and not files.rename(found.getPath(), path(folder, name.removesuffix("txt") + "warc.gz")):
+            raise OSError(f"could not rename {name} in {folder}")
+
+
 def write_archives(spark: SparkSession, pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:00Z") -> None:
     """Write one record for each row of ``pages`` (page_id, url, html) into gzipped archives.
 
     A page whose payload of 100 or more bytes equals that of a page with a smaller id becomes a
     revisit of the one with the smallest id. A null html is an empty payload; a null url gives a
     record without a target address. The writer ends each record with the two line ends that
-    the format asks for.
+    the format asks for, and makes it a gzip member of its own, so damage to one leaves the others.
     """
     payload = F.coalesce("html", F.lit(""))
     pages = pages.select(
@@ -79,9 +105,12 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str, date: str
     repeated = stored(spark, repeated, "repeated-payloads")
     known = pages.join(repeated, F.col("payload_digest") == F.col("digest"), "left")
     known = known.withColumn("first_id", F.coalesce("first_id", "page_id"))
-    known.select(_record(date).alias("value")).write.option("lineSep", "\r\n\r\n").option(
+    # The text writer copies bytes as they are; its line end supplies the zero that closes each member.
+    packed = known.select(_record(date).alias("value")).mapInArrow(_members, "value binary")
+    packed.select(F.col("value").cast("string")).write.option("lineSep", "\0").option(
         "maxRecordsPerFile", RECORDS_PER_FILE
-    ).option("compression", "gzip").text(folder)
+    ).option("compression", "none").text(folder)
+    _name_as_gzip(spark, folder)
 
 
 def _headers(raw: bytes) -> dict[bytes, bytes]:
@@ -187,6 +216,18 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None]]:
         yield bad, at, None
 
 
+def _up_to_damage(data: bytes, start: int, piece: int) -> Iterator[bytes]:
+    """What the damaged piece of a gzip member still gives, read byte by byte after the pieces before it."""
+    reader = zlib.decompressobj(31)
+    for at in range(start, piece, PIECE):
+        reader.decompress(data[at : at + PIECE])
+    try:
+        for at in range(piece, min(piece + PIECE, len(data))):
+            yield reader.decompress(data[at : at + 1])
+    except zlib.error:
+        return
+
+
 def inflate(data: bytes) -> Iterator[tuple[int, int, bytes | None]]:
     """Gzip members as (start, end, content); a damaged one gives what it held up to the damage.
 
@@ -197,14 +238,14 @@ def inflate(data: bytes) -> Iterator[tuple[int, int, bytes | None]]:
     while at < len(data):
         start, reader, parts = at, zlib.decompressobj(31), []
         try:
-            for piece in range(at, len(data), 1 << 16):
-                parts.append(reader.decompress(data[piece : piece + (1 << 16)]))
+            for piece in range(at, len(data), PIECE):
+                parts.append(reader.decompress(data[piece : piece + PIECE]))
                 if reader.eof:
-                    at = min(piece + (1 << 16), len(data)) - len(reader.unused_data)
+                    at = min(piece + PIECE, len(data)) - len(reader.unused_data)
                     break
         except zlib.error:
-            pass
-        if parts:
+            parts.extend(_up_to_damage(data, start, piece))
+        if reader.eof or any(parts):
             yield start, at if reader.eof else len(data), b"".join(parts)
         if not reader.eof:
             later = data.find(MEMBER, start + 1)

@@ -1,7 +1,9 @@
 """Archives of other writers, with damage made up for the test."""
 
 import base64
+import gzip
 import hashlib
+import random
 
 import pytest
 
@@ -41,3 +43,27 @@ def test_a_chunked_body_may_be_digested_whole():
 def test_other_types_give_their_whole_block(kind):
     [(_, _, found)] = warc.salvage(record(kind, BODY, b"Content-Type: text/html", b"WARC-Payload-Digest: " + SHA1))
     assert found["payload"] == BODY
+
+
+def test_one_damaged_byte_loses_one_written_record(spark, tmp_path):
+    r = random.Random(2)
+    pages = [(i, f"u{i}", "é" + "".join(r.choices("abcdefgh ", k=3000))) for i in range(5)]
+    folder = tmp_path / "w"
+    warc.write_archives(spark, spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(folder))
+    [file] = folder.glob("part-*.gz")
+    data = bytearray(file.read_bytes())
+    assert gzip.decompress(data).count(b"WARC/1.1") == 5
+    data[len(data) // 2] ^= 255
+    (tmp_path / "damaged.gz").write_bytes(data)
+    found = warc.read_archives(spark, str(tmp_path / "damaged.gz")).where("status = 'record'").collect()
+    assert len(found) == 4 and all(bytes(x["payload"]).decode() == pages[x["page_id"]][2] for x in found)
+
+
+def test_records_before_the_damage_in_a_member_are_kept():
+    first = record(b"resource", BODY)
+    noise = random.Random(3).randbytes(20000)
+    data = bytearray(gzip.compress(first + record(b"resource", noise)))
+    data[-5000:-4000] = b"?" * 1000
+    data[-6] ^= 255
+    text = next(warc.inflate(bytes(data)))[2]
+    assert next(warc.salvage(text))[2]["payload"] == BODY
