@@ -1,6 +1,6 @@
-"""Sales lines followed through: the sales fact table, stock for the backlog, and past stock levels.
+"""Sales lines followed through: facts and their subtotals, origin of goods, stock for the backlog, past stock.
 
-All three take one row for each order and product. Pairs whose rows disagree on the quantity are
+All but the origin of goods take one row for each order and product. Pairs whose rows disagree on the quantity are
 written to a table of their own, so that someone can settle them.
 """
 
@@ -13,7 +13,7 @@ from ledgerline.functions import state_code, year_month
 from ledgerline.model import Tables, folder_query, read_tables
 from ledgerline.operators.quality import dedupe_lines, dedupe_order_lines
 from ledgerline.operators.sales import distinct_orders
-from ledgerline.session import new_work_folder, shared_folder
+from ledgerline.session import new_work_folder, shared_folder, stored
 
 
 def build_sales_fact(t: Tables, folder: str) -> DataFrame:
@@ -22,13 +22,19 @@ def build_sales_fact(t: Tables, folder: str) -> DataFrame:
     Lines stay whether or not these are known; what an unknown one would give is null. Pairs with
     conflicting quantities go to ``folder``/conflicts instead. Returns the stored table.
     """
-    lines = dedupe_order_lines(t, f"{folder}/conflicts")
+    facts = sales_facts(t, dedupe_order_lines(t, f"{folder}/conflicts"))
+    facts.write.parquet(f"{folder}/facts")
+    return facts.sparkSession.read.parquet(f"{folder}/facts")
+
+
+def sales_facts(t: Tables, lines: DataFrame) -> DataFrame:
+    """Clean sales lines (custorderid, prodid, quantity) with what is known about them."""
     customers = t["customer_account"].select("custid", state_code("custstate").alias("custstate"))
     orders = distinct_orders(t["customerorder"]).join(customers, "custid", "left")
     orders = orders.select("custorderid", year_month("custorderrecddate").alias("order_month"), "custid", "custstate")
     products = t["product"].join(t["supplier_account"].select("supplierid", "region"), "supplierid", "left")
     products = products.select("prodid", "supplierid", "region", "prodlistprice", "prodcostprice")
-    facts = lines.join(orders, "custorderid", "left").join(products, "prodid", "left").select(
+    return lines.join(orders, "custorderid", "left").join(products, "prodid", "left").select(
         "custorderid",
         "prodid",
         "quantity",
@@ -40,8 +46,6 @@ def build_sales_fact(t: Tables, folder: str) -> DataFrame:
         (F.col("quantity") * F.col("prodlistprice")).alias("list_value"),
         (F.col("quantity") * (F.col("prodlistprice") - F.col("prodcostprice"))).alias("list_margin"),
     )
-    facts.write.parquet(f"{folder}/facts")
-    return facts.sparkSession.read.parquet(f"{folder}/facts")
 
 
 def build_sales_fact_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,6 +53,20 @@ def build_sales_fact_job(spark: SparkSession, folder: str) -> DataFrame:
     return build_sales_fact(read_tables(spark, folder), new_work_folder(spark, "sales-fact"))
 
 
+BUILD_SALES_FACT_SQL = """
+WITH l AS (
+  SELECT custorderid, prodid, MIN(quantity) AS quantity FROM customerorderitem GROUP BY custorderid, prodid
+  HAVING COUNT(quantity) = 0 OR (COUNT(quantity) = COUNT(*) AND MIN(quantity) = MAX(quantity))
+)
+SELECT l.custorderid, l.prodid, l.quantity, strftime(o.custorderrecddate, '%Y-%m') AS order_month, o.custid,
+       rtrim(c.custstate, ' ') AS custstate, p.supplierid, s.region, l.quantity * p.prodlistprice AS list_value,
+       l.quantity * (p.prodlistprice - p.prodcostprice) AS list_margin
+FROM l LEFT JOIN (SELECT DISTINCT * FROM customerorder) o ON l.custorderid = o.custorderid
+LEFT JOIN customer_account c ON o.custid = c.custid
+LEFT JOIN product p ON l.prodid = p.prodid LEFT JOIN supplier_account s ON p.supplierid = s.supplierid
+"""
+
+
 def allocate_stock_to_backlog(t: Tables, conflicts_path: str) -> DataFrame:
     """Share each product's stock among its unshipped order lines, oldest order first.
 
@@ -111,3 +129,103 @@ def stock_history(t: Tables) -> DataFrame:
         "prodid", "stock_date", "units_in", "units_out", (F.col("prodonhand") + undone).alias("closing_stock")
     )
     return out.orderBy("prodid", "stock_date")
+
+
+@folder_query
+def last_purchase_before_sale(t: Tables) -> DataFrame:
+    """Each sales line with the last delivery of its product before the day on which the line was shipped.
+
+    Of several deliveries on one day the one with the largest ``suporderid`` counts. Deliveries and shipments
+    are matched by product and day, so however many lines a product has, its days are all that is put in order.
+    Lines that are unshipped, or shipped before any delivery, stay without one.
+    """
+    shipped = distinct_orders(t["customerorder"]).select("custorderid", "custordershipdate")
+    lines = t["customerorderitem"].select("custorderid", "prodid").distinct().join(shipped, "custorderid", "left")
+    purchases = t["supplierorder"].where("suporderrecddate IS NOT NULL")
+    purchases = purchases.select("suporderid", "supplierid", "suporderrecddate")
+    delivered = t["supplierorderitem"].select("suporderid", "prodid").join(purchases, "suporderid")
+    last = F.max(F.struct("suporderrecddate", "suporderid", "supplierid")).alias("delivery")
+    delivered = delivered.groupBy("prodid", F.col("suporderrecddate").alias("day")).agg(last)
+
+    shipments = lines.where("custordershipdate IS NOT NULL").groupBy("prodid", F.col("custordershipdate").alias("day")).agg(
+        F.lit(True).alias("ships")
+    )
+    earlier = Window.partitionBy("prodid").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    days = delivered.withColumn("ships", F.lit(False)).unionByName(shipments, allowMissingColumns=True)
+    days = days.withColumn("day", F.unix_date("day"))
+    found = days.withColumn("delivery", F.max("delivery").over(earlier)).where("ships AND delivery IS NOT NULL")
+    found = stored(found.select("prodid", F.date_from_unix_date("day").alias("custordershipdate"), "delivery.*"), "last-deliveries")
+    return lines.join(found, ["prodid", "custordershipdate"], "left").select(
+        "custorderid",
+        "prodid",
+        "custordershipdate",
+        "suporderid",
+        "supplierid",
+        "suporderrecddate",
+        F.datediff("custordershipdate", "suporderrecddate").alias("days_in_stock"),
+    )
+
+
+LAST_PURCHASE_BEFORE_SALE_SQL = """
+WITH l AS (
+  SELECT DISTINCT i.custorderid, i.prodid, o.custordershipdate
+  FROM customerorderitem i LEFT JOIN customerorder o ON i.custorderid = o.custorderid
+), d AS (
+  SELECT i.prodid, s.suporderrecddate, MAX(s.suporderid) AS suporderid
+  FROM supplierorderitem i JOIN supplierorder s ON i.suporderid = s.suporderid
+  WHERE s.suporderrecddate IS NOT NULL GROUP BY i.prodid, s.suporderrecddate
+)
+SELECT l.custorderid, l.prodid, l.custordershipdate, d.suporderid, s.supplierid, d.suporderrecddate,
+       CAST(l.custordershipdate - d.suporderrecddate AS INTEGER) AS days_in_stock
+FROM l ASOF LEFT JOIN d ON l.prodid = d.prodid AND l.custordershipdate > d.suporderrecddate
+LEFT JOIN supplierorder s ON d.suporderid = s.suporderid
+"""
+
+
+@folder_query
+def sales_cube(t: Tables) -> DataFrame:
+    """Orders, units and list-price value for every combination of month, state and region, with all subtotals.
+
+    An order has one month and one state but may hold products of several regions. So lines are summed by
+    order first, with and without the region; from there on, orders are counted by adding up, and only the
+    small sums take part in the subtotals.
+    """
+    lines, _ = dedupe_lines(t["customerorderitem"])
+    sums = [F.sum("units").alias("units"), F.sum("list_value").alias("list_value")]
+    facts = sales_facts(t, lines).withColumnRenamed("quantity", "units")
+    by_region = facts.groupBy("custorderid", "order_month", "custstate", "region").agg(*sums)
+    by_region = stored(by_region, "order-regions")
+    by_order = by_region.groupBy("custorderid", "order_month", "custstate").agg(*sums).withColumn("region", F.lit(None).cast("string"))
+
+    def subtotals(rows: DataFrame, all_regions: bool) -> DataFrame:
+        keys = ["order_month", "custstate", "region"]
+        rows = rows.groupBy(*keys).agg(F.count("*").alias("n_orders"), *sums)
+        sets = [[F.col(c) for c in (*kept, "region")] for kept in (keys[:2], keys[:1], keys[1:2], [])]
+        return rows.groupingSets(sets, *keys).agg(
+            (F.grouping("order_month") == 1).alias("all_months"),
+            (F.grouping("custstate") == 1).alias("all_states"),
+            F.lit(all_regions).alias("all_regions"),
+            F.sum("n_orders").alias("n_orders"),
+            F.sum("units").alias("units"),
+            F.sum("list_value").cast("decimal(31,2)").alias("list_value"),
+        )
+
+    return subtotals(by_region, False).unionAll(subtotals(by_order, True))
+
+
+SALES_CUBE_SQL = """
+WITH l AS (
+  SELECT custorderid, prodid, MIN(quantity) AS quantity FROM customerorderitem GROUP BY custorderid, prodid
+  HAVING COUNT(quantity) = 0 OR (COUNT(quantity) = COUNT(*) AND MIN(quantity) = MAX(quantity))
+), f AS (
+  SELECT l.custorderid, strftime(o.custorderrecddate, '%Y-%m') AS order_month, rtrim(c.custstate, ' ') AS custstate,
+         s.region, l.quantity, l.quantity * p.prodlistprice AS list_value
+  FROM l LEFT JOIN (SELECT DISTINCT * FROM customerorder) o ON l.custorderid = o.custorderid
+  LEFT JOIN customer_account c ON o.custid = c.custid
+  LEFT JOIN product p ON l.prodid = p.prodid LEFT JOIN supplier_account s ON p.supplierid = s.supplierid
+)
+SELECT order_month, custstate, region, GROUPING(order_month) = 1 AS all_months, GROUPING(custstate) = 1 AS all_states,
+       GROUPING(region) = 1 AS all_regions, COUNT(DISTINCT custorderid) AS n_orders,
+       CAST(SUM(quantity) AS BIGINT) AS units, CAST(SUM(list_value) AS DECIMAL(31,2)) AS list_value
+FROM f GROUP BY CUBE (order_month, custstate, region)
+"""

@@ -13,8 +13,10 @@ that readers open one table, however many batches there have been.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import delivery_days, full_name, mean_of, year_month
@@ -106,6 +108,29 @@ def current_totals(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/totals-{_stored_runs(spark, out)}")
 
 
+def keep_merged(
+    rows: DataFrame, merge: Callable[[DataFrame], DataFrame], out: str, checkpoint: str
+) -> None:
+    """Keep a stored table that ``merge`` makes of all rows of an append-only stream.
+
+    Each batch and the table of the run before are merged separately first, then together. So ``merge`` must
+    accept its own results and give the same, whichever rows were merged before. Folders and restarts are
+    those of ``keep_totals``, and ``current_totals`` reads the table.
+    """
+    spark = rows.sparkSession
+    run = _stored_runs(spark, out) + 1
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        merge(batch).write.mode("overwrite").parquet(f"{out}/changes-{run}/batch_id={batch_id}")
+
+    _run(spark, rows.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint)
+    if _exists(spark, f"{out}/changes-{run}"):
+        parts = spark.read.parquet(f"{out}/changes-{run}").drop("batch_id")
+        if run > 1:
+            parts = parts.unionByName(spark.read.parquet(f"{out}/totals-{run - 1}"))
+        merge(parts).write.mode("overwrite").parquet(f"{out}/totals-{run}")
+
+
 def append_rows(rows: DataFrame, out: str, checkpoint: str) -> None:
     """Append a stream's rows to Parquet files; the sink's log keeps it exactly once."""
     _run(rows.sparkSession, rows.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
@@ -207,3 +232,52 @@ def read_appended(spark: SparkSession, out: str, table: str | None = None) -> Da
     """Rows committed by an append stream (the sink's log hides files of failed attempts)."""
     df = spark.read.parquet(out)
     return df.select(*TABLES[table].column_names) if table else df
+
+
+# Units per month and product, from orders and lines that arrive apart.
+
+
+def update_product_units_by_month(spark: SparkSession, orders: str, lines: str, out: str, checkpoint: str) -> None:
+    """Match arriving orders and lines; either side waits in state, on disk, until the other comes.
+
+    Repeated orders count once, all lines count. Orders without a receipt date match nothing.
+    """
+    dated = read_arrivals(spark, orders, "customerorder").dropDuplicates(["custorderid"])
+    dated = dated.where("custorderrecddate IS NOT NULL").select("custorderid", year_month("custorderrecddate").alias("month"))
+    matched = read_arrivals(spark, lines, "customerorderitem").join(dated, "custorderid")
+    rows = matched.select("month", "prodid", F.col("quantity").cast("bigint").alias("units"))
+    keep_merged(rows, lambda x: x.groupBy("month", "prodid").agg(F.sum("units").alias("units")), out, checkpoint)
+
+
+# Spells of buying per customer.
+
+
+def merge_spells(spells: DataFrame, gap_days: int) -> DataFrame:
+    """Join a customer's spells that overlap or follow within ``gap_days``. One order is a spell of one day."""
+    sums = [F.sum("n_orders").alias("n_orders"), F.sum("total_payments").cast("decimal(20,2)").alias("total_payments")]
+    spells = spells.groupBy("custid", "spell_start", "spell_end").agg(*sums)
+    in_order = Window.partitionBy("custid").orderBy("spell_start", "spell_end")
+    reached = F.max("spell_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    spells = spells.withColumn("opens", F.coalesce(F.datediff("spell_start", reached) > gap_days, F.lit(True)))
+    spells = spells.withColumn("number", F.count_if("opens").over(in_order))
+    dates = [F.min("spell_start").alias("spell_start"), F.max("spell_end").alias("spell_end")]
+    return spells.groupBy("custid", "number").agg(*dates, *sums).drop("number")
+
+
+def update_customer_order_spells(
+    spark: SparkSession, source: str, out: str, checkpoint: str, gap_days: int = 30
+) -> None:
+    """Keep the longest runs of each customer's orders with at most ``gap_days`` days from one to the next.
+
+    No order is too late: it joins, lengthens or merges the stored spells around its date. Use the same
+    ``gap_days`` for every run on one table.
+    """
+    orders = read_arrivals(spark, source, "customerorder").dropDuplicates(["custorderid"])
+    orders = orders.where("custid IS NOT NULL AND custorderrecddate IS NOT NULL").select(
+        "custid",
+        F.col("custorderrecddate").alias("spell_start"),
+        F.col("custorderrecddate").alias("spell_end"),
+        F.lit(1).cast("bigint").alias("n_orders"),
+        F.col("custorderpayment").cast("decimal(20,2)").alias("total_payments"),
+    )
+    keep_merged(orders, lambda x: merge_spells(x, gap_days), out, checkpoint)

@@ -14,6 +14,9 @@ MODULES = [
     "ledgerline.operators.procurement",
     "ledgerline.operators.quality",
     "ledgerline.operators.hierarchy",
+    "ledgerline.operators.fulfilment",
+    "ledgerline.operators.payments",
+    "ledgerline.operators.matching",
 ]
 
 

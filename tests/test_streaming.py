@@ -2,12 +2,14 @@
 the same answer as the batch report over the whole table; re-running without new files
 changes nothing; re-sent copies are dropped."""
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.model import read_tables
+from ledgerline.model import frames_from_rows, read_tables
 from ledgerline.operators import procurement, products, sales
 from ledgerline.streaming import jobs
 
@@ -99,3 +101,38 @@ def test_state_is_kept_on_disk_and_the_session_unchanged(spark, tables, scratch)
     with open(os.path.join(ckpt, "offsets", "0")) as log:
         assert jobs.ON_DISK in log.read()
     assert spark.conf.get(jobs.STATE_STORE, None) == before
+
+
+def test_units_by_month_match_orders_and_lines_that_arrive_in_different_waves(spark, tables, scratch):
+    orders, lines, out, ckpt = (os.path.join(scratch, p) for p in ("orders", "lines", "out", "checkpoint"))
+    run = lambda: jobs.update_product_units_by_month(spark, orders, lines, out, ckpt)
+    waves = zip(
+        _land(tables["customerorder"], orders, "custorderid"),
+        _land(tables["customerorderitem"], lines, "prodid"),
+        strict=True,
+    )
+    for _ in waves:
+        run()
+    tables["customerorder"].limit(50).write.mode("append").parquet(orders)  # sent again
+    run()
+    month = F.date_format("custorderrecddate", "yyyy-MM").alias("month")
+    dated = tables["customerorder"].dropDuplicates(["custorderid"]).where("custorderrecddate IS NOT NULL").select("custorderid", month)
+    want = tables["customerorderitem"].join(dated, "custorderid").groupBy("month", "prodid").agg(F.sum("quantity"))
+    assert _rows(jobs.current_totals(spark, out)) == _rows(want)
+
+
+def test_late_orders_lengthen_and_join_spells(spark, scratch):
+    day = dt.date(2025, 1, 1)
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "checkpoint"))
+
+    def arrive(*orders):
+        found = [{"custorderid": i, "custid": c, "custorderrecddate": d if d is None else day + dt.timedelta(d), "custorderpayment": p and Decimal(p)} for i, c, d, p in orders]
+        frames_from_rows(spark, {"customerorder": found})["customerorder"].write.mode("append").parquet(landing)
+        jobs.update_customer_order_spells(spark, landing, out, ckpt, gap_days=10)
+        spells = jobs.current_totals(spark, out).collect()
+        return sorted((r["custid"], (r["spell_start"] - day).days, (r["spell_end"] - day).days, r["n_orders"], r["total_payments"]) for r in spells)
+
+    assert arrive((1, 1, 0, 5), (2, 1, 20, None), (3, 1, 31, 1), (4, None, 1, 1), (5, 1, None, 1)) == [(1, 0, 0, 1, 5), (1, 20, 20, 1, None), (1, 31, 31, 1, 1)]
+    # The first order again, one that joins the first two spells, and one of another customer.
+    assert arrive((1, 1, 0, 5), (6, 1, 10, 2), (7, 2, 3, 4)) == [(1, 0, 20, 3, 7), (1, 31, 31, 1, 1), (2, 3, 3, 1, 4)]
+    assert arrive((8, 1, 25, 1), (9, 1, 5, 1)) == [(1, 0, 31, 6, 10), (2, 3, 3, 1, 4)]
