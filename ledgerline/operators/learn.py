@@ -31,6 +31,7 @@ from ledgerline.operators.sales import distinct_orders
 from ledgerline.session import new_work_folder, shared_folder, stored
 
 HELD_OUT_PERCENT = 20
+UNKNOWN_DAYS = 30.0  # days to pay that are expected before any order has been paid
 METRICS_SCHEMA = T.StructType(
     [
         T.StructField("model", T.StringType()),
@@ -96,12 +97,15 @@ def payment_delay_model(t: Tables, seed: int = 42, smoothing: float = 20.0) -> D
 
     A customer's habit is its mean days to pay over training rows only, shrunk towards the
     overall mean by ``smoothing`` pseudo-orders; a training row's own label is left out of
-    its habit, and held-out rows never inform any feature.
+    its habit, and held-out rows never inform any feature. Without training or held-out rows there
+    is nothing to report.
     """
     # Every pass below (prior, habits, indexer, fit, evaluation) reads the features once built.
     data = payment_features(t).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = data.where(~held_out("custorderid", seed)), data.where(held_out("custorderid", seed))
-    overall = train.agg(F.avg("label")).first()[0] or 0.0
+    if train.isEmpty() or test.isEmpty():
+        return _metrics(data.sparkSession, [])
+    overall = train.agg(F.avg("label")).first()[0]
     habits = train.where(F.col("custid").isNotNull()).groupBy("custid").agg(
         F.sum("label").alias("h_sum"), F.count(F.lit(1)).alias("h_n")
     )
@@ -174,12 +178,14 @@ def late_delivery_classifier(t: Tables, seed: int = 42, smoothing: float = 20.0)
 
     Each supplier's late rate is learned from training rows only, without the row it describes,
     and smoothed towards the overall rate, so suppliers with few orders and unseen suppliers are
-    handled alike.
+    handled alike. Without training or held-out rows there is nothing to report.
     """
     # Every pass below (prior, rates, indexer, fit, evaluation) reads the features once built.
     data = delivery_features(t).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = data.where(~held_out("suporderid", seed)), data.where(held_out("suporderid", seed))
-    prior = train.agg(F.avg("label")).first()[0] or 0.0
+    if train.isEmpty() or test.isEmpty():
+        return _metrics(data.sparkSession, [])
+    prior = train.agg(F.avg("label")).first()[0]
     rates = train.where(F.col("supplierid").isNotNull()).groupBy("supplierid").agg(
         F.sum("label").alias("late"), F.count(F.lit(1)).alias("delivered")
     )
@@ -231,24 +237,28 @@ def _habit(df: DataFrame, habits: DataFrame, key: str, overall: float, smoothing
 
 
 def _fit_and_save(
-    train: DataFrame, key: str, order_key: str, inputs: list[str], estimator, folder: str, smoothing: float, seed: int
+    train: DataFrame, key: str, order_key: str, inputs: list[str], estimator, folder: str, smoothing: float, seed: int, guess: float
 ) -> None:
     """Fit on ``train`` (label and inputs) and save all that scoring needs, with its held-out error.
 
     ``folder`` gets the habits by ``key``, the overall mean, the fitted pipeline and a table of the
-    mean absolute and mean squared error on held-out rows, beside those of the overall mean.
+    mean absolute and mean squared error on held-out rows, beside those of the overall mean. If there is
+    nothing to learn from, only ``guess`` is saved, as the overall mean, and scores every row.
     """
     train = stored(train, "training")
     known, test = train.where(~held_out(order_key, seed)), train.where(held_out(order_key, seed))
-    overall = float(known.agg(F.avg("label")).first()[0] or 0.0)
+    found = known.agg(F.avg("label")).first()[0]
+    overall = guess if found is None else float(found)
     habits = known.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.sum("label").alias("h_sum"), F.count(F.lit(1)).alias("h_n")
     )
     habits.write.parquet(f"{folder}/habits")
     habits = train.sparkSession.read.parquet(f"{folder}/habits")
-    train.sparkSession.createDataFrame([(overall, smoothing)], "overall double, smoothing double").write.parquet(
-        f"{folder}/overall"
-    )
+    train.sparkSession.createDataFrame(
+        [(overall, smoothing, found is not None)], "overall double, smoothing double, learned boolean"
+    ).write.parquet(f"{folder}/overall")
+    if found is None:
+        return
     assembler = VectorAssembler(inputCols=["habit", *inputs], outputCol="features")
     rows = _habit(known.where(F.col(key).isNotNull()), habits, key, overall, smoothing, own=True)
     rows = rows.unionByName(_habit(known.where(F.col(key).isNull()), habits, key, overall, smoothing, own=False))
@@ -267,7 +277,9 @@ def _fit_and_save(
 def _score_saved(rows: DataFrame, key: str, folder: str) -> DataFrame:
     """``rows`` with the prediction of the model saved in ``folder`` as ``score``."""
     spark = rows.sparkSession
-    overall, smoothing = spark.read.parquet(f"{folder}/overall").first()
+    overall, smoothing, learned = spark.read.parquet(f"{folder}/overall").first()
+    if not learned:
+        return rows.withColumn("score", F.lit(overall))
     rows = _habit(rows, spark.read.parquet(f"{folder}/habits"), key, overall, smoothing, own=False)
     found = PipelineModel.load(f"{folder}/model").transform(rows)
     chance = vector_to_array("probability")[1] if "probability" in found.columns else F.col("prediction")
@@ -291,7 +303,7 @@ def score_unpaid_orders(
     inputs = ["amount", "season_a", "season_b"]
     _fit_and_save(
         paid.select("custorderid", "custid", pay_days().cast("double").alias("label"), "amount", *season),
-        "custid", "custorderid", inputs, LinearRegression(regParam=0.01), folder, smoothing, seed,
+        "custid", "custorderid", inputs, LinearRegression(regParam=0.01), folder, smoothing, seed, UNKNOWN_DAYS,
     )
     unpaid = orders.where(F.col("custorderpaymentrecd").isNull() | (F.col("custorderpaymentrecd") > today))
     scored = _score_saved(unpaid.select("*", *season), "custid", folder)
@@ -337,7 +349,7 @@ def score_open_purchase_orders(
     _fit_and_save(
         received.select("suporderid", "supplierid", late, "amount", "units"),
         "supplierid", "suporderid", ["amount", "units"],
-        LogisticRegression(regParam=0.001), folder, smoothing, seed,
+        LogisticRegression(regParam=0.001), folder, smoothing, seed, 0.5,
     )
     waiting = orders.where(F.col("suporderrecddate").isNull() | (F.col("suporderrecddate") > today))
     waiting = waiting.withColumn("days_open", F.datediff(today, "supordersenddate"))
@@ -386,6 +398,8 @@ def customer_segments(t: Tables, k: int = 4, as_of: str = "2025-12-31", seed: in
     base = rfm(t, as_of)
     shared_folder(base.sparkSession)
     base = base.checkpoint()
+    if base.isEmpty():
+        return base.withColumn("segment", F.lit(0))
     data = base.select(
         "custid",
         "recency_days",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.model import SPECS, Tables, TableSpec, folder_query, read_tables
-from ledgerline.session import new_work_folder
+from ledgerline.session import new_work_folder, stored
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -398,6 +398,7 @@ def duplicate_customer_candidates(t: Tables) -> DataFrame:
             normal_text("custemail").alias("e"),
         )
     )
+    keyed = stored(keyed, "normal-names")
     groups = (
         keyed.groupBy("f", "l", "e")
         .agg(F.min("custid").alias("group_id"), F.count(F.lit(1)).alias("group_size"))

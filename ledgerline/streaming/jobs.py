@@ -15,12 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import delivery_days, full_name, mean_of, year_month
 from ledgerline.model import TABLES
+from ledgerline.session import exists
 
 LATE_DAYS = 7
 
@@ -57,19 +57,9 @@ def _run(spark: SparkSession, writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("binaryFile").load(path).select("path").isEmpty()
-    except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
-    return True
-
-
 def _stored_runs(spark: SparkSession, out: str) -> int:
     """How many runs have stored their totals; doubling, then halving, needs few look-ups."""
-    finished = lambda n: _exists(spark, f"{out}/totals-{n}/_SUCCESS")
+    finished = lambda n: exists(spark, f"{out}/totals-{n}/_SUCCESS")
     step = 1
     while finished(step):
         step *= 2
@@ -93,7 +83,7 @@ def keep_totals(aggregated: DataFrame, keys: list[str], out: str, checkpoint: st
         changed.write.mode("overwrite").parquet(f"{out}/changes-{run}/batch_id={batch_id}")
 
     _run(spark, aggregated.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
-    if _exists(spark, f"{out}/changes-{run}"):
+    if exists(spark, f"{out}/changes-{run}"):
         log = spark.read.parquet(f"{out}/changes-{run}")
         if run > 1:
             before = spark.read.parquet(f"{out}/totals-{run - 1}")
@@ -124,7 +114,7 @@ def keep_merged(
         merge(batch).write.mode("overwrite").parquet(f"{out}/changes-{run}/batch_id={batch_id}")
 
     _run(spark, rows.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint)
-    if _exists(spark, f"{out}/changes-{run}"):
+    if exists(spark, f"{out}/changes-{run}"):
         parts = spark.read.parquet(f"{out}/changes-{run}").drop("batch_id")
         if run > 1:
             parts = parts.unionByName(spark.read.parquet(f"{out}/totals-{run - 1}"))

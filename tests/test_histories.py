@@ -1,4 +1,4 @@
-"""Hand-worked cases for unpaid shares, similar names, origin of goods, subtotals and the refreshed fact table.
+"""Hand-worked cases for unpaid shares, names, contacts, origin of goods, subtotals, restocking and stored histories.
 
 All rows are made up for the tests."""
 
@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.model import frames_from_rows
-from ledgerline.operators import fulfilment, matching, payments
-from ledgerline.plans import refresh
+from ledgerline.operators import contacts, fulfilment, matching, payments, restock
+from ledgerline.plans import prices, refresh
 
 
 def day(month, d):
@@ -150,3 +150,64 @@ def test_a_refresh_rewrites_only_the_months_that_changed(spark, scratch):
     stray.write.mode("append").partitionBy("order_month", "version").parquet(f"{scratch}/facts")
     assert rows(refresh.refresh_sales_fact(now, changed.limit(0), scratch)) == rows(found)
     assert rows(refresh.refresh_sales_fact(before, changed, scratch)) == rows(fulfilment.build_sales_fact(before, f"{scratch}/first"))
+
+
+def test_prices_have_a_period_for_each_unbroken_spell(spark, scratch):
+    def export(month, found):
+        items = [{"prodid": p, "prodlistprice": a and Decimal(a), "prodcostprice": b and Decimal(b)} for p, a, b in found]
+        prices.apply_prices(frames_from_rows(spark, {"product": items})["product"], day(month, 1), scratch)
+        return rows(prices.price_history(spark, scratch))
+
+    assert prices.price_history(spark, scratch).count() == 0
+    export(1, [(1, 5, 3), (2, None, 3), (3, 7, 7), (4, 1, 1)])
+    export(2, [(1, 6, 3), (2, None, 3), (4, 1, None), (5, 2, 2)])
+    found = export(3, [(1, 5, 3), (2, None, 3), (3, 7, 7), (4, 1, None), (5, 2, 2)])
+    assert found == [
+        (1, day(1, 1), day(2, 1), 5, 3),
+        (1, day(2, 1), day(3, 1), 6, 3),
+        (1, day(3, 1), None, 5, 3),
+        (2, day(1, 1), None, None, 3),
+        (3, day(1, 1), day(2, 1), 7, 7),
+        (3, day(3, 1), None, 7, 7),
+        (4, day(1, 1), day(2, 1), 1, 1),
+        (4, day(2, 1), None, 1, None),
+        (5, day(2, 1), None, 2, 2),
+    ]
+    assert export(3, [(1, 9, 9)]) == found
+    with pytest.raises(ValueError, match="too late"):
+        export(2, [(1, 9, 9)])
+
+
+def test_contacts_get_one_form_and_keep_it(spark, scratch):
+    raw = [("n.y.", " 12345-6789 ", "+1 (212) 555-0100", " Ana@X.ORG"), ("Calif.", "1234", "555-0100", "  "), (None, None, "11234567890", None), ("tx ", "12345-", "21234567890", "e\u0301@x")]
+    names = ("custstate", "custzip", "custphone", "custemail")
+    customers = [{"custid": i, **dict(zip(names, r, strict=True))} for i, r in enumerate(raw)]
+    make = lambda found: frames_from_rows(spark, {"customer_account": found, "supplier_account": [{"supplierid": 7, "supplierstate": "ca"}], "employee": []})
+    found = rows(contacts.standardise_contacts(make(customers), f"{scratch}/invalid"))
+    assert found == [
+        ("customer", 0, "NY", "12345", "(212)555-0100", "ana@x.org"),
+        ("customer", 1, None, None, None, None),
+        ("customer", 2, None, None, "(123)456-7890", None),
+        ("customer", 3, "TX", None, None, "\u00e9@x"),
+        ("supplier", 7, "CA", None, None, None),
+    ]
+    invalid = spark.read.parquet(f"{scratch}/invalid").where("party_id = 1").select("column", "value")
+    assert rows(invalid) == [("email", "  "), ("phone", "555-0100"), ("state", "Calif."), ("zip", "1234")]
+    again = [{"custid": r[1], **dict(zip(names, r[2:], strict=True))} for r in found if r[0] == "customer"]
+    assert rows(contacts.standardise_contacts(make(again), f"{scratch}/again")) == found
+
+
+def test_drafts_cover_what_is_short_after_deliveries_and_debts(spark, scratch):
+    product = lambda i, stock, level, cost, supplier: {"prodid": i, "prodonhand": stock, "prodreorder": level, "prodcostprice": cost and Decimal(cost), "supplierid": supplier}
+    t = frames_from_rows(
+        spark,
+        {
+            "product": [product(1, 5, 10, "2.50", 1), product(2, 9, 10, None, 1), product(3, 10, 10, 1, 2), product(4, None, 5, 1, 2), product(5, 0, 4, 1, None)],
+            "supplierorder": [{"suporderid": 1}, {"suporderid": 2, "suporderrecddate": day(1, 1)}],
+            "supplierorderitem": [{"suporderid": o, "prodid": p, "quantity": q} for o, p, q in ((1, 1, 4), (1, 1, 4), (2, 1, 50), (8, 1, 50), (1, 5, 9))],
+            "customerorder": [{"custorderid": 1}, {"custorderid": 1}, {"custorderid": 2, "custordershipdate": day(1, 1)}],
+            "customerorderitem": [{"custorderid": o, "prodid": p, "quantity": q} for o, p, q in ((1, 1, 3), (1, 1, 3), (2, 1, 9), (9, 1, 9), (1, 3, -2), (1, 2, 1), (1, 2, 2))],
+        },
+    )
+    assert rows(restock.draft_purchase_orders(t, scratch)) == [(1, 1, 4, 3, 6, 4, Decimal(10)), (1, 2, 0, 0, 9, 1, None)]
+    assert rows(spark.read.parquet(f"{scratch}/orders")) == [(1, 2, Decimal(10))]

@@ -164,3 +164,22 @@ def test_forecast_matches_a_brute_force_trend(spark):
     assert set(got) == set(want)
     for k in want:
         assert got[k] == pytest.approx(want[k], abs=1e-9), k
+
+
+def test_nothing_to_learn_from_gives_no_rows_or_a_plain_guess(spark, scratch):
+    names = ("customer_account", "customerorder", "supplier_account", "supplierorder", "supplierorderitem")
+    none = frames_from_rows(spark, {n: [] for n in names})
+    for query in (learn.payment_delay_model, learn.late_delivery_classifier, learn.customer_segments):
+        assert query(none).count() == 0
+    assert learn.score_unpaid_orders(none, f"{scratch}/a").count() == 0
+    assert learn.score_open_purchase_orders(none, f"{scratch}/b").count() == 0
+
+    day = dt.date(2025, 12, 20)
+    t = none.replace(**dict(frames_from_rows(spark, {
+        "customerorder": [{"custorderid": 1, "custid": 1, "custorderrecddate": day}],
+        "supplierorder": [{"suporderid": 1, "supplierid": 1, "supordersenddate": dt.date(2025, 12, 30)}],
+    })))
+    (order,) = learn.score_unpaid_orders(t, f"{scratch}/c").collect()
+    assert order["expected_payment_date"] == day + dt.timedelta(learn.UNKNOWN_DAYS)
+    (order,) = learn.score_open_purchase_orders(t, f"{scratch}/d").collect()
+    assert order["late_probability"] == 0.5

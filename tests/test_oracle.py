@@ -17,6 +17,8 @@ MODULES = [
     "ledgerline.operators.fulfilment",
     "ledgerline.operators.payments",
     "ledgerline.operators.matching",
+    "ledgerline.operators.contacts",
+    "ledgerline.operators.restock",
 ]
 
 
