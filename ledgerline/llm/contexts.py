@@ -1,8 +1,9 @@
 """Byte models: for each group of texts, how likely every byte is after the bytes before it.
 
-Runs of four bytes are counted over all texts. A context of one to three bytes is a node of the
-model if it makes up at least one part in 4,096 of all bytes, so there are at most 4,096 nodes
-an order, however large the corpus is; elsewhere the longest shorter context answers.
+Runs of four bytes are counted over all texts. A context of one to three bytes is a node of a group's
+model if it makes up at least one part in 4,096 of the group's own bytes. So small groups are modelled
+as closely as large ones, and each has at most 4,096 nodes an order, however large the corpus is.
+Elsewhere the longest shorter context answers.
 """
 
 from __future__ import annotations
@@ -85,65 +86,73 @@ def count_runs(spark: SparkSession, texts: DataFrame) -> DataFrame:
 
 
 def nodes(runs: DataFrame, types: bool = False) -> pa.Table:
-    """(name, size, code, n) for the followers of every node, by context size.
+    """(name, size, code, n) for the followers of every node of each name, by context size.
 
     With ``types``, contexts shorter than the longest count the distinct bytes seen before them
     instead of their occurrences. The size bound on nodes bounds the table.
     """
     result, level = None, runs
+    totals = runs.groupBy("name").agg(F.sum("n").alias("total"))
     for size in range(ORDER, -1, -1):
         if size < ORDER:
             short = F.col("code").bitwiseAND((1 << 8 * (size + 1)) - 1)
             level = level.groupBy("name", short.alias("code")).agg((F.count("*") if types else F.sum("n")).alias("n"))
         context = F.shiftright(runs["code"], 8).bitwiseAND((1 << 8 * size) - 1)
-        common = runs.groupBy(context.alias("context")).agg(F.sum("n").alias("all"))
-        total = runs.agg(F.sum("n")).first()[0] or 0
-        common = common.where(F.col("all") * RAREST >= total).select("context")
-        kept = level.join(common, F.shiftright("code", 8) == F.col("context"), "left_semi")
+        common = runs.groupBy("name", context.alias("context")).agg(F.sum("n").alias("all")).join(totals, "name")
+        common = common.where(F.col("all") * RAREST >= F.col("total")).select("name", "context")
+        kept = level.withColumn("context", F.shiftright("code", 8)).join(common, ["name", "context"], "left_semi")
         kept = kept.select("name", F.lit(size).alias("size"), "code", "n")
         result = kept if result is None else result.unionAll(kept)
     return result.toArrow()
 
 
 class Model:
-    """Code lengths in bits of each byte after each node, one column for each name."""
+    """Code lengths in bits of each byte after each node, in a table of its own for each name."""
 
-    def __init__(self, table: pa.Table, smooth: Callable[[np.ndarray, np.ndarray, int], np.ndarray]):
-        """``smooth(counts, shorter, size)`` gives probabilities from follower counts by name, node
-        and byte, and from the probabilities of the next shorter context."""
+    def __init__(self, table: pa.Table, smooth: Callable[[np.ndarray, np.ndarray], np.ndarray]):
+        """``smooth(counts, shorter)`` gives probabilities from follower counts by node and byte, and from
+        the probabilities of the next shorter context."""
         column = lambda c: table[c].to_numpy()
         self.names = sorted(set(table["name"].to_pylist()))
         owner = np.searchsorted(np.array(self.names, dtype=object), column("name")) if self.names else np.zeros(0, int)
-        self.state = np.zeros(1 << 24, np.uint16)
+        size, code, n = column("size"), column("code"), column("n")
+        contexts = [np.unique(code[size == k] >> 8) for k in range(ORDER + 1)]
+        starts = np.cumsum([0, *map(len, contexts)])
+        self.state = np.zeros(1 << 24, np.min_scalar_type(int(starts[-1])))
         place = self.state.reshape(256, 256, 256)
-        shorter = np.full((len(self.names), 1, 256), 1 / 256)
-        levels, before, used = [], np.zeros(1, np.int64), 0
-        for size in range(ORDER + 1):
-            rows = column("size") == size
-            code, n = column("code")[rows], column("n")[rows]
-            contexts = np.unique(code >> 8)
-            counts = np.zeros((len(self.names), len(contexts), 256))
-            counts[owner[rows], np.searchsorted(contexts, code >> 8), code & 255] = n
-            suffix = np.searchsorted(before, contexts & ((1 << 8 * max(0, size - 1)) - 1)) if size else np.zeros(len(contexts), int)
-            shorter = smooth(counts, shorter[:, suffix], size)
-            levels.append(shorter)
-            numbers = np.arange(used, used + len(contexts))
-            if size == 1:
-                place[:, :, contexts] = numbers
-            elif size == 2:
-                place[:, contexts >> 8, contexts & 255] = numbers
-            elif size == 3:
-                self.state[contexts] = numbers
-            before, used = contexts, used + len(contexts)
-        self.bits = -np.log2(np.concatenate(levels, axis=1)).astype(np.float32).reshape(len(self.names), used * 256)
+        for k, found in enumerate(contexts):
+            numbers = np.arange(starts[k], starts[k + 1])
+            if k == 1:
+                place[:, :, found] = numbers
+            elif k == 2:
+                place[:, found >> 8, found & 255] = numbers
+            elif k == 3:
+                self.state[found] = numbers
+
+        self.rows: list[np.ndarray] = []  # for each name, the row of its table that answers for each node of any name
+        self.bits: list[np.ndarray] = []
+        for name in range(len(self.names)):
+            rows, levels, used = np.zeros(starts[-1], np.int32), [np.full((1, 256), 1 / 256)], 1
+            for k, found in enumerate(contexts):
+                mine = (owner == name) & (size == k)
+                own = np.unique(code[mine] >> 8)
+                suffix = lambda c: starts[k - 1] + np.searchsorted(contexts[k - 1], c & ((1 << 8 * (k - 1)) - 1)) if k else c * 0
+                counts = np.zeros((len(own), 256))
+                counts[np.searchsorted(own, code[mine] >> 8), code[mine] & 255] = n[mine]
+                if k:
+                    rows[starts[k] : starts[k + 1]] = rows[suffix(found)]
+                levels.append(smooth(counts, np.concatenate(levels)[rows[suffix(own)]]))
+                rows[starts[k] + np.searchsorted(found, own)] = np.arange(used, used + len(own))
+                used += len(own)
+            self.rows.append(rows * 256)
+            self.bits.append(-np.log2(np.concatenate(levels)).astype(np.float32).ravel())
 
     def lengths(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
         """Bits that each text takes (rows) under each name's model (columns)."""
         out = np.zeros((len(offsets) - 1, len(self.names)))
         full = np.diff(offsets) > 0
         if full.any():
-            code = _codes(offsets, data)
-            at = self.state[code >> np.uint32(8)].astype(np.int32) * 256 + data
-            for k, bits in enumerate(self.bits):
-                out[full, k] = np.add.reduceat(bits[at], offsets[:-1][full], dtype=np.float64)
+            node = self.state[_codes(offsets, data) >> np.uint32(8)]
+            for k, (rows, bits) in enumerate(zip(self.rows, self.bits, strict=True)):
+                out[full, k] = np.add.reduceat(bits[rows[node] + data], offsets[:-1][full], dtype=np.float64)
         return out

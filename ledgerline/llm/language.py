@@ -16,17 +16,14 @@ from ledgerline.llm.work import table
 UNKNOWN = "und"
 
 
-def escaping(counts: np.ndarray, shorter: np.ndarray, size: int) -> np.ndarray:
+def escaping(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     """Probabilities with escapes: a byte not seen after a context is left to the next shorter one.
 
-    The escape takes as many parts as the context has different followers. A context that a
-    language never showed escapes at no cost.
+    The escape takes as many parts as the context has different followers.
     """
-    total = counts.sum(axis=2, keepdims=True)
-    kinds = (counts > 0).sum(axis=2, keepdims=True)
-    parts = np.maximum(total + kinds, 1)
-    escape = np.where(total > 0, kinds / parts, 1.0)
-    return np.where(counts > 0, counts / parts, escape * shorter)
+    kinds = (counts > 0).sum(axis=1, keepdims=True)
+    parts = counts.sum(axis=1, keepdims=True) + kinds
+    return np.where(counts > 0, counts / parts, kinds / parts * shorter)
 
 
 def _predict(learned: pa.Table):

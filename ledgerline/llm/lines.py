@@ -85,10 +85,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, run: int = 2, word
     """``docs`` with new texts, from which later copies of repeated line runs are gone.
 
     A run counts as repeated if ``run`` or more consecutive lines, blank ones aside, occur at more
-    than one place. With ``words``, so does a single line of at least that many words. Suffixes of the line sequences that agree in their first ``run`` lines have
-    equal ranks; each such interval of the suffix array keeps the copy in the smallest ``doc_id``
-    (the first one there) and deletes the others. Copies that continue alike overlap, so runs go
-    as a whole, whatever their length.
+    than one place. With ``words``, so does a single line of at least that many words. Suffixes of the line
+    sequences that agree in their first ``run`` lines have equal ranks; each such interval of the suffix
+    array keeps the copy in the smallest ``doc_id`` (the first one there) and deletes the others, but for
+    lines that the copy it keeps has too. Copies that continue alike overlap, so runs go as a whole,
+    whatever their length.
 
     All rows stay, even those left without lines, and so do null and empty texts. Rows that repeat
     a ``doc_id`` count as one document. Other columns are returned as they are, but for ``n_chars``,
@@ -98,20 +99,24 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, run: int = 2, word
     if words is not None:
         ranked = ranked.unionAll(_long_lines(docs, words))
     ranked = stored(spark, ranked, "line-suffixes")
-    place = F.struct("doc_id", "first")
+    place = F.struct("doc_id", "first", "last")
     intervals = ranked.groupBy("rank").agg(F.min(place).alias("kept"), F.max(place).alias("end")).where("kept < end")
     intervals = stored(spark, intervals.select("rank", "kept"), "line-intervals")
     later = ranked.join(intervals, "rank").where(place != F.col("kept"))
+    overlaps = (F.col("doc_id") == F.col("kept.doc_id")) & (F.col("first") <= F.col("kept.last"))
+    later = later.withColumn("first", F.when(overlaps, F.col("kept.last") + 1).otherwise(F.col("first"))).where("first <= last")
     spans = later.groupBy(F.col("doc_id").alias("cut_id")).agg(
         F.flatten(F.collect_set(F.array("first", "last"))).alias("spans")
     )
     spans = stored(spark, spans, "line-spans")
     held = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
     spans = F.broadcast(spans) if held <= MOST_SPREAD else spans
-    cut = docs.join(spans, F.col("doc_id") == F.col("cut_id"), "left").withColumn("text", _without("text", "spans"))
+    cut = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")).join(spans, F.col("doc_id") == F.col("cut_id"), "left")
+    cut = cut.select("row", _without("text", "spans").alias("text"))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return cut.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -106,11 +106,8 @@ def mix_sources(
     place, cut = F.struct(rank.alias("rank"), F.col("doc_id")), F.struct("cut.rank", "cut.doc_id")
     drawn = F.when(place < cut, F.col("size")).when(place == cut, F.least("cut.left", "size")).otherwise(F.lit(0))
     taken = F.when(F.col("size") > 0, F.col("whole") * F.col("size") + drawn).otherwise(F.lit(0))
-    return (
-        docs.withColumn("size", size)
-        .join(plan, same)
-        .select(*docs.columns, "size", "source_size", "target", taken.cast("bigint").alias("taken"))
-    )
+    rows = docs.select("doc_id", "source", size.alias("size"), F.struct(*docs.columns).alias("row"))
+    return rows.join(plan, same).select("row.*", "size", "source_size", "target", taken.cast("bigint").alias("taken"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
