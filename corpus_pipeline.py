@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.llm.decontaminate import find_leaks
 from ledgerline.llm.lines import LONG_LINE, drop_repeated_lines
@@ -14,8 +13,8 @@ from ledgerline.llm.work import light, stored, table
 
 
 def _without(spark: SparkSession, docs: DataFrame, ids: DataFrame) -> DataFrame:
-    ids = light(stored(spark, ids.select(F.col("doc_id").alias("id")).distinct(), "dropped"))
-    return docs.join(ids, F.col("doc_id") == F.col("id"), "left_anti")
+    ids = light(stored(spark, ids.select("doc_id").distinct(), "dropped"))
+    return docs.join(ids, "doc_id", "left_anti")
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
