@@ -13,6 +13,7 @@ from ledgerline.llm.grams import mixed, pieces, powers, words
 from ledgerline.llm.work import stored, table
 
 BLOCK_CHARS = 4_000_000
+PAIRS = 1 << 20  # pairs of equal runs looked at together
 FOUND = "doc_id bigint, item_id bigint, item_words bigint, covered_words bigint, coverage double"
 
 
@@ -34,27 +35,40 @@ def _seeds(word: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.
     return mixed(run[inside]), start[inside]
 
 
-def tiles(left: np.ndarray, right: np.ndarray, size: int) -> int:
-    """Words of the right text that greedy tiling covers, given where equal runs of ``size`` words start.
+def _neighbours(run: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs one word earlier and one word later in the same text, 0 where there is none."""
+    same = owner[1:] == owner[:-1]
+    none = np.zeros(min(1, len(run)), np.uint64)
+    return np.concatenate([none, np.where(same, run[:-1], 0)]), np.concatenate([np.where(same, run[1:], 0), none])
 
-    Equal runs that follow each other on both sides form one match. The longest match is marked
-    first, then the longest that touches no marked word on either side, and so on.
+
+def tiles(left: np.ndarray, right: np.ndarray, length: np.ndarray, size: int) -> int:
+    """Words of the right text that greedy tiling covers, given where its matches with the left one start.
+
+    The longest match is marked first, then the longest part of a match that touches no marked word on
+    either side, and so on, down to ``size`` words.
     """
     covered = 0
     while len(left):
-        order = np.lexsort((left, left - right))
-        left, right = left[order], right[order]
-        breaks = np.flatnonzero((np.diff(left - right) != 0) | (np.diff(left) != 1)) + 1
-        starts = np.concatenate([[0], breaks])
-        lengths = np.diff(starts, append=len(left))
-        longest = int(lengths.argmax())
-        a, b, n = left[starts[longest]], right[starts[longest]], int(lengths[longest]) + size - 1
-        covered += n
-        free = ((left + size <= a) | (left >= a + n)) & ((right + size <= b) | (right >= b + n))
-        left, right = left[free], right[free]
+        longest = np.flatnonzero(length == length.max())
+        first = longest[np.lexsort((left[longest], (left - right)[longest]))[0]]
+        a, b, n = left[first], right[first], length[first]
+        covered += int(n)
+        marks = np.sort([a - left, b - right], axis=0)
+        begins = np.maximum([np.zeros_like(left), marks[0] + n, marks[1] + n], 0)
+        ends = np.minimum([marks[0], marks[1], length], length)
+        free = ends - begins >= size
+        shift = lambda x: (x + begins)[free]
+        left, right, length = shift(left), shift(right), (ends - begins)[free]
     return covered
 
 
+def _joined(runs: list[np.ndarray]) -> np.ndarray:
+    """Rows (pair, diagonal, start) of several blocks in order."""
+    rows = np.concatenate([np.zeros((3, 0), np.int64), *runs], axis=1)
+    return rows[:, np.lexsort(rows[::-1])]
+
+
 def _match(items: pa.Table, size: int, least: float):
     item_ids = items["item_id"].to_numpy()
     none = np.zeros(0, np.int64)
@@ -68,8 +82,9 @@ def _match(items: pa.Table, size: int, least: float):
         owners.append(owner + row)
         places.append(start - at[owner])
     seed, owner, place = (np.concatenate(x) for x in (hashes, owners, places))
+    before, after = _neighbours(seed, owner)
     order = np.argsort(seed, kind="stable")
-    seed, owner, place = seed[order], owner[order], place[order]
+    seed, owner, place, before, after = (x[order] for x in (seed, owner, place, before, after))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,22 +92,28 @@ def _match(items: pa.Table, size: int, least: float):
             for row, offsets, data in pieces(batch.column("text")):
                 word, at = words(offsets, data)
                 own, start = _seeds(word, at, size)
+                text = np.searchsorted(at, start, side="right") - 1
+                earlier, later = _neighbours(own, text)
                 low = np.searchsorted(seed, own)
                 hit = np.flatnonzero(seed[np.minimum(low, len(seed) - 1)] == own) if len(seed) else low[:0]
-                low, high = low[hit], np.searchsorted(seed, own[hit], side="right")
-                many = high - low
-                left = np.repeat(start[hit], many)
-                slot = np.repeat(low - np.cumsum(many) + many, many) + np.arange(len(left))
-                doc = np.searchsorted(at, left, side="right") - 1
-                pair = doc * len(items) + owner[slot]
-                order = np.argsort(pair, kind="stable")
-                for group in np.split(order, np.flatnonzero(np.diff(pair[order])) + 1) if len(order) else []:
-                    item = int(owner[slot[group[0]]])
-                    covered = tiles(left[group], place[slot[group]], size)
+                low, many = low[hit], np.searchsorted(seed, own[hit], side="right") - low[hit]
+                # Only the ends of matches are kept of each block, however often a word repeats on both sides.
+                firsts, lasts = [], []
+                for block in np.split(np.arange(len(hit)), np.flatnonzero(np.diff(np.cumsum(many) // PAIRS)) + 1):
+                    here = np.repeat(hit[block], many[block])
+                    slot = np.arange(len(here)) + np.repeat(low[block] - np.cumsum(many[block]) + many[block], many[block])
+                    found = np.stack([text[here] * len(items) + owner[slot], start[here] - place[slot], start[here]])
+                    firsts.append(found[:, (earlier[here] != before[slot]) | (earlier[here] == 0)])
+                    lasts.append(found[:, (later[here] != after[slot]) | (later[here] == 0)])
+                pair, diagonal, left = _joined(firsts)
+                length = _joined(lasts)[2] - left + size
+                for group in np.split(np.arange(len(pair)), np.flatnonzero(np.diff(pair)) + 1) if len(pair) else []:
+                    doc, item = divmod(int(pair[group[0]]), len(items))
+                    covered = tiles(left[group], (left - diagonal)[group], length[group], size)
                     if covered >= least * lengths[item]:
                         rows.append(
                             {
-                                "doc_id": batch.column("doc_id")[row + int(doc[group[0]])].as_py(),
+                                "doc_id": batch.column("doc_id")[row + doc].as_py(),
                                 "item_id": int(item_ids[item]),
                                 "item_words": int(lengths[item]),
                                 "covered_words": covered,
