@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,34 @@ ALPHABETS = {
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 BINS = 7
-SPAN = "struct<start:bigint,kind:int,end:bigint,hit:string>"
+BLOCK = 256
+
+
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed only once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _before(lengths: Column) -> Column:
+    """For each element of an array, the sum of those before it.
+
+    Whole blocks are summed first, so that an element adds up only its own block.
+    """
+    total = lambda part: F.aggregate(part, F.lit(0).cast("bigint"), lambda s, x: s + x)
+
+    def summed(lengths: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(lengths) + 1, F.lit(BLOCK))
+        blocks = F.transform(starts, lambda at: total(F.slice(lengths, at, BLOCK)))
+        earlier = _with(blocks, lambda b: F.transform(b, lambda _, i: total(F.slice(b, F.lit(1), i))))
+        return _with(
+            earlier,
+            lambda e: F.transform(
+                lengths,
+                lambda _, i: F.get(e, F.floor(i / BLOCK).cast("int")) + total(F.slice(lengths, i - i % BLOCK + 1, i % BLOCK)),
+            ),
+        )
+
+    return _with(lengths, summed)
 
 
 def _spans(text: Column, pattern: str, kind: str) -> Column:
@@ -33,20 +62,20 @@ def _spans(text: Column, pattern: str, kind: str) -> Column:
     pieces = F.zip_with(
         F.split(text, pattern, -1),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("hit")),
+        lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.coalesce(F.length(hit), F.lit(0)).alias("long"), hit.alias("hit")),
     )
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
 
-    def step(state: Column, piece: Column) -> Column:
-        begin = state["at"] + piece["gap"]
-        end = begin + F.coalesce(F.length(piece["hit"]), F.lit(0))
-        span = F.struct(
-            begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), piece["hit"].alias("hit")
+    def span(piece: Column, before: Column) -> Column:
+        start = before + piece["gap"]
+        return F.struct(
+            start.alias("start"),
+            F.lit(KINDS.index(kind)).alias("kind"),
+            (start + piece["long"]).alias("end"),
+            piece["hit"].alias("hit"),
         )
-        found = F.when(piece["hit"].isNull(), state["found"]).otherwise(F.array_append(state["found"], span))
-        return F.struct(end.alias("at"), found.alias("found"))
 
-    return F.aggregate(pieces, start, step, lambda state: state["found"])
+    placed = lambda p: F.zip_with(p, _before(F.transform(p, lambda x: x["gap"] + x["long"])), span)
+    return F.filter(_with(pieces, placed), lambda s: s["hit"].isNotNull())
 
 
 def _encoding(token: Column) -> Column:

@@ -31,9 +31,9 @@ RECORD = (
 def _record(date: str) -> Column:
     """The text of one WARC record, without the two line ends that close it."""
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
-    page = lambda c: F.concat(F.lit("<urn:page:"), c, F.lit(">"))
+    page = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
     uri = F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20")
-    revisit = F.col("first_id") != F.col("page_id")
+    revisit = ~F.col("first_id").eqNullSafe(F.col("page_id"))
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"),
         line("Content-Length", F.col("payload_bytes")),
@@ -84,7 +84,7 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str, date: str
 
     A page whose payload of 100 or more bytes equals that of a page with a smaller id becomes a
     revisit of the one with the smallest id. A null html is an empty payload; a null url gives a
-    record without a target address. The writer ends each record with the two line ends that
+    record without a target address, a null page_id one without a number. The writer ends each record with the two line ends that
     the format asks for, and makes it a gzip member of its own, so damage to one leaves the others.
     """
     payload = F.coalesce("html", F.lit(""))
