@@ -89,11 +89,12 @@ def _encoding(token: Column) -> Column:
     )
 
 
-def _codes(token: Column, alphabet: str) -> Column:
-    return F.transform(F.split(token, ""), lambda c: F.instr(F.lit(alphabet), c) - 1)
+def _randomness(token: Column, alphabet: str) -> Column:
+    codes = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(alphabet), c) - 1)
+    return _with(codes, lambda codes: _p_value(codes, len(alphabet)))
 
 
-def _randomness(codes: Column, size: int) -> Column:
+def _p_value(codes: Column, size: int) -> Column:
     """P-value of a token's codes under "drawn evenly from an alphabet of this size".
 
     Three tests that are independent under that assumption add up to one chi-squared
@@ -101,12 +102,16 @@ def _randomness(codes: Column, size: int) -> Column:
     and below its middle (1), and serial correlation at a distance of two (1).
     """
     n = F.size(codes)
-    bins = F.transform(codes, lambda c: F.floor(c * BINS / size))
-    even = F.lit(0.0)
-    for b in range(BINS):
-        share = len([c for c in range(size) if c * BINS // size == b]) / size
-        gap = n - F.size(F.array_remove(bins, b)) - n * share
-        even = even + gap * gap / (n * share)
+
+    def evenness(bins: Column) -> Column:
+        total = F.lit(0.0)
+        for b in range(BINS):
+            share = len([c for c in range(size) if c * BINS // size == b]) / size
+            gap = F.size(bins) - F.size(F.array_remove(bins, b)) - F.size(bins) * share
+            total = total + gap * gap / (F.size(bins) * share)
+        return total
+
+    even = _with(F.transform(codes, lambda c: F.floor(c * BINS / size)), evenness)
     changes = F.size(
         F.filter(
             F.zip_with(codes, F.slice(codes, 2, n), lambda a, b: (a * 2 >= size) != (b * 2 >= size)), lambda x: x
@@ -117,19 +122,27 @@ def _randomness(codes: Column, size: int) -> Column:
     products = F.zip_with(codes, F.slice(codes, 3, n), lambda a, b: (a - middle) * (b - middle))
     total = F.aggregate(products, F.lit(0.0), lambda s, x: s + F.coalesce(x, F.lit(0.0)))
     serial = total / (variance * F.sqrt(n - 2))
-    half = (even + runs * runs + serial * serial) / 2
-    return F.exp(-half) * (1 + half + half * half / 2 + half * half * half / 6)
+    return _with(
+        (even + F.pow(runs, F.lit(2)) + F.pow(serial, F.lit(2))) / 2,
+        lambda half: F.exp(-half) * (1 + half + half * half / 2 + half * half * half / 6),
+    )
 
 
 def _tested(token: Column) -> Column:
-    """Struct (band, p) of a token: its encoding with its length band, and its p-value."""
-    encoding = _encoding(token)
+    """Struct (band, p) of a token: its encoding with its length band, and its p-value.
+
+    The p-value is null for a token without an encoding.
+    """
     band = F.least(F.floor(F.log2(F.length(token) / 24.0)), F.lit(4)).cast("string")
-    p = None
-    for name, alphabet in ALPHABETS.items():
-        plain = F.lower(token) if name == "hex" else F.translate(token, "-_", "+/")
-        p = (F if p is None else p).when(encoding == name, _randomness(_codes(plain, alphabet), len(alphabet)))
-    return F.struct(F.concat_ws("/", encoding, band).alias("band"), p.alias("p"))
+
+    def result(encoding: Column) -> Column:
+        p = None
+        for name, alphabet in ALPHABETS.items():
+            plain = F.lower(token) if name == "hex" else F.translate(token, "-_", "+/")
+            p = (F if p is None else p).when(encoding == name, _randomness(plain, alphabet))
+        return F.struct(F.concat_ws("/", encoding, band).alias("band"), p.alias("p"))
+
+    return _with(_encoding(token), result)
 
 
 def _cutoffs(tested: DataFrame, rate: float) -> dict[str, float]:
@@ -176,7 +189,10 @@ def find_secrets(spark: SparkSession, docs: DataFrame, rate: float = 0.05) -> Da
     text = F.coalesce("text", F.lit(""))
     value = lambda s: F.length(F.regexp_extract(s["hit"], ASSIGN, 1)) >= 12
     bare = lambda spans: F.transform(spans, lambda s: s.dropFields("hit"))
-    tokens = F.filter(_spans(text, TOKEN, "random"), lambda s: _encoding(s["hit"]).isNotNull())
+    tokens = F.transform(
+        _spans(text, TOKEN, "random"),
+        lambda s: F.struct(s.dropFields("hit").alias("span"), _tested(s["hit"]).alias("test")),
+    )
     found = stored(
         spark,
         docs.select(
@@ -184,9 +200,7 @@ def find_secrets(spark: SparkSession, docs: DataFrame, rate: float = 0.05) -> Da
             bare(F.filter(_spans(text, ASSIGN, "assign"), value)).alias("assign"),
             bare(_spans(text, ACCESS, "access")).alias("access"),
             bare(_spans(text, HEX, "hex")).alias("hex"),
-            F.transform(
-                tokens, lambda s: F.struct(s.dropFields("hit").alias("span"), _tested(s["hit"]).alias("test"))
-            ).alias("tokens"),
+            F.filter(tokens, lambda t: t["test"]["p"].isNotNull()).alias("tokens"),
         ),
         "secrets",
     )
