@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -36,6 +36,11 @@ def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
     return pd.Series([cut(t, s) for t, s in zip(texts, spans, strict=True)], dtype=object)
 
 
+def _digest(*parts: Column) -> Column:
+    """128 bits that stand for a line or for two ranks in a row, so that different ones do not meet even among 10 ** 15."""
+    return F.unhex(F.md5(F.concat(*parts)))
+
+
 def _ranked(docs: DataFrame, run: int) -> DataFrame:
     """(doc_id, first, last, rank) of every suffix of a document's lines, ranked by its first ``run`` lines.
 
@@ -45,7 +50,7 @@ def _ranked(docs: DataFrame, run: int) -> DataFrame:
     """
     numbered = F.transform(
         F.split("text", "\n"),
-        lambda line, i: F.struct(i.alias("first"), i.alias("last"), F.xxhash64(line).alias("rank"), (F.trim(line) != "").alias("full")),
+        lambda line, i: F.struct(i.alias("first"), i.alias("last"), _digest(line).alias("rank"), (F.trim(line) != "").alias("full")),
     )
     suffixes = docs.select("doc_id", F.filter(numbered, lambda s: s["full"]).alias("s"))
 
@@ -57,7 +62,7 @@ def _ranked(docs: DataFrame, run: int) -> DataFrame:
             lambda a, b: F.struct(
                 a["first"].alias("first"),
                 b["last"].alias("last"),
-                F.xxhash64(a["rank"], b["rank"]).alias("rank"),
+                _digest(a["rank"], b["rank"]).alias("rank"),
                 b.isNotNull().alias("full"),
             ),
         )
@@ -78,7 +83,7 @@ def _long_lines(docs: DataFrame, words: int) -> DataFrame:
         numbered, lambda s: (F.length(s["line"]) >= 2 * words - 1) & (F.regexp_count(s["line"], F.lit(WORD)) >= words)
     )
     found = docs.select("doc_id", F.explode(long).alias("s"))
-    return found.select("doc_id", F.col("s.at").alias("first"), F.col("s.at").alias("last"), F.xxhash64("s.line").alias("rank"))
+    return found.select("doc_id", F.col("s.at").alias("first"), F.col("s.at").alias("last"), _digest(F.col("s.line")).alias("rank"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, run: int = 2, words: int | None = None) -> DataFrame:
