@@ -1,8 +1,9 @@
-"""Exact duplicates, found by exchanging compressed fingerprints before any text is moved.
+"""Exact duplicates, found by exchanging compressed fingerprints before any digest is moved.
 
 Each task sorts the fingerprints of its texts and sends them to the owners of their ranges, as
 Golomb-coded gaps of a few bits each. An owner answers with a bitmap of the fingerprints that came
-more than once. Only texts whose bit is set are then shuffled and compared byte by byte.
+more than once. Only the SHA-256 digests of texts whose bit is set are then shuffled and compared, so
+texts are read once and never moved, however many copies there are.
 """
 
 from __future__ import annotations
@@ -98,8 +99,8 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     null id ranks lowest.
     The digest is that of the text in lower case. An empty table gives no rows.
 
-    A hot group moves little: each task sends at most two of its fingerprints and one of its texts. The
-    bitmaps are broadcast; their size is bounded, so on very large corpora more unique texts are compared.
+    A hot group moves little: each task sends at most two of its fingerprints and one digest. The
+    bitmaps are broadcast; their size is bounded, so on very large corpora more unique digests are compared.
     """
     texts = docs.select("doc_id", _plain_case(F.coalesce("text", F.lit(""))).alias("normal"))
     known = stored(
@@ -118,15 +119,12 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     place = top(places).bitwiseAND((1 << places - owners) - 1)
     word = F.get("repeated", F.shiftright(place, 6).cast("int"))
     suspects = (
-        texts.select("doc_id", "normal", F.xxhash64("normal").alias("h"))
-        .withColumn("owner", top(owners))
+        known.withColumn("owner", top(owners))
         .join(F.broadcast(bitmaps), "owner")
         .where(F.getbit(word, place.bitwiseAND(63).cast("int")) == 1)
     )
-    groups = suspects.groupBy("normal").agg(F.max("doc_id").alias("keep"), F.count("*").alias("copies"))
-    groups = stored(
-        spark, groups.where("copies > 1").select(F.sha2("normal", 256).alias("text_sha256"), "keep", "copies"), "copies"
-    )
+    groups = suspects.groupBy("text_sha256").agg(F.max("doc_id").alias("keep"), F.count("*").alias("copies"))
+    groups = stored(spark, groups.where("copies > 1"), "copies")
     keep: Column = F.coalesce("keep", "doc_id")
     return known.join(groups, "text_sha256", "left").select(
         "doc_id",

@@ -40,6 +40,18 @@ def test_one_group_may_hold_most_rows(spark):
     check(spark, ["the same Text"] * 3000 + [f"text {i}" for i in range(1500)], parts=7)
 
 
+def test_copies_are_counted_without_moving_their_texts(spark, monkeypatch):
+    plans, stored = {}, exact.stored
+
+    def noted(spark, df, label):
+        plans[label] = df._jdf.queryExecution().toString()
+        return stored(spark, df, label)
+
+    monkeypatch.setattr(exact, "stored", noted)
+    check(spark, ["the same Text"] * 50 + ["another"], parts=3)
+    assert "text_sha256" in plans["copies"] and "normal" not in plans["copies"]
+
+
 def test_texts_in_a_crowded_place_are_still_told_apart(spark, monkeypatch):
     monkeypatch.setattr(exact, "SPARE", 0)
     monkeypatch.setattr(exact, "MOST", 12)
