@@ -90,6 +90,24 @@ def test_customers_are_offered_what_people_like_them_buy(spark):
     assert rate["held_out"] >= rate["found"] > rate["found_by_best_sellers"]
 
 
+def test_offers_are_the_best_of_all_products_however_they_are_split(spark, monkeypatch):
+    r = random.Random(8)
+    orders = [(i, r.randint(1, 40), i, r.choices(range(1, 90), weights=range(1, 90), k=3)) for i in range(400)]
+    bought = recommend.purchases(sales(spark, orders, customers=range(1, 41))).localCheckpoint()
+    model = recommend.factorise(bought)
+    monkeypatch.setattr(recommend, "factorise", lambda _: model)
+    monkeypatch.setattr(recommend, "CUSTOMERS", 7)
+    monkeypatch.setattr(recommend, "PRODUCTS", 10)
+    known = {(b["custid"], b["prodid"]) for b in bought.collect()}
+    products = model.itemFactors.collect()
+    want = {}
+    for u in model.userFactors.collect():
+        scores = [(-sum(a * b for a, b in zip(u["features"], p["features"], strict=True)), p["id"]) for p in products if (u["id"], p["id"]) not in known]
+        want |= {(u["id"], n): (p, pytest.approx(-s, abs=1e-5)) for n, (s, p) in enumerate(sorted(scores)[:4], 1)}
+    found = recommend.best_unbought(bought, 4).collect()
+    assert {(x["custid"], x["rank"]): (x["prodid"], x["score"]) for x in found} == want
+
+
 @pytest.mark.parametrize(
     "query",
     [patterns.frequent_product_sets, patterns.next_purchase_sequences, recommend.recommend_products, recommend.recommendation_hit_rate],
