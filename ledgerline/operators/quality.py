@@ -329,15 +329,22 @@ def _profile_sql(spec: TableSpec) -> str:
 COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(s) for s in SPECS)
 
 
+TASK_LINES = 1_000_000  # sales lines that a task brings together at most, or little more
+
+
 def dedupe_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split sales lines into one row per consistent (order, product) and all rows of conflicts.
 
     A key is consistent when all its rows carry the same quantity, null equal to null.
     Returns (deduplicated lines, conflicting rows); the second is joined back only for the
-    keys that conflict.
+    keys that conflict. Lines are brought together by order, so that joining the orders to the
+    result does not move them again, in as many tasks as the number of lines asks for.
     """
     keys = ["custorderid", "prodid"]
-    per_key = lines.groupBy(*keys).agg(
+    usual = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = lines.count() // TASK_LINES
+    together = lines.repartition(tasks, "custorderid") if tasks > usual else lines.repartition("custorderid")
+    per_key = together.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.count("quantity").alias("nn"),
         F.min("quantity").alias("lo"),

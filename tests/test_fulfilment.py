@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerline.model import frames_from_rows
-from ledgerline.operators import fulfilment, sales
+from ledgerline.operators import fulfilment, quality, sales
 
 
 def day(month, d):
@@ -96,3 +96,14 @@ def test_receivables_roll_forward_over_quiet_months(tables):
         ("2025-04", 15, 5, 0, 20),
     ]
     assert sales.receivables_by_month({"customerorder": tables["customerorder"].limit(0)}).collect() == []
+
+
+def test_orders_join_clean_lines_without_moving_them_again(tables, monkeypatch):
+    def plan():
+        clean, _ = quality.dedupe_lines(tables["customerorderitem"])
+        orders = sales.distinct_orders(tables["customerorder"]).hint("merge")
+        return clean.join(orders, "custorderid")._jdf.queryExecution().executedPlan().toString()
+
+    assert plan().count("Exchange hashpartitioning") == 2  # one for each table
+    monkeypatch.setattr(quality, "TASK_LINES", 1)
+    assert ", 12), REPARTITION_BY_NUM" in plan()  # twelve lines, twelve tasks
