@@ -1,9 +1,8 @@
 """Byte models: for each group of texts, how likely every byte is after the bytes before it.
 
-Runs of four bytes are counted over all texts. A context of one to three bytes is a node of a group's
-model if it makes up at least one part in 4,096 of the group's own bytes. So small groups are modelled
-as closely as large ones, and each has at most 4,096 nodes an order, however large the corpus is.
-Elsewhere the longest shorter context answers.
+Runs of four bytes are counted over all texts of a group, and every run counts in its model, however
+rare it is. Where a text has a byte that never followed the last three, the longest shorter context
+that knows it answers. A model grows with the number of different runs, not with the amount of text.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +19,6 @@ from ledgerline.llm.grams import pieces
 from ledgerline.llm.work import stored
 
 ORDER = 3
-RAREST = 4096
 HELD = 1 << 21
 
 
@@ -85,74 +84,63 @@ def count_runs(spark: SparkSession, texts: DataFrame) -> DataFrame:
     return stored(spark, found.groupBy("name", "code").agg(F.sum("n").alias("n")), "byte-runs")
 
 
-def nodes(runs: DataFrame, types: bool = False) -> pa.Table:
-    """(name, size, code, n) for the followers of every node of each name, by context size.
-
-    With ``types``, contexts shorter than the longest count the distinct bytes seen before them
-    instead of their occurrences. The size bound on nodes bounds the table.
-    """
-    result, level = None, runs
-    totals = runs.groupBy("name").agg(F.sum("n").alias("total"))
-    for size in range(ORDER, -1, -1):
-        if size < ORDER:
-            short = F.col("code").bitwiseAND((1 << 8 * (size + 1)) - 1)
-            level = level.groupBy("name", short.alias("code")).agg((F.count("*") if types else F.sum("n")).alias("n"))
-        context = F.shiftright(runs["code"], 8).bitwiseAND((1 << 8 * size) - 1)
-        common = runs.groupBy("name", context.alias("context")).agg(F.sum("n").alias("all")).join(totals, "name")
-        common = common.where(F.col("all") * RAREST >= F.col("total")).select("name", "context")
-        kept = level.withColumn("context", F.shiftright("code", 8)).join(common, ["name", "context"], "left_semi")
-        kept = kept.select("name", F.lit(size).alias("size"), "code", "n")
-        result = kept if result is None else result.unionAll(kept)
-    return result.toArrow()
-
-
 class Model:
-    """Code lengths in bits of each byte after each node, in a table of its own for each name."""
-
-    def __init__(self, table: pa.Table, smooth: Callable[[np.ndarray, np.ndarray], np.ndarray]):
-        """``smooth(counts, shorter)`` gives probabilities from follower counts by node and byte, and from
-        the probabilities of the next shorter context."""
-        column = lambda c: table[c].to_numpy()
-        self.names = sorted(set(table["name"].to_pylist()))
-        owner = np.searchsorted(np.array(self.names, dtype=object), column("name")) if self.names else np.zeros(0, int)
-        size, code, n = column("size"), column("code"), column("n")
-        contexts = [np.unique(code[size == k] >> 8) for k in range(ORDER + 1)]
-        starts = np.cumsum([0, *map(len, contexts)])
-        self.state = np.zeros(1 << 24, np.min_scalar_type(int(starts[-1])))
-        place = self.state.reshape(256, 256, 256)
-        for k, found in enumerate(contexts):
-            numbers = np.arange(starts[k], starts[k + 1])
-            if k == 1:
-                place[:, :, found] = numbers
-            elif k == 2:
-                place[:, found >> 8, found & 255] = numbers
-            elif k == 3:
-                self.state[found] = numbers
-
-        self.rows: list[np.ndarray] = []  # for each name, the row of its table that answers for each node of any name
-        self.bits: list[np.ndarray] = []
-        for name in range(len(self.names)):
-            rows, levels, used = np.zeros(starts[-1], np.int32), [np.full((1, 256), 1 / 256)], 1
-            for k, found in enumerate(contexts):
-                mine = (owner == name) & (size == k)
-                own = np.unique(code[mine] >> 8)
-                suffix = lambda c: starts[k - 1] + np.searchsorted(contexts[k - 1], c & ((1 << 8 * (k - 1)) - 1)) if k else c * 0
-                counts = np.zeros((len(own), 256))
-                counts[np.searchsorted(own, code[mine] >> 8), code[mine] & 255] = n[mine]
-                if k:
-                    rows[starts[k] : starts[k + 1]] = rows[suffix(found)]
-                levels.append(smooth(counts, np.concatenate(levels)[rows[suffix(own)]]))
-                rows[starts[k] + np.searchsorted(found, own)] = np.arange(used, used + len(own))
-                used += len(own)
-            self.rows.append(rows * 256)
-            self.bits.append(-np.log2(np.concatenate(levels)).astype(np.float32).ravel())
+    """The chance of each byte after every context of up to three bytes, for each name."""
+
+    def __init__(self, runs: pa.Table, smooth: Callable[..., tuple[np.ndarray, np.ndarray]], types: bool = False):
+        """``runs`` is the result of ``count_runs``.
+
+        ``smooth(counts, context, shorter)`` takes the runs of one length: their counts, the number of the
+        context of each, and the chance that the next shorter context gives its last byte. It returns the
+        chance of each run's last byte, and for each context the factor for bytes that never followed it.
+
+        With ``types``, runs shorter than the longest count the distinct bytes seen before them instead
+        of their occurrences.
+        """
+        self.names = sorted(runs["name"].unique().to_pylist())
+        self.levels: list[list[tuple[np.ndarray, ...]]] = []
+        for name in self.names:
+            mine = runs.filter(pc.equal(runs["name"], name))
+            counted = [_summed([mine["code"].to_numpy().astype(np.uint32)], [mine["n"].to_numpy()])]
+            for size in range(ORDER, 0, -1):
+                code, n = counted[0]
+                counted.insert(0, _summed([_last(code, size)], [np.ones_like(n) if types else n]))
+            levels: list[tuple[np.ndarray, ...]] = []
+            for code, n in counted:
+                contexts, context = np.unique(code >> np.uint32(8), return_inverse=True)
+                levels.append((code, contexts, *smooth(n, context, _chances(levels, code))))
+            self.levels.append(levels)
 
     def lengths(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
         """Bits that each text takes (rows) under each name's model (columns)."""
         out = np.zeros((len(offsets) - 1, len(self.names)))
         full = np.diff(offsets) > 0
         if full.any():
-            node = self.state[_codes(offsets, data) >> np.uint32(8)]
-            for k, (rows, bits) in enumerate(zip(self.rows, self.bits, strict=True)):
-                out[full, k] = np.add.reduceat(bits[rows[node] + data], offsets[:-1][full], dtype=np.float64)
+            runs = pa.array(_codes(offsets, data)).dictionary_encode()
+            different, place = runs.dictionary.to_numpy(), runs.indices.to_numpy()
+            for k, levels in enumerate(self.levels):
+                bits = -np.log2(_chances(levels, different))
+                out[full, k] = np.add.reduceat(bits[place], offsets[:-1][full])
         return out
+
+
+def _last(code: np.ndarray, size: int) -> np.ndarray:
+    """The last ``size`` bytes of each run."""
+    return code & np.uint32((1 << 8 * size) - 1)
+
+
+def _find(among: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    at = np.minimum(np.searchsorted(among, values), len(among) - 1)
+    return at, among[at] == values
+
+
+def _chances(levels: list[tuple[np.ndarray, ...]], code: np.ndarray) -> np.ndarray:
+    """The chance of each run's last byte after the others, by the longest context that knows it."""
+    chance = np.full(len(code), 1 / 256)
+    for size, (runs, contexts, known, rest) in enumerate(levels, 1):
+        run = _last(code, size)
+        at, seen = _find(contexts, run >> np.uint32(8))
+        chance = np.where(seen, rest[at] * chance, chance)
+        at, seen = _find(runs, run)
+        chance = np.where(seen, known[at], chance)
+    return chance

@@ -9,21 +9,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.contexts import Model, count_runs, nodes
+from ledgerline.llm.contexts import Model, count_runs
 from ledgerline.llm.grams import pieces
 from ledgerline.llm.work import table
 
 UNKNOWN = "und"
 
 
-def escaping(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+def escaping(counts: np.ndarray, context: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probabilities with escapes: a byte not seen after a context is left to the next shorter one.
 
     The escape takes as many parts as the context has different followers.
     """
-    kinds = (counts > 0).sum(axis=1, keepdims=True)
-    parts = counts.sum(axis=1, keepdims=True) + kinds
-    return np.where(counts > 0, counts / parts, kinds / parts * shorter)
+    kinds = np.bincount(context)
+    parts = np.bincount(context, counts) + kinds
+    return counts / parts[context], kinds / parts
 
 
 def _predict(learned: pa.Table):
@@ -56,7 +56,7 @@ def identify_languages(spark: SparkSession, labelled: DataFrame, docs: DataFrame
     is every text if nothing is labelled. Equal code lengths go to the first language by name.
     """
     texts = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(F.col("lang").alias("name"), "text")
-    learned = nodes(count_runs(spark, texts))
+    learned = count_runs(spark, texts).toArrow()
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return docs.select("doc_id", "text", letters.alias("letters")).mapInArrow(
         _predict(learned), "doc_id bigint, lang_pred string, score double"

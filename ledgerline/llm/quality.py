@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.contexts import Model, count_runs, nodes
+from ledgerline.llm.contexts import Model, count_runs
 from ledgerline.llm.grams import pieces
 from ledgerline.llm.toxicity import rate_toxicity
 from ledgerline.llm.work import light, stored, table
@@ -18,19 +18,20 @@ PRIOR_BYTES = 64
 SCORED = "doc_id bigint, model string, n_bytes bigint, bits double"
 
 
-def kneser_ney(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+def kneser_ney(counts: np.ndarray, context: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Interpolated modified Kneser-Ney probabilities, with the usual three discounts."""
     seen = [max(1, int((counts == c).sum())) for c in range(1, 5)]
     rate = seen[0] / (seen[0] + 2 * seen[1])
     discounts = [min(c - 0.01, max(0.01, c - (c + 1) * rate * seen[c] / seen[c - 1])) for c in (1, 2, 3)]
-    cut = np.select([counts == 0, counts == 1, counts == 2], [0.0, *discounts[:2]], discounts[2])
-    total = counts.sum(axis=1, keepdims=True)
-    return (counts - cut + cut.sum(axis=1, keepdims=True) * shorter) / total
+    cut = np.select([counts == 1, counts == 2], discounts[:2], discounts[2])
+    total = np.bincount(context, counts)
+    rest = np.bincount(context, cut) / total
+    return (counts - cut) / total[context] + rest[context] * shorter, rest
 
 
 def _score(learned: pa.Table):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Model(learned, kneser_ney)
+        model = Model(learned, kneser_ney, types=True)
         names = np.array([*model.names, None], dtype=object)
         for batch in batches:
             for row, offsets, data in pieces(batch.column("text")):
@@ -74,7 +75,7 @@ def rate_quality(
     trusted = light(stored(spark, trusted.select("id").distinct(), "trusted"))
     texts = docs.select("doc_id", "lang", "text").join(trusted, F.col("doc_id") == F.col("id"), "left_semi")
     texts = texts.select(F.coalesce("lang", F.lit("")).alias("name"), "text")
-    learned = nodes(count_runs(spark, texts), types=True)
+    learned = count_runs(spark, texts).toArrow()
     scored = stored(spark, docs.select("doc_id", "text").mapInArrow(_score(learned), SCORED), "scored")
 
     good = scored.where("n_bytes > 0").join(trusted, F.col("doc_id") == F.col("id"), "left_semi")

@@ -54,3 +54,11 @@ def test_extra_columns_with_the_names_of_inner_ones_pass_through(spark):
     assert cut.columns == docs.columns and cut.where("text LIKE '%two'").count() == 1
     assert cut.select(*extra).distinct().count() == 1
     assert quality.rate_quality(spark, docs, spark.range(9), toxic=spark.range(9, 10)).count() == 12
+
+
+def test_runs_of_bytes_count_however_rare_they_are(spark):
+    # The made-up word stands once in each of 20 long texts, so its letters are far below one part in 4,096.
+    rows = [(i, prose(i, 2000, "abcdefg") + " qjzv", "en") for i in range(20)] + [(100, "qjzv", "en"), (101, "vjqz", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    rated = {r["doc_id"]: r["perplexity"] for r in quality.rate_quality(spark, docs, spark.range(20)).collect()}
+    assert rated[100] < 0.9 * rated[101]
