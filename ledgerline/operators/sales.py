@@ -25,6 +25,7 @@ from ledgerline.functions import (
     year_month,
 )
 from ledgerline.model import Tables, folder_query
+from ledgerline.session import spread
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
@@ -398,9 +399,11 @@ SELECT * FROM r WHERE rank <= 10
 """
 
 
-def _order_months(t: Tables) -> DataFrame:
+def _order_months(t: Tables, n_lines: int = 0) -> DataFrame:
+    """The month of each dated order, spread like ``n_lines`` lines that are to join it."""
     orders = t["customerorder"].where(F.col("custorderrecddate").isNotNull())
-    return distinct_orders(orders.select("custorderid", "custorderrecddate")).select(
+    orders = spread(orders.select("custorderid", "custorderrecddate"), n_lines, "custorderid")
+    return distinct_orders(orders).select(
         "custorderid", year_month("custorderrecddate").alias("month")
     )
 
@@ -409,8 +412,10 @@ def _order_months(t: Tables) -> DataFrame:
 def top_products_per_month(t: Tables, k: int = 5) -> DataFrame:
     """The ``k`` products with the most units sold in each month of order receipt."""
     lines = t["customerorderitem"].select("custorderid", "prodid", "quantity")
+    n = lines.count()
+    sold = spread(lines, n, "custorderid").join(_order_months(t, n), "custorderid")
     monthly = (
-        lines.join(_order_months(t), "custorderid")
+        spread(sold, n, "month", "prodid")
         .groupBy("month", "prodid")
         .agg(F.sum("quantity").alias("units"))
         .where(F.col("units").isNotNull())
