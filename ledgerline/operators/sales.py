@@ -559,7 +559,9 @@ def product_pair_cooccurrence(t: Tables, min_orders: int = 2) -> DataFrame:
     2 * PAIR_BLOCK lines, so the pairs of a very large order are spread over many tasks
     and each pair is formed in exactly one cell.
     """
-    lines = t["customerorderitem"].select("custorderid", "prodid").distinct()
+    lines = t["customerorderitem"].select("custorderid", "prodid")
+    n = lines.count()
+    lines = spread(lines, n, "custorderid").distinct()
     sizes = lines.groupBy("custorderid").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2)
     n_blocks = F.ceil(F.col("k") / F.lit(PAIR_BLOCK)).cast("int")
     blocked = lines.join(sizes, "custorderid").select(
@@ -577,6 +579,7 @@ def product_pair_cooccurrence(t: Tables, min_orders: int = 2) -> DataFrame:
         F.least("blk", "other").alias("c1"),
         F.greatest("blk", "other").alias("c2"),
     )
+    cells = spread(cells, n, "custorderid", "c1", "c2")
     a = cells.select("custorderid", "c1", "c2", F.col("prodid").alias("prod_a"), F.col("blk").alias("blk_a"))
     b = cells.select("custorderid", "c1", "c2", F.col("prodid").alias("prod_b"), F.col("blk").alias("blk_b"))
     same_cell = ((F.col("blk_a") == F.col("c1")) & (F.col("blk_b") == F.col("c2"))) | (
@@ -584,7 +587,8 @@ def product_pair_cooccurrence(t: Tables, min_orders: int = 2) -> DataFrame:
     )
     pairs = a.join(b, ["custorderid", "c1", "c2"]).where((F.col("prod_a") < F.col("prod_b")) & same_cell)
     out = (
-        pairs.groupBy("prod_a", "prod_b")
+        spread(pairs.select("prod_a", "prod_b"), n, "prod_a", "prod_b")
+        .groupBy("prod_a", "prod_b")
         .agg(F.count(F.lit(1)).alias("n_orders"))
         .where(F.col("n_orders") >= min_orders)
     )
