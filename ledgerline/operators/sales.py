@@ -635,9 +635,11 @@ def customer_lifetime_value(t: Tables) -> DataFrame:
     month before a customer's first month is found, so the window sees few rows a customer.
     Customers who never return stay in the divisor, and months without orders have a row too.
     """
-    orders = distinct_orders(t["customerorder"]).where(
+    n = t["customerorder"].count()
+    orders = distinct_orders(spread(t["customerorder"], n, "custorderid")).where(
         F.col("custid").isNotNull() & F.col("custorderrecddate").isNotNull()
     )
+    orders = spread(orders, n, "custid")
     month = F.trunc("custorderrecddate", "month")
     monthly = orders.groupBy("custid", month.alias("month")).agg(
         F.coalesce(F.sum("custorderpayment"), F.lit(0)).alias("paid")

@@ -13,6 +13,7 @@ from ledgerline.operators import sales
         (sales.top_products_per_month, 3),
         (sales.product_pair_cooccurrence, 3),
         (sales.product_affinity_lift, 3),
+        (sales.customer_lifetime_value, 2),
     ],
 )
 def test_tasks_grow_in_number_with_the_rows(spark, sf001, monkeypatch, query, spread):
