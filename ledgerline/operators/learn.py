@@ -28,7 +28,7 @@ from ledgerline.functions import delivery_days, pay_days, state_code
 from ledgerline.model import Tables, folder_query, read_tables
 from ledgerline.operators.procurement import LATE_DAYS
 from ledgerline.operators.sales import distinct_orders
-from ledgerline.session import new_work_folder, shared_folder, stored
+from ledgerline.session import new_work_folder, shared_folder, spread, stored
 
 HELD_OUT_PERCENT = 20
 UNKNOWN_DAYS = 30.0  # days to pay that are expected before any order has been paid
@@ -443,11 +443,14 @@ def monthly_demand_forecast(t: Tables, horizon: int = 3) -> DataFrame:
     full month range have closed forms, so only months with sales are materialised and
     no product-by-month grid is built. Forecasts are floored at zero.
     """
-    orders = distinct_orders(
-        t["customerorder"].where(F.col("custorderrecddate").isNotNull()).select("custorderid", "custorderrecddate")
-    ).select("custorderid", _month_index("custorderrecddate").alias("x"))
+    n = t["customerorderitem"].count()
+    orders = t["customerorder"].where(F.col("custorderrecddate").isNotNull()).select("custorderid", "custorderrecddate")
+    orders = distinct_orders(spread(orders, n, "custorderid")).select(
+        "custorderid", _month_index("custorderrecddate").alias("x")
+    )
     lines = t["customerorderitem"].join(t["product"].select("prodid"), "prodid", "left_semi")
-    monthly = lines.join(orders, "custorderid").groupBy("prodid", "x").agg(
+    sold = spread(lines, n, "custorderid").join(orders, "custorderid")
+    monthly = spread(sold, n, "prodid", "x").groupBy("prodid", "x").agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("double").alias("y")
     )
     shared_folder(monthly.sparkSession)

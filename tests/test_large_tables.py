@@ -4,7 +4,7 @@ import pytest
 
 from ledgerline import session
 from ledgerline.model import read_tables
-from ledgerline.operators import sales
+from ledgerline.operators import learn, sales
 
 
 @pytest.mark.parametrize(
@@ -14,6 +14,7 @@ from ledgerline.operators import sales
         (sales.product_pair_cooccurrence, 3),
         (sales.product_affinity_lift, 3),
         (sales.customer_lifetime_value, 2),
+        (learn.monthly_demand_forecast, 0),  # its plan starts from a checkpoint
     ],
 )
 def test_tasks_grow_in_number_with_the_rows(spark, sf001, monkeypatch, query, spread):
