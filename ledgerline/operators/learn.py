@@ -379,7 +379,9 @@ def rfm(t: Tables, as_of: str | dt.date) -> DataFrame:
     """
     day = F.lit(str(as_of)).cast("date")
     known = lambda date: F.col(date).isNull() | (F.col(date) <= day)
-    orders = distinct_orders(t["customerorder"].where(F.col("custid").isNotNull() & known("custorderrecddate")))
+    n = t["customerorder"].count()
+    orders = t["customerorder"].where(F.col("custid").isNotNull() & known("custorderrecddate"))
+    orders = spread(distinct_orders(spread(orders, n, "custorderid")), n, "custid")
     orders = orders.withColumn("custorderpayment", F.when(known("custorderpaymentrecd"), F.col("custorderpayment")))
     per = orders.groupBy("custid").agg(
         F.datediff(day, F.max("custorderrecddate")).alias("recency_days"),

@@ -7,6 +7,10 @@ from ledgerline.model import read_tables
 from ledgerline.operators import learn, sales
 
 
+def customers(t):
+    return learn.rfm(t, "2025-12-31").orderBy("custid")
+
+
 @pytest.mark.parametrize(
     "query, spread",
     [
@@ -14,6 +18,7 @@ from ledgerline.operators import learn, sales
         (sales.product_pair_cooccurrence, 3),
         (sales.product_affinity_lift, 3),
         (sales.customer_lifetime_value, 2),
+        (customers, 2),
         (learn.monthly_demand_forecast, 0),  # its plan starts from a checkpoint
     ],
 )
