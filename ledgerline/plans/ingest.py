@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.model import SPECS, TABLES, Tables, conform, read_tables, table_path
-from ledgerline.session import new_work_folder, shared_folder
+from ledgerline.session import new_work_folder, shared_folder, spread
 
 
 class ConstraintViolation(ValueError):
@@ -132,7 +132,7 @@ def ingest_and_validate(tables: Tables, out_dir: str) -> DataFrame:
     for spec in SPECS:
         raw = tables[spec.name]
         spark = raw.sparkSession
-        collapsed = raw.distinct()
+        collapsed = spread(raw, raw.count(), *spec.key).distinct()
         self_refs = [r for r in spec.references if r.parent == spec.name]
         parents = dict(clean)
         if self_refs:

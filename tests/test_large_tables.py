@@ -5,6 +5,7 @@ import pytest
 from ledgerline import session
 from ledgerline.model import read_tables
 from ledgerline.operators import learn, sales
+from ledgerline.plans import ingest
 
 
 def customers(t):
@@ -28,3 +29,10 @@ def test_tasks_grow_in_number_with_the_rows(spark, sf001, monkeypatch, query, sp
     found = query(read_tables(spark, sf001))
     assert found._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") >= spread
     assert want and found.collect() == want
+
+
+def test_ingest_keeps_its_counts_in_more_tasks(spark, sf001, monkeypatch, scratch):
+    run = lambda name: sorted(ingest.ingest_and_validate(read_tables(spark, sf001), f"{scratch}/{name}").collect())
+    want = run("few")
+    monkeypatch.setattr(session, "TASK_ROWS", 20)
+    assert run("many") == want
