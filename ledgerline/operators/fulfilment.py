@@ -13,7 +13,7 @@ from ledgerline.functions import state_code, year_month
 from ledgerline.model import Tables, folder_query, read_tables
 from ledgerline.operators.quality import dedupe_lines, dedupe_order_lines
 from ledgerline.operators.sales import distinct_orders
-from ledgerline.session import new_work_folder, shared_folder, stored
+from ledgerline.session import looked_up, new_work_folder, shared_folder, spread, stored
 
 
 def build_sales_fact(t: Tables, folder: str) -> DataFrame:
@@ -22,19 +22,30 @@ def build_sales_fact(t: Tables, folder: str) -> DataFrame:
     Lines stay whether or not these are known; what an unknown one would give is null. Pairs with
     conflicting quantities go to ``folder``/conflicts instead. Returns the stored table.
     """
-    facts = sales_facts(t, dedupe_order_lines(t, f"{folder}/conflicts"))
+    dedupe_order_lines(t, f"{folder}/conflicts")
+    facts = sales_facts(t, t["customerorderitem"])
     facts.write.parquet(f"{folder}/facts")
     return facts.sparkSession.read.parquet(f"{folder}/facts")
 
 
-def sales_facts(t: Tables, lines: DataFrame) -> DataFrame:
-    """Clean sales lines (custorderid, prodid, quantity) with what is known about them."""
+def _known_lines(t: Tables, lines: DataFrame, *about: str) -> DataFrame:
+    """Consistent sales lines with the month, customer and state of their order, and ``about`` their product.
+
+    Customers are joined to orders and products to lines before both are brought together by order. So the
+    result can be summed by order without moving it again.
+    """
     customers = t["customer_account"].select("custid", state_code("custstate").alias("custstate"))
-    orders = distinct_orders(t["customerorder"]).join(customers, "custid", "left")
+    orders = t["customerorder"].select("custorderid", "custorderrecddate", "custid").join(looked_up(customers), "custid", "left")
+    orders = distinct_orders(spread(orders, lines.count(), "custorderid"))
     orders = orders.select("custorderid", year_month("custorderrecddate").alias("order_month"), "custid", "custstate")
     products = t["product"].join(t["supplier_account"].select("supplierid", "region"), "supplierid", "left")
-    products = products.select("prodid", "supplierid", "region", "prodlistprice", "prodcostprice")
-    return lines.join(orders, "custorderid", "left").join(products, "prodid", "left").select(
+    clean, _ = dedupe_lines(lines, looked_up(products.select("prodid", *about)))
+    return clean.join(orders, "custorderid", "left")
+
+
+def sales_facts(t: Tables, lines: DataFrame) -> DataFrame:
+    """Sales lines with what is known about them, one row for each order and product whose rows agree."""
+    return _known_lines(t, lines, "supplierid", "region", "prodlistprice", "prodcostprice").select(
         "custorderid",
         "prodid",
         "quantity",
@@ -187,30 +198,27 @@ def sales_cube(t: Tables) -> DataFrame:
     """Orders, units and list-price value for every combination of month, state and region, with all subtotals.
 
     An order has one month and one state but may hold products of several regions. So lines are summed by
-    order first, with and without the region; from there on, orders are counted by adding up, and only the
-    small sums take part in the subtotals.
+    order and region first, and one row of each order is marked. Orders are then counted by adding up, all rows
+    within a region and marked ones across regions, and only the small sums take part in the subtotals.
     """
-    lines, _ = dedupe_lines(t["customerorderitem"])
     sums = [F.sum("units").alias("units"), F.sum("list_value").alias("list_value")]
-    facts = sales_facts(t, lines).withColumnRenamed("quantity", "units")
-    by_region = facts.groupBy("custorderid", "order_month", "custstate", "region").agg(*sums)
-    by_region = stored(by_region, "order-regions")
-    by_order = by_region.groupBy("custorderid", "order_month", "custstate").agg(*sums).withColumn("region", F.lit(None).cast("string"))
-
-    def subtotals(rows: DataFrame, all_regions: bool) -> DataFrame:
-        keys = ["order_month", "custstate", "region"]
-        rows = rows.groupBy(*keys).agg(F.count("*").alias("n_orders"), *sums)
-        sets = [[F.col(c) for c in (*kept, "region")] for kept in (keys[:2], keys[:1], keys[1:2], [])]
-        return rows.groupingSets(sets, *keys).agg(
-            (F.grouping("order_month") == 1).alias("all_months"),
-            (F.grouping("custstate") == 1).alias("all_states"),
-            F.lit(all_regions).alias("all_regions"),
-            F.sum("n_orders").alias("n_orders"),
-            F.sum("units").alias("units"),
-            F.sum("list_value").cast("decimal(31,2)").alias("list_value"),
-        )
-
-    return subtotals(by_region, False).unionAll(subtotals(by_order, True))
+    value = F.col("quantity") * F.col("prodlistprice")
+    lines = _known_lines(t, t["customerorderitem"], "region", "prodlistprice")
+    lines = lines.withColumn("list_value", value).withColumnRenamed("quantity", "units")
+    by_region = lines.groupBy("custorderid", "order_month", "custstate", "region").agg(*sums)
+    marked = F.row_number().over(Window.partitionBy("custorderid").orderBy("region")) == 1
+    by_region = by_region.withColumn("marked", marked)
+    keys = ["order_month", "custstate", "region"]
+    small = by_region.groupBy(*keys).agg(F.count("*").alias("in_region"), F.count_if("marked").alias("orders"), *sums)
+    all_regions = F.grouping("region") == 1
+    return small.cube(*keys).agg(
+        (F.grouping("order_month") == 1).alias("all_months"),
+        (F.grouping("custstate") == 1).alias("all_states"),
+        all_regions.alias("all_regions"),
+        F.when(all_regions, F.sum("orders")).otherwise(F.sum("in_region")).alias("n_orders"),
+        F.sum("units").alias("units"),
+        F.sum("list_value").cast("decimal(31,2)").alias("list_value"),
+    )
 
 
 SALES_CUBE_SQL = """

@@ -332,26 +332,31 @@ COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(s) for s in SPECS)
 TASK_LINES = 1_000_000  # sales lines that a task brings together at most, or little more
 
 
-def dedupe_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def dedupe_lines(lines: DataFrame, products: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split sales lines into one row per consistent (order, product) and all rows of conflicts.
 
     A key is consistent when all its rows carry the same quantity, null equal to null.
     Returns (deduplicated lines, conflicting rows); the second is joined back only for the
     keys that conflict. Lines are brought together by order, so that joining the orders to the
     result does not move them again, in as many tasks as the number of lines asks for.
+
+    Columns of ``products`` (one row for each prodid) are added to the deduplicated lines, null for unknown
+    ones. They are looked up before lines are brought together, so they cost no further move.
     """
     keys = ["custorderid", "prodid"]
     usual = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = lines.count() // TASK_LINES
-    together = lines.repartition(tasks, "custorderid") if tasks > usual else lines.repartition("custorderid")
-    per_key = together.groupBy(*keys).agg(
+    known = lines if products is None else lines.join(products, "prodid", "left")
+    together = known.repartition(tasks, "custorderid") if tasks > usual else known.repartition("custorderid")
+    about = [c for c in known.columns if c not in lines.columns]
+    per_key = together.groupBy(*keys, *about).agg(
         F.count(F.lit(1)).alias("n"),
         F.count("quantity").alias("nn"),
         F.min("quantity").alias("lo"),
         F.max("quantity").alias("hi"),
     )
     consistent = (F.col("nn") == 0) | ((F.col("nn") == F.col("n")) & (F.col("lo") == F.col("hi")))
-    clean = per_key.where(consistent).select(*keys, F.col("lo").alias("quantity"))
+    clean = per_key.where(consistent).select(*keys, F.col("lo").alias("quantity"), *about)
     conflict_keys = per_key.where(~consistent).select(*keys)
     conflicts = lines.join(conflict_keys, keys, "left_semi")
     return clean, conflicts

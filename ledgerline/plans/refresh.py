@@ -16,27 +16,28 @@ from pyspark.sql import functions as F
 from ledgerline.functions import year_month
 from ledgerline.model import Tables
 from ledgerline.operators.fulfilment import sales_facts
-from ledgerline.operators.quality import dedupe_lines
-from ledgerline.operators.sales import distinct_orders
-from ledgerline.session import stored
+from ledgerline.session import looked_up, spread, stored
 
 FACTS = """custorderid bigint, prodid bigint, quantity int, custid bigint, custstate string, supplierid bigint,
 region string, list_value decimal(21,2), list_margin decimal(22,2), order_month string, version string"""
 VERSIONS = "order_month string, number bigint, version string"
 
 
-def _write(facts: DataFrame, months: DataFrame, number: int, folder: str) -> None:
+def _write(facts: DataFrame, months: DataFrame | None, number: int, folder: str) -> None:
+    """Add the facts as a new version of ``months``, or of all months that they have."""
     version = F.lit(uuid.uuid4().hex)
     rows = facts.hint("rebalance", "order_month").withColumn("version", version)
     rows.write.mode("append").partitionBy("order_month", "version").parquet(f"{folder}/facts")
+    if months is None:
+        written = facts.sparkSession.read.schema(FACTS).parquet(f"{folder}/facts")
+        months = written.where(F.col("version") == version).select("order_month").distinct()
     held = months.select("order_month", F.lit(number).cast("bigint").alias("number"), version.alias("version"))
     held.coalesce(1).write.mode("append").parquet(f"{folder}/versions")
 
 
 def store_sales_fact(t: Tables, folder: str) -> None:
     """Write the facts of all sales lines to a new table in ``folder``. Lines with conflicting quantities are left out."""
-    facts = stored(sales_facts(t, dedupe_lines(t["customerorderitem"])[0]), "sales-facts")
-    _write(facts, facts.select("order_month").distinct(), 1, folder)
+    _write(sales_facts(t, t["customerorderitem"]), None, 1, folder)
 
 
 def _versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,8 +59,10 @@ def changed_orders(before: Tables, now: Tables) -> DataFrame:
     """(custorderid) of orders that are new, gone or different, or have such lines. Repeated rows do not matter."""
     ids = None
     for name in ("customerorder", "customerorderitem"):
-        old, new = before[name], now[name]
-        rows = old.subtract(new).unionAll(new.subtract(old)).select("custorderid")
+        old, new = before[name].withColumn("_new", F.lit(False)), now[name].withColumn("_new", F.lit(True))
+        rows = spread(old.unionByName(new), old.count() + new.count(), "custorderid")
+        rows = rows.groupBy(*now[name].columns).agg(F.min("_new").alias("a"), F.max("_new").alias("b"))
+        rows = rows.where("a = b").select("custorderid")
         ids = rows if ids is None else ids.unionAll(rows)
     return ids.distinct()
 
@@ -73,18 +76,19 @@ def refresh_sales_fact(t: Tables, changed: DataFrame, folder: str) -> DataFrame:
     """
     spark = changed.sparkSession
     changed = stored(changed.select("custorderid"), "changed-orders")
+    of_changed = lambda df: df.join(looked_up(changed), "custorderid", "left_semi")
     facts = read_sales_fact(spark, folder).select("custorderid", "order_month")
-    orders = distinct_orders(t["customerorder"]).select("custorderid", year_month("custorderrecddate").alias("order_month"))
-    lines = t["customerorderitem"].join(changed, "custorderid", "left_semi").select("custorderid").distinct()
-    months = lines.join(orders, "custorderid", "left").unionByName(facts.join(changed, "custorderid", "left_semi"))
+    orders = t["customerorder"].select("custorderid", year_month("custorderrecddate").alias("order_month"))
+    lines = of_changed(t["customerorderitem"]).select("custorderid").distinct()
+    months = lines.join(of_changed(orders), "custorderid", "left").unionByName(of_changed(facts))
     months = stored(months.select("order_month").distinct(), "touched-months")
     if months.isEmpty():
         return read_sales_fact(spark, folder)
 
     touched = F.broadcast(months.select(F.col("order_month").alias("m")))
     within = lambda df: df.join(touched, F.col("order_month").eqNullSafe(F.col("m")), "left_semi")
-    scope = within(orders.unionAll(facts)).select("custorderid").unionAll(changed).distinct()
-    clean, _ = dedupe_lines(t["customerorderitem"].join(scope, "custorderid", "left_semi"))
+    scope = stored(within(orders.unionAll(facts)).select("custorderid").unionAll(changed).distinct(), "orders-in-scope")
+    lines = stored(t["customerorderitem"].join(looked_up(scope), "custorderid", "left_semi"), "lines-in-scope")
     number = _versions(spark, folder).agg(F.max("number")).first()[0] + 1
-    _write(within(sales_facts(t, clean)), months, number, folder)
+    _write(within(sales_facts(t, lines)), months, number, folder)
     return read_sales_fact(spark, folder)

@@ -129,6 +129,15 @@ def test_subtotals_count_an_order_once(spark):
     assert fulfilment.sales_cube(sales(spark, [], [])).count() == 0
 
 
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_cube_brings_lines_and_orders_together_once(spark):
+    t = sales(spark, [(1, day(1, 1))], [(1, 1, 2), (1, 2, 3)])
+    assert plan(fulfilment.sales_cube(t)).count("Exchange hashpartitioning(custorderid") == 2  # one for each table
+
+
 def test_a_refresh_rewrites_only_the_months_that_changed(spark, scratch):
     lines = [(1, 1, 1), (2, 1, 2), (3, 1, 3), (9, 1, 9)]
     before = sales(spark, [(1, day(1, 1)), (2, day(2, 1)), (3, day(3, 1))], lines)
