@@ -136,3 +136,21 @@ def test_late_orders_lengthen_and_join_spells(spark, scratch):
     # The first order again, one that joins the first two spells, and one of another customer.
     assert arrive((1, 1, 0, 5), (6, 1, 10, 2), (7, 2, 3, 4)) == [(1, 0, 20, 3, 7), (1, 31, 31, 1, 1), (2, 3, 3, 1, 4)]
     assert arrive((8, 1, 25, 1), (9, 1, 5, 1)) == [(1, 0, 31, 6, 10), (2, 3, 3, 1, 4)]
+
+
+def test_lines_wait_for_their_orders_in_a_stored_table(spark, scratch):
+    orders, lines, out, ckpt = (os.path.join(scratch, p) for p in ("orders", "lines", "out", "checkpoint"))
+    land = lambda name, rows, to: frames_from_rows(spark, {name: rows})[name].write.mode("append").parquet(to)
+    run = lambda: jobs.update_product_units_by_month(spark, orders, lines, out, ckpt)
+    found = lambda: sorted(tuple(r) for r in jobs.current_totals(spark, out).collect())
+    land("customerorder", [{"custorderid": 1, "custorderrecddate": dt.date(2025, 1, 1)}, {"custorderid": 3}], orders)
+    land("customerorderitem", [{"custorderid": o, "prodid": 1, "quantity": q} for o, q in ((1, 5), (2, 7), (2, 7), (2, None), (3, 9))], lines)
+    run()
+    assert found() == [("2025-01", 1, 5)]
+    run()
+    assert found() == [("2025-01", 1, 5)]
+    land("customerorder", [{"custorderid": i, "custorderrecddate": dt.date(2025, i, 1)} for i in (1, 2)], orders)
+    land("customerorderitem", [{"custorderid": 1, "prodid": 1, "quantity": 1}, {"custorderid": 1, "prodid": 2}], lines)
+    run()
+    assert found() == [("2025-01", 1, 6), ("2025-01", 2, None), ("2025-02", 1, 14)]
+    assert not [folder for folder, _, _ in os.walk(ckpt) if os.path.basename(folder) == "state"]
