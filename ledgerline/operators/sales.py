@@ -25,7 +25,7 @@ from ledgerline.functions import (
     year_month,
 )
 from ledgerline.model import Tables, folder_query
-from ledgerline.session import spread
+from ledgerline.session import in_order, looked_up, spread, stored
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
@@ -550,17 +550,14 @@ FROM o LEFT JOIN l ON o.custorderid = l.custorderid
 PAIR_BLOCK = 64
 
 
-@folder_query
-def product_pair_cooccurrence(t: Tables, min_orders: int = 2) -> DataFrame:
-    """Unordered pairs of products that occur together in at least ``min_orders`` sales orders.
+def _pairs(lines: DataFrame, n: int) -> DataFrame:
+    """Pairs of products in one order, with the number of such orders; ``n`` is the number of ``lines``.
 
     Lines are distinct (order, product) pairs. An order's products are hashed
     into ceil(k / PAIR_BLOCK) blocks; each pair of blocks is one join cell holding about
     2 * PAIR_BLOCK lines, so the pairs of a very large order are spread over many tasks
     and each pair is formed in exactly one cell.
     """
-    lines = t["customerorderitem"].select("custorderid", "prodid")
-    n = lines.count()
     lines = spread(lines, n, "custorderid").distinct()
     sizes = lines.groupBy("custorderid").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2)
     n_blocks = F.ceil(F.col("k") / F.lit(PAIR_BLOCK)).cast("int")
@@ -586,13 +583,17 @@ def product_pair_cooccurrence(t: Tables, min_orders: int = 2) -> DataFrame:
         (F.col("blk_a") == F.col("c2")) & (F.col("blk_b") == F.col("c1"))
     )
     pairs = a.join(b, ["custorderid", "c1", "c2"]).where((F.col("prod_a") < F.col("prod_b")) & same_cell)
-    out = (
-        spread(pairs.select("prod_a", "prod_b"), n, "prod_a", "prod_b")
-        .groupBy("prod_a", "prod_b")
-        .agg(F.count(F.lit(1)).alias("n_orders"))
-        .where(F.col("n_orders") >= min_orders)
-    )
-    return out.orderBy(F.col("n_orders").desc(), "prod_a", "prod_b")
+    pairs = spread(pairs.select("prod_a", "prod_b"), n, "prod_a", "prod_b")
+    return pairs.groupBy("prod_a", "prod_b").agg(F.count(F.lit(1)).alias("n_orders"))
+
+
+@folder_query
+def product_pair_cooccurrence(t: Tables, min_orders: int = 2) -> DataFrame:
+    """Unordered pairs of products that occur together in at least ``min_orders`` sales orders."""
+    lines = t["customerorderitem"].select("custorderid", "prodid")
+    n = lines.count()
+    out = _pairs(lines, n).where(F.col("n_orders") >= min_orders)
+    return in_order(out, n, F.col("n_orders").desc(), "prod_a", "prod_b")
 
 
 PRODUCT_PAIR_COOCCURRENCE_SQL = """
@@ -610,11 +611,13 @@ def product_affinity_lift(t: Tables) -> DataFrame:
     A lift above 1 means that the two are bought together more often than by chance. The pairs
     are counted first, so only one row for each pair meets the counts of single products.
     """
-    baskets = t["customerorderitem"].select("custorderid", "prodid").distinct()
+    lines = t["customerorderitem"].select("custorderid", "prodid")
+    n = lines.count()
+    baskets = spread(lines, n, "custorderid").distinct()
     total = baskets.select("custorderid").distinct().count()
-    held = baskets.groupBy("prodid").agg(F.count(F.lit(1)).alias("n"))
+    held = looked_up(stored(baskets.groupBy("prodid").agg(F.count(F.lit(1)).alias("n")), "baskets-per-product"))
     side = lambda s: held.select(F.col("prodid").alias(f"prod_{s}"), F.col("n").alias(f"n_{s}"))
-    pairs = product_pair_cooccurrence(t, min_orders=1).join(side("a"), "prod_a").join(side("b"), "prod_b")
+    pairs = _pairs(lines, n).join(side("a"), "prod_a").join(side("b"), "prod_b")
     out = pairs.select(
         "prod_a",
         "prod_b",
@@ -624,7 +627,7 @@ def product_affinity_lift(t: Tables) -> DataFrame:
         (F.col("n_orders") / F.col("n_b")).alias("confidence_b_to_a"),
         (F.col("n_orders") * F.lit(float(total)) / (F.col("n_a") * F.col("n_b"))).alias("lift"),
     )
-    return out.orderBy(F.col("lift").desc(), "prod_a", "prod_b")
+    return in_order(out, n, F.col("lift").desc(), "prod_a", "prod_b")
 
 
 @folder_query

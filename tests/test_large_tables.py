@@ -31,6 +31,13 @@ def test_tasks_grow_in_number_with_the_rows(spark, sf001, monkeypatch, query, sp
     assert want and found.collect() == want
 
 
+@pytest.mark.parametrize("query", [sales.product_pair_cooccurrence, sales.product_affinity_lift])
+def test_pairs_are_put_in_order_in_more_tasks(spark, sf001, monkeypatch, query):
+    monkeypatch.setattr(session, "TASK_ROWS", 20)
+    plan = query(read_tables(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert any("rangepartitioning" in line and "REPARTITION_BY_NUM" in line for line in plan.splitlines())
+
+
 def test_ingest_keeps_its_counts_in_more_tasks(spark, sf001, monkeypatch, scratch):
     run = lambda name: sorted(ingest.ingest_and_validate(read_tables(spark, sf001), f"{scratch}/{name}").collect())
     want = run("few")
