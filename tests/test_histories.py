@@ -138,6 +138,14 @@ def test_the_cube_brings_lines_and_orders_together_once(spark):
     assert plan(fulfilment.sales_cube(t)).count("Exchange hashpartitioning(custorderid") == 2  # one for each table
 
 
+def test_changed_orders_are_found_in_one_comparison_of_each_table(spark):
+    t = sales(spark, [(1, day(1, 1))], [(1, 1, 2), (1, 1, 2), (2, 1, None)])
+    more = sales(spark, [(1, day(1, 1))], [(1, 1, 2), (2, 1, None), (2, 1, 1), (3, 1, 1)])
+    changed = refresh.changed_orders(t, more)
+    assert plan(changed).count("Exchange hashpartitioning") <= 3  # one for each table, one for the ids
+    assert rows(changed) == rows(refresh.changed_orders(more, t)) == [(2,), (3,)]
+
+
 def test_a_refresh_rewrites_only_the_months_that_changed(spark, scratch):
     lines = [(1, 1, 1), (2, 1, 2), (3, 1, 3), (9, 1, 9)]
     before = sales(spark, [(1, day(1, 1)), (2, day(2, 1)), (3, day(3, 1))], lines)
