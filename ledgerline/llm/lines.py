@@ -117,7 +117,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, run: int = 2, word
     held = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
     spans = F.broadcast(spans) if held <= MOST_SPREAD else spans
     cut = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")).join(spans, F.col("doc_id") == F.col("cut_id"), "left")
-    cut = cut.select("row", _without("text", "spans").alias("text"))
+    # Only texts that lose lines go to Python.
+    shorter = _without(F.when(F.col("spans").isNotNull(), F.col("text")), "spans")
+    cut = cut.select("row", F.when(F.col("spans").isNull(), F.col("text")).otherwise(shorter).alias("text"))
     new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)

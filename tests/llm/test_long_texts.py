@@ -2,7 +2,10 @@
 
 import random
 
+import pyarrow as pa
+
 from ledgerline.llm import decontaminate
+from ledgerline.llm.work import BATCH_BYTES, stored
 
 
 def tiled(left, right, size):
@@ -46,3 +49,15 @@ def test_a_word_repeated_without_end_is_tiled(spark):
     items = spark.createDataFrame([(1, "so " * 300), (2, "so " * 6 + "it is " * 10)], "item_id long, text string")
     (found,) = decontaminate.find_leaks(spark, docs, items).collect()
     assert (found["item_id"], found["covered_words"]) == (1, 300)
+
+
+def test_long_texts_go_to_python_a_few_at_a_time(spark):
+    def held(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n_bytes": [batch.nbytes]})
+
+    texts = spark.range(0, 2000, numPartitions=1).selectExpr("id", "repeat('made up ', 2000) AS text")
+    batches = [r["n_bytes"] for r in stored(spark, texts.mapInArrow(held, "n_bytes bigint"), "batch-sizes").collect()]
+    assert sum(batches) > 32_000_000
+    assert max(batches) < 5_000_000
+    assert spark.conf.get(BATCH_BYTES, None) is None
