@@ -24,10 +24,12 @@ VERSIONS = "order_month string, number bigint, version string"
 
 
 def _write(facts: DataFrame, months: DataFrame | None, number: int, folder: str) -> None:
-    """Add the facts as a new version of ``months``, or of all months that they have."""
+    """Add the facts as a new version of ``months``, or of all months that they have.
+
+    Each task that brought lines together adds a file to each of their months, so the facts are not moved again.
+    """
     version = F.lit(uuid.uuid4().hex)
-    rows = facts.hint("rebalance", "order_month").withColumn("version", version)
-    rows.write.mode("append").partitionBy("order_month", "version").parquet(f"{folder}/facts")
+    facts.withColumn("version", version).write.mode("append").partitionBy("order_month", "version").parquet(f"{folder}/facts")
     if months is None:
         written = facts.sparkSession.read.schema(FACTS).parquet(f"{folder}/facts")
         months = written.where(F.col("version") == version).select("order_month").distinct()

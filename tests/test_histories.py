@@ -169,6 +169,17 @@ def test_a_refresh_rewrites_only_the_months_that_changed(spark, scratch):
     assert rows(refresh.refresh_sales_fact(before, changed, scratch)) == rows(fulfilment.build_sales_fact(before, f"{scratch}/first"))
 
 
+def test_facts_are_stored_by_the_tasks_that_joined_them(spark, scratch):
+    t = sales(spark, [(i, day(1, 1)) for i in range(40)], [(i, 1, i) for i in range(40)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        refresh.store_sales_fact(t, scratch)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list(Path(scratch, "facts", "order_month=2025-01").rglob("*.parquet"))) > 1  # moved by month, they would share a file
+    assert refresh.read_sales_fact(spark, scratch).count() == 40
+
+
 def test_prices_have_a_period_for_each_unbroken_spell(spark, scratch):
     def export(month, found):
         items = [{"prodid": p, "prodlistprice": a and Decimal(a), "prodcostprice": b and Decimal(b)} for p, a, b in found]
